@@ -136,10 +136,12 @@ def scale_token_amount(raw: Column, decimals: int, places: int = 2) -> Column:
     """raw / 10^decimals rounded half to even to ``places`` as decimal(38, places).
 
     Rounds the integer first (half-even to a multiple of 10^(decimals-places)),
-    so the division afterwards is exact and no intermediate scale is lost.
+    then multiplies by 10^-decimals: the product keeps enough integer digits
+    for any decimal(38,0) input and has at most ``places`` decimals, so it is
+    exact.  A result too large for decimal(38, places) fails the run.
     """
     rounded = F.bround(raw, places - decimals) if decimals > places else raw
-    return (rounded / F.lit(Decimal(10**decimals))).cast(f"decimal(38,{places})")
+    return (rounded * F.lit(Decimal(1).scaleb(-decimals))).cast(f"decimal(38,{places})")
 
 
 def is_quantity(c: Column | str) -> Column:

@@ -9,9 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainlens.plans import address_reports as ar
+from chainlens.plans import approx_reports as xr
+from chainlens.plans import graph_reports as gr
+from chainlens.plans import quality as qa
+from chainlens.plans import block_reports as br
 from chainlens.plans import ledger_reports as lr
+from chainlens.plans import token_reports as tr
+from chainlens.plans import incremental as inc
+from chainlens.plans import ledger as lg
 from chainlens.plans.ledger import ledger_from_raw, token_ledger
-from chainlens.session import tune
+from chainlens.plans.transactions import build_transactions, transactions_with_receipts
+from chainlens.plans.transfers import all_token_transfers as decode_all_transfers
+from chainlens.plans.transfers import build_token_transfers, oversized_token_amounts as oversized
+from chainlens.session import scratch_path, tune
 from chainlens.sources.landed import RawTables, load_raw_tables
 
 
@@ -89,6 +100,14 @@ def frequent_senders_by_transaction(spark, folder):
     return lr.frequent_senders_by_transaction(ledger(spark, folder))
 
 
+def hourly_activity(spark, folder):
+    return lr.hourly_activity(ledger(spark, folder))
+
+
+def time_of_day_profile(spark, folder):
+    return lr.time_of_day_profile(ledger(spark, folder))
+
+
 def gas_fee_comparison(spark, folder):
     return lr.gas_fee_comparison(ledger(spark, folder))
 
@@ -135,3 +154,252 @@ def token_supply_change(spark, folder):
 def watchlist_token_parties(spark, folder):
     raw = raw_tables(spark, folder)
     return lr.watchlist_token_parties(token_ledger(ledger_from_raw(raw)), raw.watchlist)
+
+
+# Token analytics ------------------------------------------------------------
+
+
+def daily_token_volume(spark, folder):
+    return tr.daily_token_volume(tledger(spark, folder))
+
+
+def daily_top_transfers(spark, folder):
+    return tr.daily_top_transfers(tledger(spark, folder))
+
+
+def whale_transfers(spark, folder):
+    return tr.whale_transfers(tledger(spark, folder))
+
+
+def transfer_size_histogram(spark, folder):
+    return tr.transfer_size_histogram(tledger(spark, folder))
+
+
+def token_net_flows(spark, folder):
+    return tr.token_net_flows(tledger(spark, folder))
+
+
+def top_token_senders_by_amount(spark, folder):
+    return tr.top_token_senders_by_amount(tledger(spark, folder))
+
+
+def top_token_receivers_by_amount(spark, folder):
+    return tr.top_token_receivers_by_amount(tledger(spark, folder))
+
+
+def sender_fan_out(spark, folder):
+    return tr.sender_fan_out(tledger(spark, folder))
+
+
+def largest_transfer_per_sender(spark, folder):
+    return tr.largest_transfer_per_sender(tledger(spark, folder))
+
+
+def token_pair_flows(spark, folder):
+    return tr.token_pair_flows(tledger(spark, folder))
+
+
+def zero_amount_transfers(spark, folder):
+    return tr.zero_amount_transfers(tledger(spark, folder))
+
+
+# Transactions and addresses ---------------------------------------------------
+
+
+def transactions(spark, folder):
+    raw = raw_tables(spark, folder)
+    return build_transactions(raw.blocks, raw.receipts)
+
+
+def transactions_full(spark, folder, with_wei=False):
+    raw = raw_tables(spark, folder)
+    return transactions_with_receipts(raw.blocks, raw.receipts, with_wei=with_wei)
+
+
+def token_transfers(spark, folder):
+    raw = raw_tables(spark, folder)
+    return build_token_transfers(raw.logs, raw.blocks)
+
+
+def address_activity(spark, folder):
+    return ar.address_activity(transactions(spark, folder))
+
+
+def address_first_last_seen(spark, folder):
+    return ar.address_first_last_seen(transactions(spark, folder))
+
+
+def new_addresses_per_day(spark, folder):
+    return ar.new_addresses_per_day(transactions(spark, folder))
+
+
+def watchlist_daily_flows(spark, folder):
+    raw = raw_tables(spark, folder)
+    return ar.watchlist_daily_flows(build_transactions(raw.blocks, raw.receipts), raw.watchlist)
+
+
+def watchlist_counterparties(spark, folder):
+    raw = raw_tables(spark, folder)
+    return ar.watchlist_counterparties(build_transactions(raw.blocks, raw.receipts), raw.watchlist)
+
+
+def top_fee_payers(spark, folder):
+    return ar.top_fee_payers(transactions(spark, folder))
+
+
+def gas_guzzlers(spark, folder):
+    return ar.gas_guzzlers(transactions(spark, folder))
+
+
+def failed_fee_summary(spark, folder):
+    return ar.failed_fee_summary(transactions_full(spark, folder))
+
+
+def contract_creations(spark, folder):
+    return ar.contract_creations(transactions_full(spark, folder))
+
+
+def eth_value_histogram(spark, folder):
+    return ar.eth_value_histogram(transactions_full(spark, folder, with_wei=True))
+
+
+# Blocks -------------------------------------------------------------------------
+
+
+def block_summary(spark, folder):
+    raw = raw_tables(spark, folder)
+    return br.block_summary(raw.blocks, build_transactions(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks))
+
+
+def busiest_blocks(spark, folder):
+    return br.busiest_blocks(raw_tables(spark, folder).blocks)
+
+
+def gas_price_percentiles_by_block(spark, folder):
+    return br.gas_price_percentiles_by_block(transactions(spark, folder))
+
+
+def rolling_gas_price(spark, folder):
+    return br.rolling_gas_price(br.gas_price_percentiles_by_block(transactions(spark, folder)))
+
+
+def block_intervals_from_headers(spark, folder):
+    return br.block_intervals_from_headers(raw_tables(spark, folder).blocks)
+
+
+def slow_blocks_from_headers(spark, folder):
+    return br.slow_blocks_from_headers(br.block_intervals_from_headers(raw_tables(spark, folder).blocks))
+
+
+def interblock_time_stats(spark, folder):
+    return br.interblock_time_stats(br.block_intervals_from_headers(raw_tables(spark, folder).blocks))
+
+
+def missing_block_ranges(spark, folder):
+    return br.missing_block_ranges(raw_tables(spark, folder).blocks)
+
+
+# Every token's transfers ----------------------------------------------------------
+
+
+def all_token_transfers(spark, folder):
+    return decode_all_transfers(raw_tables(spark, folder).logs)
+
+
+def oversized_token_amounts(spark, folder):
+    return oversized(decode_all_transfers(raw_tables(spark, folder).logs))
+
+
+# Data quality -----------------------------------------------------------------------
+
+
+def land_raw_tables(spark, folder):
+    return qa.land_raw_tables(raw_tables(spark, folder)).counts
+
+
+def late_arrivals(spark, folder):
+    return qa.late_arrivals(raw_tables(spark, folder))
+
+
+def receipt_coverage_check(spark, folder):
+    raw = raw_tables(spark, folder)
+    return qa.receipt_coverage_check(raw.blocks, raw.receipts)
+
+
+def unmatched_transfers(spark, folder):
+    raw = raw_tables(spark, folder)
+    return qa.unmatched_transfers(build_token_transfers(raw.logs, raw.blocks), build_transactions(raw.blocks, raw.receipts))
+
+
+# Approximate reports ------------------------------------------------------------------
+
+
+def gas_fee_quantiles_approx(spark, folder):
+    return xr.gas_fee_quantiles_approx(transactions(spark, folder))
+
+
+def distinct_addresses_approx(spark, folder):
+    raw = raw_tables(spark, folder)
+    return xr.distinct_addresses_approx(build_transactions(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks))
+
+
+def daily_active_addresses_approx(spark, folder):
+    raw = raw_tables(spark, folder)
+    return xr.daily_active_addresses_approx(build_transactions(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks))
+
+
+def frequent_senders_approx(spark, folder):
+    return xr.frequent_senders_approx(ledger(spark, folder))
+
+
+# Graphs -----------------------------------------------------------------------------------
+
+
+def watchlist_exposure_hops(spark, folder):
+    raw = raw_tables(spark, folder)
+    return gr.watchlist_exposure_hops(
+        build_transactions(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks), raw.watchlist
+    )
+
+
+def address_components(spark, folder):
+    raw = raw_tables(spark, folder)
+    return gr.address_components(build_token_transfers(raw.logs, raw.blocks))
+
+
+# Block ranges and stored ledgers -------------------------------------------------------
+
+
+def latest_blocks_ledger(spark, folder, n: int = 10):
+    return lg.latest_blocks_ledger(raw_tables(spark, folder), n)
+
+
+def block_range_ledger(spark, folder, lo: int | None = None, hi: int | None = None, output: str | None = None):
+    """Ledger of blocks ``lo..hi`` (default: the whole landed span).  With ``output``,
+    the rows replace that range's slice of the stored ledger and are read back."""
+    raw = raw_tables(spark, folder)
+    if lo is None or hi is None:
+        from chainlens.functions.hexcodec import hex_to_long
+        from pyspark.sql import functions as F
+
+        span = raw.blocks.agg(F.min(hex_to_long("number")), F.max(hex_to_long("number"))).first()
+        lo = span[0] if lo is None else lo
+        hi = span[1] if hi is None else hi
+    rows = lg.block_range_ledger(raw, lo if lo is not None else 1, hi if hi is not None else 0)
+    if output is None:
+        return rows
+    return lg.write_block_range(rows, output, lo, hi)
+
+
+def incremental_ledger_merge(spark, folder, store_path: str | None = None, runs: int = 4):
+    """Keeps a stored ledger current by merging the landed rows in ``runs`` successive
+    landing-time slices (each slice one run, as a scheduler would trigger them)."""
+    from pyspark.sql import functions as F
+
+    raw = raw_tables(spark, folder)
+    store = inc.LedgerStore(spark, store_path or scratch_path(spark, "ledger-store"))
+    cuts = [i / runs for i in range(1, runs)]
+    marks = raw.receipts.agg(F.percentile_approx(F.unix_micros("landed_at"), cuts)).first()[0] or []
+    for upto in list(marks) + [None]:
+        inc.incremental_ledger_merge(store, raw, upto)
+    return store.ledger()

@@ -75,12 +75,48 @@ def ledger_from_raw(
     event: str = TRANSFER_TOPIC,
     decimals: int = TOKEN_DECIMALS,
     tz: str = LOCAL_TIMEZONE,
+    incomplete: str = "fail",
 ) -> DataFrame:
-    transactions = build_transactions(raw.blocks, raw.receipts)
-    transfers = build_token_transfers(raw.logs, raw.blocks, contract, event, decimals)
+    """The ledger from raw tables.  ``incomplete="hold"`` leaves out transactions
+    whose receipt and transfers whose block have not landed, instead of failing."""
+    transactions = build_transactions(raw.blocks, raw.receipts, missing_receipt=incomplete)
+    transfers = build_token_transfers(raw.logs, raw.blocks, contract, event, decimals, missing_block=incomplete)
     return build_ledger(transactions, transfers, tz)
 
 
+def latest_block_number(blocks: DataFrame) -> int | None:
+    """The highest landed block number (one scalar, resolved before planning the range)."""
+    from chainlens.functions.hexcodec import hex_to_long
+
+    return blocks.agg(F.max(hex_to_long("number"))).first()[0]
+
+
+def block_range_ledger(raw: RawTables, lo: int, hi: int, **kwargs) -> DataFrame:
+    """Ledger rows of blocks ``lo..hi``; data outside the range is never read into the plan."""
+    return ledger_from_raw(restrict_to_blocks(raw, lo, hi), **kwargs)
+
+
+def write_block_range(rows: DataFrame, output: str, lo: int, hi: int) -> DataFrame:
+    """Replace the stored ledger rows of blocks ``lo..hi`` with ``rows`` and read them back.
+
+    Each range is one ``block_range=<lo>-<hi>`` partition of the table at
+    ``output``; writing a range again overwrites exactly that partition, and
+    adjacent ranges together hold the rows of their combined range.
+    """
+    spark = rows.sparkSession
+    tagged = rows.withColumn("block_range", F.lit(f"{lo}-{hi}"))
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block_range").parquet(output)
+    return spark.read.parquet(output).where(F.col("block_range") == f"{lo}-{hi}").select(*LEDGER_COLUMNS)
+
+
+def latest_blocks_ledger(raw: RawTables, n: int = 10, **kwargs) -> DataFrame:
+    """Ledger rows of the ``n`` highest block numbers up to the newest landed block."""
+    top = latest_block_number(raw.blocks)
+    if top is None:
+        return block_range_ledger(raw, 1, 0, **kwargs)
+    return block_range_ledger(raw, top - n + 1, top, **kwargs)
+
+
 def restrict_to_blocks(raw: RawTables, lo: int, hi: int) -> RawTables:
     """The raw tables limited to blocks ``lo..hi`` before any decoding.
 
@@ -89,6 +125,7 @@ def restrict_to_blocks(raw: RawTables, lo: int, hi: int) -> RawTables:
     """
     from chainlens.functions.hexcodec import hex_to_long
 
+    # Every landed block number is a plain hex quantity: compare the decoded number.
     def within(col: str):
         n = hex_to_long(col)
         return (n >= F.lit(lo)) & (n <= F.lit(hi))
@@ -138,3 +175,8 @@ token_ledger AS (
 # DuckDB statement of the ledger and token ledger over the raw views: a WITH
 # list that every ledger report's check statement starts from.
 LEDGER_SQL = _ledger_sql()
+
+BUILD_LEDGER_SQL = LEDGER_SQL + "SELECT * FROM ledger"
+BUILD_TOKEN_LEDGER_SQL = LEDGER_SQL + "SELECT * FROM token_ledger"
+LATEST_BLOCKS_LEDGER_SQL = LEDGER_SQL + """
+SELECT * FROM ledger WHERE block_number > (SELECT max(CAST(number AS BIGINT)) FROM raw_blocks) - 10"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainlens.config import DEFAULT_K, SLOW_BLOCK_SECONDS, ZERO_ADDRESS
 from chainlens.functions.addresses import clean_watchlist
+from chainlens.functions.timecols import truncate_to_hour
 from chainlens.operators.sequence import global_lag
 from chainlens.operators.topk import top_k_counts, top_k_rows
 from chainlens.plans.ledger import LEDGER_SQL, token_ledger
@@ -103,6 +104,32 @@ def frequent_senders_by_transaction(ledger: DataFrame, k: int = DEFAULT_K) -> Da
     return top_k_counts(per_tx, "tx_from_address", k, N, min_count=2)
 
 
+def hourly_activity(ledger: DataFrame) -> DataFrame:
+    """Per local hour: distinct transactions, transfers, and ether and fees counted once per transaction.
+
+    Rows are first reduced to one per (hour, transaction), so a transaction's
+    value and fee enter the hourly sums once however many transfers it has.
+    """
+    per_tx = ledger.groupBy(truncate_to_hour("timestamp").alias("hour"), "transaction_hash").agg(
+        F.count("log_value_usdt").alias("n_transfers"),
+        F.first("tx_value_eth").alias("tx_value_eth"),
+        F.first("tx_gas_fee_eth").alias("tx_gas_fee_eth"),
+    )
+    return per_tx.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_transactions"),
+        F.sum("n_transfers").cast("bigint").alias("n_transfers"),
+        F.sum("tx_value_eth").alias("eth_value"),
+        F.sum("tx_gas_fee_eth").alias("gas_fees"),
+    )
+
+
+def time_of_day_profile(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy(F.hour("timestamp").alias("hour_of_day")).agg(
+        F.count_distinct("transaction_hash").alias("n_transactions"),
+        F.count_distinct(F.to_date("timestamp")).alias("n_days"),
+    )
+
+
 def token_total_transfers(tledger: DataFrame) -> DataFrame:
     return tledger.agg(F.count(F.lit(1)).alias("n_total_transactions"))
 
@@ -277,3 +304,15 @@ SELECT address, role, count(*) AS n_transfers, CAST(sum(log_value_usdt) AS DECIM
     UNION ALL
     SELECT lower(log_to_address) AS address, 'receiver' AS role, log_value_usdt FROM token_ledger
 ) WHERE address IN (SELECT address FROM listed) GROUP BY address, role"""
+HOURLY_ACTIVITY_SQL = LEDGER_SQL + """,
+per_tx AS (
+    SELECT date_trunc('hour', "timestamp") AS hour, transaction_hash, count(log_value_usdt) AS n_transfers,
+           any_value(tx_value_eth) AS v, any_value(tx_gas_fee_eth) AS f
+    FROM ledger GROUP BY 1, 2
+)
+SELECT hour, count(*) AS n_transactions, CAST(sum(n_transfers) AS BIGINT) AS n_transfers, sum(v) AS eth_value, sum(f) AS gas_fees
+FROM per_tx GROUP BY hour"""
+TIME_OF_DAY_PROFILE_SQL = LEDGER_SQL + """
+SELECT CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(DISTINCT transaction_hash) AS n_transactions,
+       count(DISTINCT CAST("timestamp" AS DATE)) AS n_days
+FROM ledger GROUP BY 1"""

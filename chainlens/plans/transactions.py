@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.hexcodec import hex_to_long, strip_hash, wei_to_eth
+from chainlens.functions.hexcodec import hex_to_decimal_text, hex_to_long, strip_hash, wei_to_eth
 from chainlens.operators.checks import fail_if
 from chainlens.operators.dedup import drop_landed_copies
 
@@ -43,8 +43,11 @@ def block_headers(blocks: DataFrame) -> DataFrame:
     return headers.dropDuplicates(["block_number"])
 
 
-def flatten_transactions(blocks: DataFrame) -> DataFrame:
-    """One row per landed transaction (copies included), decoded; empty blocks give none."""
+def flatten_transactions(blocks: DataFrame, with_wei: bool = False) -> DataFrame:
+    """One row per landed transaction (copies included), decoded; empty blocks give none.
+
+    ``with_wei`` adds ``value_wei``, the exact value in wei as decimal text.
+    """
     # Zipping the per-field arrays (rather than exploding the structs) lets
     # Parquet read only these five fields and skip the long call data.
     fields = ["hash", "from", "to", "value", "gasPrice"]
@@ -53,7 +56,7 @@ def flatten_transactions(blocks: DataFrame) -> DataFrame:
         hex_to_long("timestamp").alias("timestamp"),
         F.explode(F.arrays_zip(*[F.col(f"transactions.{f}").alias(f) for f in fields])).alias("tx"),
     )
-    return exploded.select(
+    cols = [
         "block_number",
         "timestamp",
         strip_hash("tx.hash").alias("transaction_hash"),
@@ -61,7 +64,10 @@ def flatten_transactions(blocks: DataFrame) -> DataFrame:
         F.lower("tx.to").alias("to_address"),
         wei_to_eth("tx.value").alias("value"),
         wei_to_eth("tx.gasPrice").alias("gas_price"),
-    )
+    ]
+    if with_wei:
+        cols.append(hex_to_decimal_text("tx.value").alias("value_wei"))
+    return exploded.select(*cols)
 
 
 def decode_receipts(receipts: DataFrame) -> DataFrame:
@@ -76,14 +82,18 @@ def decode_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def transactions_with_receipts(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+def transactions_with_receipts(
+    blocks: DataFrame, receipts: DataFrame, with_wei: bool = False, missing_receipt: str = "fail"
+) -> DataFrame:
     """Transactions joined one to one with their receipts, with status and created contract.
 
-    Fails the run on a transaction without a receipt.
+    ``missing_receipt="fail"`` fails the run on a transaction without a
+    receipt; ``"hold"`` leaves such a transaction out until its receipt lands.
     """
-    tx = drop_landed_copies(flatten_transactions(blocks), ["transaction_hash"], partition_by=["transaction_hash"])
+    tx = drop_landed_copies(flatten_transactions(blocks, with_wei), ["transaction_hash"], partition_by=["transaction_hash"])
     rc = drop_landed_copies(decode_receipts(receipts), ["transaction_hash"], partition_by=["transaction_hash"])
-    joined = tx.join(rc.withColumn("_has_receipt", F.lit(True)), "transaction_hash", "left")
+    how = "inner" if missing_receipt == "hold" else "left"
+    joined = tx.join(rc.withColumn("_has_receipt", F.lit(True)), "transaction_hash", how)
     missing = F.col("_has_receipt").isNull()
     gas_used = fail_if(missing, F.concat(F.lit("transaction without receipt: 0x"), F.col("transaction_hash")), F.col("gas_used"))
     return joined.select(
@@ -98,12 +108,13 @@ def transactions_with_receipts(blocks: DataFrame, receipts: DataFrame) -> DataFr
         (F.col("gas_price") * gas_used).alias("gas_fee"),
         "succeeded",
         "contract_address",
+        *(["value_wei"] if with_wei else []),
     )
 
 
-def build_transactions(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+def build_transactions(blocks: DataFrame, receipts: DataFrame, missing_receipt: str = "fail") -> DataFrame:
     """The typed transactions table (9 columns)."""
-    return transactions_with_receipts(blocks, receipts).select(*TRANSACTION_COLUMNS)
+    return transactions_with_receipts(blocks, receipts, missing_receipt=missing_receipt).select(*TRANSACTION_COLUMNS)
 
 
 # DuckDB statement of the same table over the raw views, used to check the
@@ -147,3 +158,5 @@ transactions AS (
     FROM transactions_full
 )
 """
+
+BUILD_TRANSACTIONS_SQL = TRANSACTIONS_SQL + "SELECT * FROM transactions"

@@ -44,15 +44,17 @@ def build_token_transfers(
     contract: str = TOKEN_CONTRACT,
     event: str = TRANSFER_TOPIC,
     decimals: int = TOKEN_DECIMALS,
+    missing_block: str = "fail",
 ) -> DataFrame:
     """One row per distinct transfer log of the token, with block time and scaled amount.
 
-    Fails the run on a log whose block has not landed and on an amount that
-    does not fit ``decimal(38,2)``.
+    Fails the run on an amount that does not fit ``decimal(38,2)``, and on a
+    log whose block has not landed unless ``missing_block="hold"``, which
+    leaves such logs out until their block lands.
     """
     transfers = token_transfer_logs(logs, contract, event)
     headers = block_headers(blocks).select("block_number", "timestamp", F.lit(True).alias("_has_block"))
-    joined = transfers.join(headers, "block_number", "left")
+    joined = transfers.join(headers, "block_number", "inner" if missing_block == "hold" else "left")
     raw = hex_to_decimal38(F.col("data"))
     value = fail_if(
         raw.isNull(),
@@ -139,3 +141,12 @@ token_transfers AS (
     FROM lg JOIN hdr USING (block_number)
 )
 """
+
+
+def _token_transfers_sql() -> str:
+    from chainlens.plans.transactions import TRANSACTIONS_SQL
+
+    return TRANSACTIONS_SQL.rstrip() + TOKEN_TRANSFERS_SQL.rstrip() + "\nSELECT * FROM token_transfers"
+
+
+BUILD_TOKEN_TRANSFERS_SQL = _token_transfers_sql()
