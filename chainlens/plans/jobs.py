@@ -403,3 +403,50 @@ def incremental_ledger_merge(spark, folder, store_path: str | None = None, runs:
     for upto in list(marks) + [None]:
         inc.incremental_ledger_merge(store, raw, upto)
     return store.ledger()
+
+
+# Streams (run until caught up with everything landed) -----------------------------------
+
+
+def _stream_paths(spark, name):
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_ledger(spark, folder):
+    from chainlens.streaming.ledger_stream import stream_ledger as run
+
+    out, ckpt = _stream_paths(spark, "stream-ledger")
+    tune(spark)
+    return run(spark, folder, out, ckpt)
+
+
+def stream_log_dedup(spark, folder):
+    from chainlens.streaming.log_dedup import stream_log_dedup as run
+
+    out, ckpt = _stream_paths(spark, "stream-log-dedup")
+    tune(spark)
+    return run(spark, folder, out, ckpt)
+
+
+def stream_watchlist_alerts(spark, folder):
+    from chainlens.streaming.alerts import stream_watchlist_alerts as run
+
+    out, ckpt = _stream_paths(spark, "stream-watchlist-alerts")
+    return run(spark, folder, raw_tables(spark, folder).watchlist, out, ckpt)
+
+
+def stream_slow_block_alerts(spark, folder):
+    from chainlens.streaming.alerts import stream_slow_block_alerts as run
+
+    out, ckpt = _stream_paths(spark, "stream-slow-blocks")
+    tune(spark)
+    return run(spark, folder, out, ckpt)
+
+
+def stream_token_volume_per_minute(spark, folder):
+    from chainlens.streaming.token_volume import stream_token_volume_per_minute as run
+
+    out, ckpt = _stream_paths(spark, "stream-token-volume")
+    tune(spark)
+    return run(spark, folder, out, ckpt)

@@ -43,6 +43,13 @@ def block_headers(blocks: DataFrame) -> DataFrame:
     return headers.dropDuplicates(["block_number"])
 
 
+def block_times(blocks: DataFrame) -> DataFrame:
+    """One row per landed block number with its time in epoch seconds."""
+    return blocks.select(hex_to_long("number").alias("block_number"), hex_to_long("timestamp").alias("timestamp")).dropDuplicates(
+        ["block_number"]
+    )
+
+
 def flatten_transactions(blocks: DataFrame, with_wei: bool = False) -> DataFrame:
     """One row per landed transaction (copies included), decoded; empty blocks give none.
 

@@ -15,7 +15,7 @@ from chainlens.functions.addresses import topic_address
 from chainlens.functions.hexcodec import hex_to_decimal38, hex_to_decimal_text, hex_to_long, scale_token_amount, strip_hash
 from chainlens.operators.checks import fail_if
 from chainlens.operators.dedup import drop_landed_copies
-from chainlens.plans.transactions import block_headers
+from chainlens.plans.transactions import block_times
 
 TRANSFER_COLUMNS = ["block_number", "timestamp", "from_address", "to_address", "value_usdt", "transaction_hash", "log_index"]
 
@@ -53,7 +53,7 @@ def build_token_transfers(
     leaves such logs out until their block lands.
     """
     transfers = token_transfer_logs(logs, contract, event)
-    headers = block_headers(blocks).select("block_number", "timestamp", F.lit(True).alias("_has_block"))
+    headers = block_times(blocks).withColumn("_has_block", F.lit(True))
     joined = transfers.join(headers, "block_number", "inner" if missing_block == "hold" else "left")
     raw = hex_to_decimal38(F.col("data"))
     value = fail_if(

@@ -90,3 +90,6 @@ REQUIRED_COLUMNS = {
     ],
     "raw_logs": ["address", "topics", "data", "blockNumber", "blockHash", "transactionHash", "transactionIndex", "logIndex", "landed_at"],
 }
+
+# Block header columns kept by streaming state (blocks without their transactions).
+BLOCK_HEADER_SCHEMA = StructType([f for f in RAW_BLOCKS_SCHEMA.fields if f.name in ("number", "timestamp", "landed_at")])
