@@ -450,3 +450,32 @@ def stream_token_volume_per_minute(spark, folder):
     out, ckpt = _stream_paths(spark, "stream-token-volume")
     tune(spark)
     return run(spark, folder, out, ckpt)
+
+
+# Views, the report suite and models --------------------------------------------------------
+
+
+def publish_views(spark, folder):
+    from chainlens.plans import suite
+
+    suite.publish_views(spark, raw_tables(spark, folder))
+    return suite.view_row_counts(spark)
+
+
+def report_suite(spark, folder):
+    from chainlens.plans import suite
+
+    return suite.suite_summary(suite.report_suite(raw_tables(spark, folder)))
+
+
+def address_behavior_clusters(spark, folder):
+    from chainlens.plans import models
+
+    raw = raw_tables(spark, folder)
+    return models.address_behavior_clusters(build_transactions(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks))
+
+
+def gas_price_forecast(spark, folder):
+    from chainlens.plans import models
+
+    return models.gas_price_forecast(br.gas_price_percentiles_by_block(transactions(spark, folder)))
