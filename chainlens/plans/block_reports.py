@@ -152,3 +152,38 @@ MISSING_BLOCK_RANGES_SQL = _HEADERS_SQL + """
 SELECT prev + 1 AS first_missing, block_number - 1 AS last_missing, block_number - prev - 1 AS n_missing FROM (
     SELECT block_number, lag(block_number) OVER (ORDER BY block_number) AS prev FROM headers
 ) WHERE block_number - prev > 1"""
+
+
+def miner_concentration(blocks: DataFrame, tx: DataFrame, tz: str = LOCAL_TIMEZONE) -> DataFrame:
+    """Per local day and fee recipient: blocks produced, fees collected and their shares of the day.
+
+    The shares divide by day totals from a window partitioned by day, whose
+    partitions hold one row per recipient of that day.
+    """
+    headers = block_headers(blocks).select("block_number", "timestamp", "miner")
+    fees = tx.groupBy("block_number").agg(F.sum("gas_fee").alias("fees"))
+    per_block = headers.join(fees, "block_number", "left").withColumn("day", F.to_date(epoch_to_local("timestamp", tz)))
+    per_miner = per_block.groupBy("day", "miner").agg(
+        F.count(F.lit(1)).alias("n_blocks"), F.coalesce(F.sum("fees"), F.lit(0.0)).alias("fees_eth")
+    )
+    day = Window.partitionBy("day")
+    return per_miner.select(
+        "day",
+        "miner",
+        "n_blocks",
+        (F.col("n_blocks") / F.sum("n_blocks").over(day)).alias("block_share"),
+        "fees_eth",
+        F.when(F.sum("fees_eth").over(day) > 0, F.col("fees_eth") / F.sum("fees_eth").over(day)).alias("fee_share"),
+    )
+
+
+MINER_CONCENTRATION_SQL = TRANSACTIONS_SQL + """,
+hdr AS (SELECT DISTINCT ON (number) CAST(number AS BIGINT) AS block_number, CAST("timestamp" AS BIGINT) AS ts, lower(miner) AS miner FROM raw_blocks),
+fees AS (SELECT block_number, sum(gas_fee) AS fees FROM transactions GROUP BY 1),
+per_miner AS (
+    SELECT CAST(timezone('Europe/Madrid', to_timestamp(ts)) AS DATE) AS day, miner, count(*) AS n_blocks, coalesce(sum(fees), 0) AS fees_eth
+    FROM hdr LEFT JOIN fees USING (block_number) GROUP BY 1, 2
+)
+SELECT day, miner, n_blocks, n_blocks / sum(n_blocks) OVER (PARTITION BY day) AS block_share, fees_eth,
+       CASE WHEN sum(fees_eth) OVER (PARTITION BY day) > 0 THEN fees_eth / sum(fees_eth) OVER (PARTITION BY day) END AS fee_share
+FROM per_miner"""

@@ -479,3 +479,12 @@ def gas_price_forecast(spark, folder):
     from chainlens.plans import models
 
     return models.gas_price_forecast(br.gas_price_percentiles_by_block(transactions(spark, folder)))
+
+
+def unlimited_approvals(spark, folder):
+    return tr.unlimited_approvals(raw_tables(spark, folder).logs)
+
+
+def miner_concentration(spark, folder):
+    raw = raw_tables(spark, folder)
+    return br.miner_concentration(raw.blocks, build_transactions(raw.blocks, raw.receipts))

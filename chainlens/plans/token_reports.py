@@ -165,3 +165,34 @@ FROM token_ledger GROUP BY 1, 2"""
 ZERO_AMOUNT_TRANSFERS_SQL = LEDGER_SQL + """
 SELECT log_from_address, count(*) AS n_zero_transfers, count(DISTINCT log_to_address) AS n_receivers
 FROM token_ledger WHERE log_value_usdt = 0 GROUP BY 1"""
+
+
+def unlimited_approvals(logs: DataFrame, contract: str | None = None, event: str | None = None) -> DataFrame:
+    """The standing allowance of every (owner, spender) pair of a token.
+
+    From the token's ``Approval`` events (copies dropped by block and log
+    index), one row per owner and spender: how often it was approved, the
+    first and last block, the latest approved amount as exact decimal text
+    and whether that latest amount is the unlimited maximum 2^256-1.
+    """
+    from chainlens.config import APPROVAL_TOPIC, TOKEN_CONTRACT
+    from chainlens.functions.addresses import topic_address
+    from chainlens.functions.hexcodec import hex_to_decimal_text
+    from chainlens.plans.transfers import token_transfer_logs
+
+    approvals = token_transfer_logs(logs, contract or TOKEN_CONTRACT, event or APPROVAL_TOPIC)
+    rows = approvals.select(
+        topic_address(F.get("topics", 1)).alias("owner"),
+        topic_address(F.get("topics", 2)).alias("spender"),
+        "block_number",
+        "log_index",
+        hex_to_decimal_text(F.col("data")).alias("amount_text"),
+    )
+    latest = F.max_by(F.col("amount_text"), F.struct("block_number", "log_index"))
+    out = rows.groupBy("owner", "spender").agg(
+        F.count(F.lit(1)).alias("n_approvals"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"),
+        latest.alias("latest_amount_text"),
+    )
+    return out.withColumn("unlimited", F.col("latest_amount_text") == F.lit(str(2**256 - 1)))
