@@ -14,24 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA, RAW_LOGS_SCHEMA, RAW_RECEIPTS_SCHEMA, WATCHLIST_SCHEMA
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Reads a landed table with its explicit schema; ``fmt`` is ``parquet`` or ``json`` (JSON lines)."""
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
-def read_raw_blocks(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, RAW_BLOCKS_SCHEMA)
+def read_raw_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, path, RAW_BLOCKS_SCHEMA, fmt)
 
 
-def read_raw_receipts(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, RAW_RECEIPTS_SCHEMA)
+def read_raw_receipts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, path, RAW_RECEIPTS_SCHEMA, fmt)
 
 
-def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, RAW_LOGS_SCHEMA)
+def read_raw_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, path, RAW_LOGS_SCHEMA, fmt)
 
 
-def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, WATCHLIST_SCHEMA)
+def read_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, path, WATCHLIST_SCHEMA, fmt)
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,15 @@ class RawTables:
     watchlist: DataFrame | None = None
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def load_raw_tables(spark: SparkSession, folder: str, with_watchlist: bool = True) -> RawTables:
+def load_raw_tables(spark: SparkSession, folder: str, with_watchlist: bool = True, fmt: str = "parquet") -> RawTables:
+    """The raw tables of a landing folder: ``<name>.parquet`` (or ``<name>.json``) each."""
     return RawTables(
-        blocks=read_raw_blocks(spark, table_path(folder, "raw_blocks")),
-        receipts=read_raw_receipts(spark, table_path(folder, "raw_receipts")),
-        logs=read_raw_logs(spark, table_path(folder, "raw_logs")),
-        watchlist=read_watchlist(spark, table_path(folder, "watchlist")) if with_watchlist else None,
+        blocks=read_raw_blocks(spark, table_path(folder, "raw_blocks", fmt), fmt),
+        receipts=read_raw_receipts(spark, table_path(folder, "raw_receipts", fmt), fmt),
+        logs=read_raw_logs(spark, table_path(folder, "raw_logs", fmt), fmt),
+        watchlist=read_watchlist(spark, table_path(folder, "watchlist", fmt), fmt) if with_watchlist else None,
     )
