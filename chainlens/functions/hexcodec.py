@@ -1,10 +1,13 @@
 """Exact decoding of JSON-RPC hex quantities with built-in Spark expressions.
 
 Quantities arrive as ``0x`` + hex digits.  ``conv`` only handles 64 bits, while
-amounts are 256-bit integers, so wider values are decoded either on two 64-bit
-limbs in ``decimal(38,0)`` arithmetic or, above 31 hex digits, by schoolbook
-long division of 32-bit limbs by 10^9 written with higher-order functions.
-Everything stays inside the JVM; no Python UDF is involved.
+amounts are 256-bit integers, so wider values are decoded on two 64-bit limbs
+in ``decimal(38,0)`` arithmetic.  The hot decoders (``wei_to_eth``,
+``hex_to_decimal38``) use nothing else and so stay inside whole-stage code
+generation.  Only the exact decimal text of amounts above 31 hex digits
+(``hex_to_decimal_text``) needs schoolbook long division of 32-bit limbs by
+10^9, written with higher-order functions.  Everything stays inside the JVM;
+no Python UDF is involved.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def hex_digits(c: Column | str) -> Column:
     """Lower-case hex digits of a ``0x`` quantity with leading zeros removed ('' for zero)."""
-    return F.regexp_replace(F.lower(F.substring(_col(c), 3, 1 << 20)), r"^0+", "")
+    return F.ltrim(F.lower(F.substring(_col(c), 3, 1 << 20)), F.lit("0"))
 
 
 def hex_to_long(c: Column | str) -> Column:
@@ -109,27 +112,63 @@ def hex_to_decimal_text(c: Column | str) -> Column:
 
 
 def hex_to_decimal38(c: Column | str) -> Column:
-    """A hex quantity as exact decimal(38,0); NULL when it is 10^38 or more."""
+    """A hex quantity as exact decimal(38,0); NULL when it is 10^38 or more.
+
+    Built from ``conv`` and decimal arithmetic only, so it stays inside
+    whole-stage code generation: 32 hex digits are combined with overflow-checked
+    ``try_multiply``/``try_add``, and anything longer is at least 2^128 > 10^38.
+    """
     src = _col(c)
     digits = hex_digits(src)
     n = F.length(digits)
+    hi = F.conv(F.substring(digits, 1, 16), 16, 10).cast("decimal(38,0)")
+    lo = F.conv(F.substring(digits, 17, 16), 16, 10).cast("decimal(38,0)")
+    thirty_two = F.try_add(F.try_multiply(hi, F.lit(_TWO_POW_64)), lo)
     return (
         F.when(src.isNull(), F.lit(None).cast("decimal(38,0)"))
         .when(n == 0, F.lit(0).cast("decimal(38,0)"))
         .when(n <= 16, F.conv(digits, 16, 10).cast("decimal(38,0)"))
         .when(n <= 31, _two_limb_decimal(digits))
-        .otherwise(_bignum_text(digits).try_cast("decimal(38,0)"))
+        .when(n == 32, thirty_two.cast("decimal(38,0)"))
+        .otherwise(F.lit(None).cast("decimal(38,0)"))
     )
 
 
 def wei_to_eth(c: Column | str) -> Column:
     """wei / 10^18 as the nearest double, exact for any 256-bit amount.
 
-    The exact decimal text with an ``e-18`` exponent is parsed by the JVM's
-    correctly rounded string-to-double conversion, so no precision is lost to
-    an intermediate double or to decimal scale limits.
+    * Below 2^52 wei (13 hex digits: every gas price, most values) the amount
+      and 10^18 are exact doubles, so one IEEE division is the correctly
+      rounded quotient.
+    * Up to 31 hex digits the exact decimal text with an ``e-18`` exponent is
+      parsed by the JVM's correctly rounded string-to-double conversion.
+    * Longer amounts N = T * 2^k + R keep the top 30 hex digits T and a sticky
+      bit for R: at this magnitude the rounding midpoints of N / 10^18 fall on
+      integer multiples of 2^k, so N rounds like (2T + 1) * 2^(k-1) when R > 0
+      and like T * 2^k when R = 0; that value is parsed as above and scaled by
+      an exact power of two.
+
+    Only ``conv``, decimal arithmetic and casts are used, so the expression
+    stays inside whole-stage code generation.
     """
-    return F.concat(hex_to_decimal_text(c), F.lit("e-18")).cast("double")
+    src = _col(c)
+    digits = hex_digits(src)
+    n = F.length(digits)
+    small = F.conv(digits, 16, 10).cast("bigint").cast("double") / F.lit(1e18)
+    mid_text = F.when(n <= 16, F.conv(digits, 16, 10)).otherwise(_two_limb_decimal(digits).cast("string"))
+    mid = F.concat(mid_text, F.lit("e-18")).cast("double")
+    top = _two_limb_decimal(F.substring(digits, 1, 30))
+    sticky = F.ltrim(F.substring(digits, 31, 1 << 20), F.lit("0")) != ""
+    scaled = F.when(sticky, top * 2 + 1).otherwise(top).cast("decimal(38,0)")
+    shift = (n - 30) * 4 - F.when(sticky, 1).otherwise(0)
+    big = F.concat(scaled.cast("string"), F.lit("e-18")).cast("double") * F.pow(F.lit(2.0), shift)
+    return (
+        F.when(src.isNull(), F.lit(None).cast("double"))
+        .when(n == 0, F.lit(0.0))
+        .when(n <= 13, small)
+        .when(n <= 31, mid)
+        .otherwise(big)
+    )
 
 
 def scale_token_amount(raw: Column, decimals: int, places: int = 2) -> Column:

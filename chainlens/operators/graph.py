@@ -1,6 +1,6 @@
 """Iterative graph algorithms on edge DataFrames.
 
-Every round is a handful of joins and aggregations; the round's result is
+Every round is a handful of joins and aggregations; each round's result is
 checkpointed (reliably, into the session's checkpoint folder) so that lineage
 stays one round deep and a lost executor recomputes at most one round.  No
 neighbour list is ever collected into one row, one task or the driver.
@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         # Large star: connect every larger neighbour of u to m(u).
         m = _min_neighbour(e)
         large = e.where(F.col("dst") > F.col("src")).join(m, F.col("src") == F.col("u")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        e = _cut(_symmetric(large))
+        e = _symmetric(large)
         # Small star: connect u and its smaller neighbours to the smallest of them.
         smaller = e.where(F.col("dst") < F.col("src"))
         ms = smaller.groupBy("src").agg(F.min("dst").alias("m")).withColumnRenamed("src", "u")

@@ -11,7 +11,19 @@ from chainlens.functions import hex_to_decimal38, hex_to_decimal_text, hex_to_lo
 
 decimal.getcontext().prec = 200
 
-EDGES = [0, 1, 15, 16, 2**63 - 1, 2**64 - 1, 2**64, 2**124 - 1, 2**124, 10**38 - 1, 10**38, 2**255, 2**256 - 1]
+EDGES = [0, 1, 15, 16, 2**52 - 1, 2**52, 2**63 - 1, 2**64 - 1, 2**64, 2**124 - 1, 2**124, 10**38 - 1, 10**38, 2**128 - 1, 2**128, 2**255, 2**256 - 1]
+
+
+def _midpoints():
+    """Amounts whose ether value is exactly halfway between two doubles, and their neighbours."""
+    out = []
+    for e in (60, 80, 120, 150, 190):
+        for m in (2**52 + 1, 2**52 + 2, 2**53 - 1, 3 * 2**51 + 5):
+            mid = (2 * m + 1) * 2 ** (e - 1)  # halfway between m * 2^e and (m + 1) * 2^e
+            for v in (mid * 10**18 - 1, mid * 10**18, mid * 10**18 + 1):
+                if v < 2**256:
+                    out.append(v)
+    return out
 
 
 def _check(spark, values):
@@ -36,6 +48,10 @@ def test_edges(spark):
     _check(spark, EDGES)
 
 
+def test_rounding_midpoints(spark):
+    _check(spark, _midpoints())
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=2**256 - 1), min_size=50, max_size=200))
 def test_random_256_bit(spark, values):
