@@ -1,14 +1,15 @@
 """The report suite: the typed tables published for SQL and every report run in one go.
 
-The ledger is built once and persisted, so the reports share one scan and
-one join instead of recomputing them per report.
+The ledger is built once and written as a Parquet table in the shared
+checkpoint folder, so the reports share one scan and one join instead of
+recomputing them per report, each report reads only the ledger columns it
+uses, and a lost executor never sends a report back to the raw tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +17,25 @@ from chainlens.plans import ledger_reports as lr
 from chainlens.plans.ledger import build_ledger, token_ledger
 from chainlens.plans.transactions import build_transactions
 from chainlens.plans.transfers import build_token_transfers
+from chainlens.session import scratch_path
 from chainlens.sources.landed import RawTables
 
 # View names under which the typed tables are published for SQL.
 VIEW_NAMES = ["transactions", "logs_tether", "df_transactions_complete", "df_logs_tether_clean", "block_times"]
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh table under the checkpoint folder and reads it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def publish_views(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
     """Registers the five typed tables as temporary views and returns them by name."""
-    transactions = build_transactions(raw.blocks, raw.receipts)
-    transfers = build_token_transfers(raw.logs, raw.blocks)
-    ledger = build_ledger(transactions, transfers).persist(StorageLevel.MEMORY_AND_DISK)
+    transactions = materialize(build_transactions(raw.blocks, raw.receipts), "transactions")
+    transfers = materialize(build_token_transfers(raw.logs, raw.blocks), "token-transfers")
+    ledger = materialize(build_ledger(transactions, transfers), "ledger")
     views = {
         "transactions": transactions,
         "logs_tether": transfers,
@@ -83,7 +92,7 @@ def token_reports(ledger: DataFrame) -> dict[str, DataFrame]:
 def report_suite(raw: RawTables) -> dict[str, DataFrame]:
     """Every general and token report over one persisted ledger, by name."""
     ledger = build_ledger(build_transactions(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks))
-    ledger = ledger.persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = materialize(ledger, "ledger")
     return {**general_reports(ledger, raw.watchlist), **token_reports(ledger)}
 
 

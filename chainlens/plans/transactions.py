@@ -84,7 +84,7 @@ def decode_receipts(receipts: DataFrame) -> DataFrame:
         hex_to_long("blockNumber").alias("receipt_block_number"),
         F.lower("from").alias("receipt_from"),
         hex_to_long("gasUsed").alias("gas_used"),
-        (F.lower("status") == "0x1").alias("succeeded"),
+        hex_to_long("status").alias("status"),
         F.lower("contractAddress").alias("contract_address"),
     )
 
@@ -113,7 +113,8 @@ def transactions_with_receipts(
         "gas_price",
         gas_used.alias("gas_used"),
         (F.col("gas_price") * gas_used).alias("gas_fee"),
-        "succeeded",
+        (F.col("status") == 1).alias("succeeded"),
+        (F.col("status") == 0).alias("failed"),
         "contract_address",
         *(["value_wei"] if with_wei else []),
     )
@@ -150,14 +151,15 @@ rc AS (
     FROM (
         SELECT lower(substr(transactionHash, 3)) AS transaction_hash,
                CAST(gasUsed AS BIGINT) AS gas_used,
-               status = '0x1' AS succeeded,
+               CAST(status AS BIGINT) = 1 AS succeeded,
+               CAST(status AS BIGINT) = 0 AS failed,
                lower(contractAddress) AS contract_address
         FROM raw_receipts
     )
 ),
 transactions_full AS (
     SELECT tx.block_number, tx.ts AS "timestamp", tx.from_address, tx.to_address, tx.value, tx.transaction_hash,
-           tx.gas_price, rc.gas_used, tx.gas_price * rc.gas_used AS gas_fee, rc.succeeded, rc.contract_address
+           tx.gas_price, rc.gas_used, tx.gas_price * rc.gas_used AS gas_fee, rc.succeeded, rc.failed, rc.contract_address
     FROM tx JOIN rc USING (transaction_hash)
 ),
 transactions AS (

@@ -56,10 +56,12 @@ def build_token_transfers(
     headers = block_times(blocks).withColumn("_has_block", F.lit(True))
     joined = transfers.join(headers, "block_number", "inner" if missing_block == "hold" else "left")
     raw = hex_to_decimal38(F.col("data"))
+    scaled = scale_token_amount(raw, decimals)
+    # Checked explicitly as well, so the run fails with ANSI mode off too (a cast overflow is then NULL).
     value = fail_if(
-        raw.isNull(),
-        F.concat(F.lit("token amount does not fit decimal(38,0) in transaction 0x"), F.col("transaction_hash")),
-        scale_token_amount(raw, decimals),
+        raw.isNull() | scaled.isNull(),
+        F.concat(F.lit("token amount does not fit decimal(38,2) in transaction 0x"), F.col("transaction_hash")),
+        scaled,
     )
     timestamp = fail_if(
         F.col("_has_block").isNull(),

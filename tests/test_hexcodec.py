@@ -82,3 +82,31 @@ def test_round_half_away_from_zero_on_shortest_form(spark):
     # The ledger rounds the double's shortest decimal form: 0.145 becomes 0.15.
     df = spark.createDataFrame([(0.145,), (2.675,), (1.005,)], "x double")
     assert [r[0] for r in df.select(F.round("x", 2)).collect()] == [0.15, 2.68, 1.01]
+
+
+def test_amount_too_large_fails_the_run_even_without_ansi(spark):
+    import pytest
+    from pyspark.sql.utils import AnalysisException
+
+    from chainlens.plans.transfers import build_token_transfers
+    from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA, RAW_LOGS_SCHEMA
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 10, 10)
+    word = "0x" + "00" * 12 + "ab" * 20
+    # Made-up log of the token whose raw amount (10^38) does not fit decimal(38,0).
+    logs = spark.createDataFrame(
+        [("0xdac17f958d2ee523a2206206994597c13d831ec7",
+          ["0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef", word, word],
+          "0x" + format(10**38, "064x"), "0x10", "0x" + "11" * 32, "0x" + "22" * 32, "0x0", "0x0", t0)],
+        RAW_LOGS_SCHEMA,
+    )
+    blocks = spark.createDataFrame([("0x10", "0x" + "33" * 32, "0x" + "44" * 32, "0x6ac98005", "0x" + "55" * 20, [], t0)], RAW_BLOCKS_SCHEMA)
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception) as err:
+                build_token_transfers(logs, blocks).collect()
+            assert not isinstance(err.value, AnalysisException)
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", "true")
