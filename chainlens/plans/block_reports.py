@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.config import DEFAULT_K, LOCAL_TIMEZONE, SLOW_BLOCK_SECONDS
+from chainlens.functions.exact import EXACT, exact_sum, sql_exact, sql_exact_sum, to_double
 from chainlens.functions.timecols import epoch_to_local
 from chainlens.operators.sequence import global_lag, rolling_mean_rows
 from chainlens.operators.topk import top_k_rows
@@ -26,7 +27,7 @@ def block_summary(blocks: DataFrame, tx: DataFrame, transfers: DataFrame) -> Dat
     per_tx = tx.groupBy("block_number").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.sum("gas_used").alias("gas_used_total"),
-        F.sum("gas_fee").alias("fees_total_eth"),
+        exact_sum(F.col("gas_fee")).alias("fees_total_eth"),
         F.max("gas_price").alias("max_gas_price_eth"),
     )
     per_transfer = transfers.groupBy("block_number").agg(F.count(F.lit(1)).alias("n_transfers"))
@@ -120,7 +121,7 @@ intervals AS (
 
 BLOCK_SUMMARY_SQL = TRANSACTIONS_SQL.rstrip() + TOKEN_TRANSFERS_SQL.rstrip() + """,
 headers AS (SELECT DISTINCT CAST(number AS BIGINT) AS block_number, CAST("timestamp" AS BIGINT) AS unix_timestamp FROM raw_blocks),
-per_tx AS (SELECT block_number, count(*) AS n, sum(gas_used) AS g, sum(gas_fee) AS f, max(gas_price) AS m FROM transactions GROUP BY 1),
+per_tx AS (SELECT block_number, count(*) AS n, sum(gas_used) AS g, """ + sql_exact_sum("gas_fee") + """ AS f, max(gas_price) AS m FROM transactions GROUP BY 1),
 per_tr AS (SELECT block_number, count(*) AS n FROM token_transfers GROUP BY 1)
 SELECT h.block_number, h.unix_timestamp, coalesce(per_tx.n, 0) AS n_transactions, coalesce(per_tr.n, 0) AS n_transfers,
        CAST(coalesce(per_tx.g, 0) AS BIGINT) AS gas_used_total, coalesce(per_tx.f, 0) AS fees_total_eth, per_tx.m AS max_gas_price_eth
@@ -161,29 +162,33 @@ def miner_concentration(blocks: DataFrame, tx: DataFrame, tz: str = LOCAL_TIMEZO
     partitions hold one row per recipient of that day.
     """
     headers = block_headers(blocks).select("block_number", "timestamp", "miner")
-    fees = tx.groupBy("block_number").agg(F.sum("gas_fee").alias("fees"))
+    fees = tx.groupBy("block_number").agg(F.sum(F.col("gas_fee").cast(EXACT)).alias("fees"))
     per_block = headers.join(fees, "block_number", "left").withColumn("day", F.to_date(epoch_to_local("timestamp", tz)))
     per_miner = per_block.groupBy("day", "miner").agg(
-        F.count(F.lit(1)).alias("n_blocks"), F.coalesce(F.sum("fees"), F.lit(0.0)).alias("fees_eth")
+        F.count(F.lit(1)).alias("n_blocks"), F.coalesce(F.sum("fees"), F.lit(0).cast(EXACT)).alias("fees")
     )
     day = Window.partitionBy("day")
+    day_fees = F.sum("fees").over(day)
     return per_miner.select(
         "day",
         "miner",
         "n_blocks",
         (F.col("n_blocks") / F.sum("n_blocks").over(day)).alias("block_share"),
-        "fees_eth",
-        F.when(F.sum("fees_eth").over(day) > 0, F.col("fees_eth") / F.sum("fees_eth").over(day)).alias("fee_share"),
+        to_double(F.col("fees")).alias("fees_eth"),
+        F.when(day_fees > 0, to_double(F.col("fees")) / to_double(day_fees)).alias("fee_share"),
     )
 
 
 MINER_CONCENTRATION_SQL = TRANSACTIONS_SQL + """,
 hdr AS (SELECT DISTINCT ON (number) CAST(number AS BIGINT) AS block_number, CAST("timestamp" AS BIGINT) AS ts, lower(miner) AS miner FROM raw_blocks),
-fees AS (SELECT block_number, sum(gas_fee) AS fees FROM transactions GROUP BY 1),
+fees AS (SELECT block_number, sum(""" + sql_exact("gas_fee") + """) AS fees FROM transactions GROUP BY 1),
 per_miner AS (
-    SELECT CAST(timezone('Europe/Madrid', to_timestamp(ts)) AS DATE) AS day, miner, count(*) AS n_blocks, coalesce(sum(fees), 0) AS fees_eth
+    SELECT CAST(timezone('Europe/Madrid', to_timestamp(ts)) AS DATE) AS day, miner, count(*) AS n_blocks,
+           CAST(coalesce(sum(fees), 0) AS DECIMAL(38,20)) AS fees
     FROM hdr LEFT JOIN fees USING (block_number) GROUP BY 1, 2
 )
-SELECT day, miner, n_blocks, n_blocks / sum(n_blocks) OVER (PARTITION BY day) AS block_share, fees_eth,
-       CASE WHEN sum(fees_eth) OVER (PARTITION BY day) > 0 THEN fees_eth / sum(fees_eth) OVER (PARTITION BY day) END AS fee_share
+SELECT day, miner, n_blocks, n_blocks / sum(n_blocks) OVER (PARTITION BY day) AS block_share,
+       CAST(CAST(fees AS VARCHAR) AS DOUBLE) AS fees_eth,
+       CASE WHEN sum(fees) OVER (PARTITION BY day) > 0
+            THEN CAST(CAST(fees AS VARCHAR) AS DOUBLE) / CAST(CAST(CAST(sum(fees) OVER (PARTITION BY day) AS DECIMAL(38,20)) AS VARCHAR) AS DOUBLE) END AS fee_share
 FROM per_miner"""

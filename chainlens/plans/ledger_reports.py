@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainlens.config import DEFAULT_K, SLOW_BLOCK_SECONDS, ZERO_ADDRESS
 from chainlens.functions.addresses import clean_watchlist
+from chainlens.functions.exact import exact_avg, exact_stddev_samp, exact_sum, sql_exact_avg, sql_exact_stddev_samp, sql_exact_sum
 from chainlens.functions.timecols import truncate_to_hour
 from chainlens.operators.sequence import global_lag
 from chainlens.operators.topk import top_k_counts, top_k_rows
@@ -118,8 +119,8 @@ def hourly_activity(ledger: DataFrame) -> DataFrame:
     return per_tx.groupBy("hour").agg(
         F.count(F.lit(1)).alias("n_transactions"),
         F.sum("n_transfers").cast("bigint").alias("n_transfers"),
-        F.sum("tx_value_eth").alias("eth_value"),
-        F.sum("tx_gas_fee_eth").alias("gas_fees"),
+        exact_sum(F.col("tx_value_eth")).alias("eth_value"),
+        exact_sum(F.col("tx_gas_fee_eth")).alias("gas_fees"),
     )
 
 
@@ -157,8 +158,8 @@ def _fee_stats(df: DataFrame, label: str) -> DataFrame:
         F.lit(label).alias("table"),
         F.min("tx_gas_fee_eth").alias("min_gas_fee"),
         F.max("tx_gas_fee_eth").alias("max_gas_fee"),
-        F.avg("tx_gas_fee_eth").alias("avg_gas_fee"),
-        F.stddev_samp("tx_gas_fee_eth").alias("stddev_gas_fee"),
+        exact_avg(F.col("tx_gas_fee_eth")).alias("avg_gas_fee"),
+        exact_stddev_samp(F.col("tx_gas_fee_eth")).alias("stddev_gas_fee"),
     )
 
 
@@ -275,7 +276,10 @@ HAVING count(*) > 1 ORDER BY n_transactions DESC, log_from_address ASC NULLS LAS
 TOKEN_FREQUENT_RECEIVERS_SQL = LEDGER_SQL + """
 SELECT log_to_address, count(*) AS n_transactions FROM token_ledger GROUP BY 1
 HAVING count(*) > 1 ORDER BY n_transactions DESC, log_to_address ASC NULLS LAST LIMIT 10"""
-_FEE_STATS = "min(tx_gas_fee_eth) AS min_gas_fee, max(tx_gas_fee_eth) AS max_gas_fee, avg(tx_gas_fee_eth) AS avg_gas_fee, stddev_samp(tx_gas_fee_eth) AS stddev_gas_fee"
+_FEE_STATS = (
+    "min(tx_gas_fee_eth) AS min_gas_fee, max(tx_gas_fee_eth) AS max_gas_fee, "
+    f"{sql_exact_avg('tx_gas_fee_eth')} AS avg_gas_fee, {sql_exact_stddev_samp('tx_gas_fee_eth')} AS stddev_gas_fee"
+)
 GAS_FEE_COMPARISON_SQL = LEDGER_SQL + f"""
 SELECT 'general_transactions' AS "table", {_FEE_STATS} FROM ledger WHERE log_value_usdt IS NULL
 UNION ALL
@@ -310,7 +314,8 @@ per_tx AS (
            any_value(tx_value_eth) AS v, any_value(tx_gas_fee_eth) AS f
     FROM ledger GROUP BY 1, 2
 )
-SELECT hour, count(*) AS n_transactions, CAST(sum(n_transfers) AS BIGINT) AS n_transfers, sum(v) AS eth_value, sum(f) AS gas_fees
+SELECT hour, count(*) AS n_transactions, CAST(sum(n_transfers) AS BIGINT) AS n_transfers, """ + sql_exact_sum("v") + """ AS eth_value,
+       """ + sql_exact_sum("f") + """ AS gas_fees
 FROM per_tx GROUP BY hour"""
 TIME_OF_DAY_PROFILE_SQL = LEDGER_SQL + """
 SELECT CAST(hour("timestamp") AS INTEGER) AS hour_of_day, count(DISTINCT transaction_hash) AS n_transactions,

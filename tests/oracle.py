@@ -52,7 +52,7 @@ def rows_of_duck(con, sql, rel=1e-12):
     return sorted((tuple(_norm(x, rel) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, con, sql, rel=1e-12):
+def assert_same(df, con, sql, rel=0.0):
     got = rows_of_spark(df, rel)
     want = rows_of_duck(con, sql, rel)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
