@@ -94,16 +94,11 @@ def _two_limb_decimal(digits: Column) -> Column:
     return (hi * F.lit(_TWO_POW_64) + lo).cast("decimal(38,0)")
 
 
-def hex_to_decimal_text(c: Column | str) -> Column:
-    """Exact unsigned decimal digits of a hex quantity or data word, at any size.
-
-    ``0x`` alone reads as 0.  NULL stays NULL.
-    """
-    src = _col(c)
-    digits = hex_digits(src)
+def digits_to_text(digits: Column) -> Column:
+    """Exact unsigned decimal digits from ``hex_digits`` output, at any size."""
     n = F.length(digits)
     return (
-        F.when(src.isNull(), F.lit(None).cast("string"))
+        F.when(digits.isNull(), F.lit(None).cast("string"))
         .when(n == 0, F.lit("0"))
         .when(n <= 16, F.conv(digits, 16, 10))
         .when(n <= 31, _two_limb_decimal(digits).cast("string"))
@@ -111,21 +106,19 @@ def hex_to_decimal_text(c: Column | str) -> Column:
     )
 
 
-def hex_to_decimal38(c: Column | str) -> Column:
-    """A hex quantity as exact decimal(38,0); NULL when it is 10^38 or more.
+def digits_to_decimal38(digits: Column) -> Column:
+    """Exact decimal(38,0) from ``hex_digits`` output; NULL when the value is 10^38 or more.
 
     Built from ``conv`` and decimal arithmetic only, so it stays inside
     whole-stage code generation: 32 hex digits are combined with overflow-checked
     ``try_multiply``/``try_add``, and anything longer is at least 2^128 > 10^38.
     """
-    src = _col(c)
-    digits = hex_digits(src)
     n = F.length(digits)
     hi = F.conv(F.substring(digits, 1, 16), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(digits, 17, 16), 16, 10).cast("decimal(38,0)")
     thirty_two = F.try_add(F.try_multiply(hi, F.lit(_TWO_POW_64)), lo)
     return (
-        F.when(src.isNull(), F.lit(None).cast("decimal(38,0)"))
+        F.when(digits.isNull(), F.lit(None).cast("decimal(38,0)"))
         .when(n == 0, F.lit(0).cast("decimal(38,0)"))
         .when(n <= 16, F.conv(digits, 16, 10).cast("decimal(38,0)"))
         .when(n <= 31, _two_limb_decimal(digits))
@@ -134,8 +127,8 @@ def hex_to_decimal38(c: Column | str) -> Column:
     )
 
 
-def wei_to_eth(c: Column | str) -> Column:
-    """wei / 10^18 as the nearest double, exact for any 256-bit amount.
+def digits_to_eth(digits: Column) -> Column:
+    """wei / 10^18 as the nearest double from ``hex_digits`` output, exact for any 256-bit amount.
 
     * Below 2^52 wei (13 hex digits: every gas price, most values) the amount
       and 10^18 are exact doubles, so one IEEE division is the correctly
@@ -151,8 +144,6 @@ def wei_to_eth(c: Column | str) -> Column:
     Only ``conv``, decimal arithmetic and casts are used, so the expression
     stays inside whole-stage code generation.
     """
-    src = _col(c)
-    digits = hex_digits(src)
     n = F.length(digits)
     small = F.conv(digits, 16, 10).cast("bigint").cast("double") / F.lit(1e18)
     mid_text = F.when(n <= 16, F.conv(digits, 16, 10)).otherwise(_two_limb_decimal(digits).cast("string"))
@@ -163,7 +154,7 @@ def wei_to_eth(c: Column | str) -> Column:
     shift = (n - 30) * 4 - F.when(sticky, 1).otherwise(0)
     big = F.concat(scaled.cast("string"), F.lit("e-18")).cast("double") * F.pow(F.lit(2.0), shift)
     return (
-        F.when(src.isNull(), F.lit(None).cast("double"))
+        F.when(digits.isNull(), F.lit(None).cast("double"))
         .when(n == 0, F.lit(0.0))
         .when(n <= 13, small)
         .when(n <= 31, mid)
@@ -171,6 +162,27 @@ def wei_to_eth(c: Column | str) -> Column:
     )
 
 
+# Single-column forms.  Plans that decode many rows select ``hex_digits`` into
+# its own column first and apply the ``digits_to_*`` form to it: the digits
+# are then computed once per value, and the generated code stays small enough
+# for the JIT compiler.
+
+
+def hex_to_decimal_text(c: Column | str) -> Column:
+    """Exact unsigned decimal digits of a hex quantity or data word, at any size; ``0x`` reads as 0."""
+    return digits_to_text(hex_digits(c))
+
+
+def hex_to_decimal38(c: Column | str) -> Column:
+    """A hex quantity as exact decimal(38,0); NULL when it is 10^38 or more."""
+    return digits_to_decimal38(hex_digits(c))
+
+
+def wei_to_eth(c: Column | str) -> Column:
+    """wei / 10^18 as the nearest double, exact for any 256-bit amount (see ``digits_to_eth``)."""
+    return digits_to_eth(hex_digits(c))
+
+
 def scale_token_amount(raw: Column, decimals: int, places: int = 2) -> Column:
     """raw / 10^decimals rounded half to even to ``places`` as decimal(38, places).
 

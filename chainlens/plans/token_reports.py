@@ -177,7 +177,7 @@ def unlimited_approvals(logs: DataFrame, contract: str | None = None, event: str
     """
     from chainlens.config import APPROVAL_TOPIC, TOKEN_CONTRACT
     from chainlens.functions.addresses import topic_address
-    from chainlens.functions.hexcodec import hex_to_decimal_text
+    from chainlens.functions.hexcodec import digits_to_text, hex_digits
     from chainlens.plans.transfers import token_transfer_logs
 
     approvals = token_transfer_logs(logs, contract or TOKEN_CONTRACT, event or APPROVAL_TOPIC)
@@ -186,8 +186,8 @@ def unlimited_approvals(logs: DataFrame, contract: str | None = None, event: str
         topic_address(F.get("topics", 2)).alias("spender"),
         "block_number",
         "log_index",
-        hex_to_decimal_text(F.col("data")).alias("amount_text"),
-    )
+        hex_digits("data").alias("_digits"),
+    ).select("owner", "spender", "block_number", "log_index", digits_to_text(F.col("_digits")).alias("amount_text"))
     latest = F.max_by(F.col("amount_text"), F.struct("block_number", "log_index"))
     out = rows.groupBy("owner", "spender").agg(
         F.count(F.lit(1)).alias("n_approvals"),

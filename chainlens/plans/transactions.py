@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.hexcodec import hex_to_decimal_text, hex_to_long, strip_hash, wei_to_eth
+from chainlens.functions.hexcodec import digits_to_eth, digits_to_text, hex_digits, hex_to_long, strip_hash
 from chainlens.operators.checks import fail_if
 from chainlens.operators.dedup import drop_landed_copies
 
@@ -57,24 +57,39 @@ def flatten_transactions(blocks: DataFrame, with_wei: bool = False) -> DataFrame
     """
     # Zipping the per-field arrays (rather than exploding the structs) lets
     # Parquet read only these five fields and skip the long call data.
+    # Block fields are decoded once per block, before the explode.
     fields = ["hash", "from", "to", "value", "gasPrice"]
     exploded = blocks.select(
         hex_to_long("number").alias("block_number"),
         hex_to_long("timestamp").alias("timestamp"),
-        F.explode(F.arrays_zip(*[F.col(f"transactions.{f}").alias(f) for f in fields])).alias("tx"),
+        *[F.col(f"transactions.{f}").alias(f"_{f}") for f in fields],
+    ).select(
+        "block_number",
+        "timestamp",
+        F.explode(F.arrays_zip(*[F.col(f"_{f}").alias(f) for f in fields])).alias("tx"),
     )
-    cols = [
+    # Hex digits first, in their own projection, so each is computed once per value.
+    digits = exploded.select(
         "block_number",
         "timestamp",
         strip_hash("tx.hash").alias("transaction_hash"),
         F.lower("tx.from").alias("from_address"),
         F.lower("tx.to").alias("to_address"),
-        wei_to_eth("tx.value").alias("value"),
-        wei_to_eth("tx.gasPrice").alias("gas_price"),
+        hex_digits("tx.value").alias("_value_digits"),
+        hex_digits("tx.gasPrice").alias("_gas_price_digits"),
+    )
+    cols = [
+        "block_number",
+        "timestamp",
+        "transaction_hash",
+        "from_address",
+        "to_address",
+        digits_to_eth(F.col("_value_digits")).alias("value"),
+        digits_to_eth(F.col("_gas_price_digits")).alias("gas_price"),
     ]
     if with_wei:
-        cols.append(hex_to_decimal_text("tx.value").alias("value_wei"))
-    return exploded.select(*cols)
+        cols.append(digits_to_text(F.col("_value_digits")).alias("value_wei"))
+    return digits.select(*cols)
 
 
 def decode_receipts(receipts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlens.config import TOKEN_CONTRACT, TOKEN_DECIMALS, TRANSFER_TOPIC
 from chainlens.functions.addresses import topic_address
-from chainlens.functions.hexcodec import hex_to_decimal38, hex_to_decimal_text, hex_to_long, scale_token_amount, strip_hash
+from chainlens.functions.hexcodec import digits_to_decimal38, digits_to_text, hex_digits, hex_to_long, scale_token_amount, strip_hash
 from chainlens.operators.checks import fail_if
 from chainlens.operators.dedup import drop_landed_copies
 from chainlens.plans.transactions import block_times
@@ -55,7 +55,8 @@ def build_token_transfers(
     transfers = token_transfer_logs(logs, contract, event)
     headers = block_times(blocks).withColumn("_has_block", F.lit(True))
     joined = transfers.join(headers, "block_number", "inner" if missing_block == "hold" else "left")
-    raw = hex_to_decimal38(F.col("data"))
+    joined = joined.withColumn("_data_digits", hex_digits("data"))
+    raw = digits_to_decimal38(F.col("_data_digits"))
     scaled = scale_token_amount(raw, decimals)
     # Checked explicitly as well, so the run fails with ANSI mode off too (a cast overflow is then NULL).
     value = fail_if(
@@ -88,8 +89,7 @@ def all_token_transfers(logs: DataFrame, event: str = TRANSFER_TOPIC) -> DataFra
     shaped = logs.where(
         (F.lower(F.get("topics", 0)) == event.lower()) & (F.size("topics") == 3) & (F.length("data") == 66)
     )
-    distinct = drop_landed_copies(decode_logs(shaped), ["block_number", "log_index"])
-    text = hex_to_decimal_text(F.col("data"))
+    distinct = drop_landed_copies(decode_logs(shaped), ["block_number", "log_index"]).withColumn("_digits", hex_digits("data"))
     return distinct.select(
         "block_number",
         "log_index",
@@ -97,8 +97,8 @@ def all_token_transfers(logs: DataFrame, event: str = TRANSFER_TOPIC) -> DataFra
         "contract",
         topic_address(F.get("topics", 1)).alias("from_address"),
         topic_address(F.get("topics", 2)).alias("to_address"),
-        hex_to_decimal38(F.col("data")).alias("raw_amount"),
-        text.alias("amount_text"),
+        digits_to_decimal38(F.col("_digits")).alias("raw_amount"),
+        digits_to_text(F.col("_digits")).alias("amount_text"),
     )
 
 

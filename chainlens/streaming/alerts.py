@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.config import LOCAL_TIMEZONE, SLOW_BLOCK_SECONDS
 from chainlens.functions.addresses import clean_watchlist
-from chainlens.functions.hexcodec import hex_to_long, strip_hash, wei_to_eth
+from chainlens.functions.hexcodec import digits_to_eth, hex_digits, hex_to_long, strip_hash
 from chainlens.functions.timecols import epoch_to_local
 from chainlens.sources.bucket_store import DEFAULT_BUCKET_WIDTH, BucketStore, read_or_none
 from chainlens.sources.schemas import BLOCK_HEADER_SCHEMA, RAW_BLOCKS_SCHEMA
@@ -29,8 +29,8 @@ def watchlist_alerts(blocks: DataFrame, watchlist: DataFrame) -> DataFrame:
         "block_number",
         F.lower("t.from").alias("sender"),
         F.lower("t.to").alias("receiver"),
-        wei_to_eth("t.value").alias("value_eth"),
-    )
+        hex_digits("t.value").alias("_value_digits"),
+    ).select("transaction_hash", "block_number", "sender", "receiver", digits_to_eth(F.col("_value_digits")).alias("value_eth"))
     as_sender = tx.join(listed, F.col("sender") == F.col("address")).select(
         "transaction_hash", F.lit("sender").alias("role"), "address", "block_number", "value_eth"
     )
