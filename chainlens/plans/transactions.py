@@ -1,9 +1,10 @@
 """The typed ``transactions`` table: one row per transaction with its receipt's gas.
 
 Plan: explode the landed blocks into transaction rows (empty blocks give
-none), decode every hex quantity in place, hash-partition by transaction hash
-and drop landed copies there; receipts are decoded and deduplicated on the same
-partitioning, so the one-to-one receipt join adds no shuffle of its own.  A
+none) and decode every hex quantity in place; landed copies are dropped by an
+aggregation on the transaction hash, partial in each map task and final after
+one shuffle on the hash.  Receipts are decoded and deduplicated the same way,
+so the one-to-one receipt join reuses both shuffles and adds none of its own.  A
 transaction without a receipt raises inside the join's projection and fails
 the run before anything is written.
 """
@@ -112,8 +113,8 @@ def transactions_with_receipts(
     ``missing_receipt="fail"`` fails the run on a transaction without a
     receipt; ``"hold"`` leaves such a transaction out until its receipt lands.
     """
-    tx = drop_landed_copies(flatten_transactions(blocks, with_wei), ["transaction_hash"], partition_by=["transaction_hash"])
-    rc = drop_landed_copies(decode_receipts(receipts), ["transaction_hash"], partition_by=["transaction_hash"])
+    tx = drop_landed_copies(flatten_transactions(blocks, with_wei), ["transaction_hash"])
+    rc = drop_landed_copies(decode_receipts(receipts), ["transaction_hash"])
     how = "inner" if missing_receipt == "hold" else "left"
     joined = tx.join(rc.withColumn("_has_receipt", F.lit(True)), "transaction_hash", how)
     missing = F.col("_has_receipt").isNull()

@@ -35,7 +35,7 @@ def decode_logs(logs: DataFrame) -> DataFrame:
 def token_transfer_logs(logs: DataFrame, contract: str = TOKEN_CONTRACT, event: str = TRANSFER_TOPIC) -> DataFrame:
     """Distinct logs of ``contract`` whose first topic is ``event`` (case-insensitive)."""
     kept = logs.where((F.lower("address") == contract.lower()) & (F.lower(F.get("topics", 0)) == event.lower()))
-    return drop_landed_copies(decode_logs(kept), ["block_number", "log_index"], partition_by=["block_number"])
+    return drop_landed_copies(decode_logs(kept), ["block_number", "log_index"])
 
 
 def build_token_transfers(
