@@ -26,7 +26,9 @@ def multi_source_bfs(edges: DataFrame, sources: DataFrame, max_hops: int) -> Dat
     where ``source`` is the smallest source at that distance.  Source nodes are
     never reported.
     """
-    edges = _cut(edges.select("src", "dst").distinct().repartition("src"))
+    # Not pre-partitioned by source: each hop either broadcasts a small frontier
+    # or shuffles both sides, and a shuffle lets AQE split a hub's edges.
+    edges = _cut(edges.select("src", "dst").distinct())
     frontier = sources.select(F.col("node"), F.col("node").alias("source")).distinct()
     visited = frontier.select("node")
     reached = []
