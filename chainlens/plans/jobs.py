@@ -8,7 +8,9 @@ until the caller acts on the returned DataFrame (``show``, ``write``, ...).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainlens.functions.hexcodec import hex_to_long
 from chainlens.plans import address_reports as ar
 from chainlens.plans import approx_reports as xr
 from chainlens.plans import graph_reports as gr
@@ -379,13 +381,13 @@ def block_range_ledger(spark, folder, lo: int | None = None, hi: int | None = No
     the rows replace that range's slice of the stored ledger and are read back."""
     raw = raw_tables(spark, folder)
     if lo is None or hi is None:
-        from chainlens.functions.hexcodec import hex_to_long
-        from pyspark.sql import functions as F
-
-        span = raw.blocks.agg(F.min(hex_to_long("number")), F.max(hex_to_long("number"))).first()
-        lo = span[0] if lo is None else lo
-        hi = span[1] if hi is None else hi
-    rows = lg.block_range_ledger(raw, lo if lo is not None else 1, hi if hi is not None else 0)
+        first, last = raw.blocks.agg(F.min(hex_to_long("number")), F.max(hex_to_long("number"))).first()
+        if first is None:
+            lo, hi = 1, 0  # nothing has landed: an empty range
+        else:
+            lo = first if lo is None else lo
+            hi = last if hi is None else hi
+    rows = lg.block_range_ledger(raw, lo, hi)
     if output is None:
         return rows
     return lg.write_block_range(rows, output, lo, hi)
@@ -394,8 +396,6 @@ def block_range_ledger(spark, folder, lo: int | None = None, hi: int | None = No
 def incremental_ledger_merge(spark, folder, store_path: str | None = None, runs: int = 4):
     """Keeps a stored ledger current by merging the landed rows in ``runs`` successive
     landing-time slices (each slice one run, as a scheduler would trigger them)."""
-    from pyspark.sql import functions as F
-
     raw = raw_tables(spark, folder)
     store = inc.LedgerStore(spark, store_path or scratch_path(spark, "ledger-store"))
     cuts = [i / runs for i in range(1, runs)]

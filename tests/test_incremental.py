@@ -39,3 +39,23 @@ def test_latest_blocks_ignore_older_blocks(spark, data_root):
     assert rows.agg(F.min("block_number")).first()[0] > top - 10
     full = ledger_from_raw(raw).where(F.col("block_number") > top - 10)
     assert oracle.rows_of_spark(rows) == oracle.rows_of_spark(full)
+
+
+def test_adjacent_block_ranges_and_replaced_slices(spark, data_root):
+    from chainlens.plans.ledger import block_range_ledger, write_block_range
+
+    folder = os.path.join(data_root, "odd")
+    raw = jobs.raw_tables(spark, folder)
+    numbers = sorted(r[0] for r in raw.blocks.select(F.conv(F.substring("number", 3, 20), 16, 10).cast("bigint")).distinct().collect())
+    lo, hi = numbers[0], numbers[-1]
+    mid = numbers[len(numbers) // 2]
+    whole = oracle.rows_of_spark(block_range_ledger(raw, lo, hi))
+    halves = block_range_ledger(raw, lo, mid).unionByName(block_range_ledger(raw, mid + 1, hi))
+    assert oracle.rows_of_spark(halves) == whole == oracle.rows_of_spark(ledger_from_raw(raw))
+    out = tempfile.mkdtemp(prefix="ranges-")
+    write_block_range(block_range_ledger(raw, lo, mid), out, lo, mid)
+    write_block_range(block_range_ledger(raw, mid + 1, hi), out, mid + 1, hi)
+    # Writing a range again replaces exactly its slice.
+    write_block_range(block_range_ledger(raw, lo, mid), out, lo, mid)
+    stored = spark.read.parquet(out).drop("block_range")
+    assert oracle.rows_of_spark(stored) == whole
