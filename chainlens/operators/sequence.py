@@ -19,18 +19,30 @@ def _bucket(order_col: str, width: int):
     return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
 
 
-def global_lag(df: DataFrame, order_col: str, value_cols: list[str], prefix: str = "prev_", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def global_lag(
+    df: DataFrame,
+    order_col: str,
+    value_cols: list[str],
+    prefix: str = "prev_",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    group: list[str] | None = None,
+) -> DataFrame:
     """Adds ``prefix + c`` for ``order_col`` and each value column: the previous row's value
-    in ascending ``order_col`` (unique per row), NULL for the first row."""
+    in ascending ``order_col`` (unique per row, within ``group`` if given), NULL for the first row.
+
+    With ``group`` this is ``LAG`` partitioned by the group, but a group holding
+    a large share of all rows is still spread over its buckets of ``order_col``.
+    """
+    keys = list(group or [])
     cols = [order_col] + [c for c in value_cols if c != order_col]
     d = df.withColumn("_bucket", _bucket(order_col, bucket_width))
-    in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
     for c in cols:
         d = d.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket))
     # One row per non-empty bucket: its last row, and the last row of the bucket before it.
-    tails = d.groupBy("_bucket").agg(F.max(F.struct(*cols)).alias("_tail"))
-    tails = tails.withColumn("_prev_tail", F.lag("_tail").over(Window.orderBy("_bucket"))).select("_bucket", "_prev_tail")
-    d = d.join(tails, "_bucket", "left")
+    tails = d.groupBy(*keys, "_bucket").agg(F.max(F.struct(*cols)).alias("_tail"))
+    tails = tails.withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_bucket")))
+    d = d.join(tails.select(*keys, "_bucket", "_prev_tail"), [*keys, "_bucket"], "left")
     first_in_bucket = F.col(f"_lag_{order_col}").isNull()
     for c in cols:
         d = d.withColumn(prefix + c, F.when(first_in_bucket, F.col("_prev_tail")[c]).otherwise(F.col(f"_lag_{c}")))

@@ -488,3 +488,7 @@ def unlimited_approvals(spark, folder):
 def miner_concentration(spark, folder):
     raw = raw_tables(spark, folder)
     return br.miner_concentration(raw.blocks, build_transactions(raw.blocks, raw.receipts))
+
+
+def nonce_gaps(spark, folder):
+    return ar.nonce_gaps(raw_tables(spark, folder).blocks)

@@ -36,3 +36,16 @@ def test_rolling_mean_equals_window(spark):
     want = df.select("k", F.avg("v").over(w).alias("avg10")).orderBy("k").collect()
     assert [r.k for r in got] == [r.k for r in want]
     assert all(abs(a.avg10 - b.avg10) < 1e-12 for a, b in zip(got, want))
+
+
+def test_grouped_lag_equals_partitioned_lag(spark):
+    random.seed(11)
+    # One hot group with most rows, a few small ones, and a group of one row.
+    rows = [("hot", k, float(k)) for k in random.sample(range(0, 20000), 900)]
+    rows += [(f"g{i}", k, float(k)) for i in range(5) for k in random.sample(range(0, 3000), 40)]
+    rows += [("single", 7, 7.0)]
+    df = spark.createDataFrame(rows, "g string, k bigint, v double")
+    got = global_lag(df, "k", ["v"], bucket_width=128, group=["g"]).select("g", "k", "prev_k", "prev_v").orderBy("g", "k").collect()
+    w = Window.partitionBy("g").orderBy("k")
+    want = df.select("g", "k", F.lag("k").over(w).alias("prev_k"), F.lag("v").over(w).alias("prev_v")).orderBy("g", "k").collect()
+    assert got == want
