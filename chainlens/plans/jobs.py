@@ -492,3 +492,8 @@ def miner_concentration(spark, folder):
 
 def nonce_gaps(spark, folder):
     return ar.nonce_gaps(raw_tables(spark, folder).blocks)
+
+
+def method_selector_counts(spark, folder):
+    raw = raw_tables(spark, folder)
+    return ar.method_selector_counts(raw.blocks, raw.receipts)
