@@ -62,9 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     once per session and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     app_id = sc.applicationId
     if app_id not in _OWN_ROOT:
         _OWN_ROOT[app_id] = tempfile.mkdtemp(prefix="chainlens-")
