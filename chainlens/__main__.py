@@ -3,7 +3,8 @@
     python -m chainlens <job> <landing folder> [--output PATH] [--show N] [--master URL]
 
 Without ``--output`` the first rows are printed; with it the result is
-written as Parquet.  ``python -m chainlens --list`` names every job.
+written as Parquet (for ``report_suite``, every report as its own table
+under the output folder).  ``python -m chainlens --list`` names every job.
 """
 
 from __future__ import annotations
@@ -44,11 +45,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = tune(builder.getOrCreate())
-    result = getattr(jobs, args.job)(spark, args.folder)
-    if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+    if args.job == "report_suite" and args.output:
+        # Every report as its own table under the output folder, plus the summary.
+        from chainlens.plans import suite
+
+        reports = suite.report_suite(jobs.raw_tables(spark, args.folder))
+        suite.write_reports(reports, args.output)
+        suite.suite_summary(reports).write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/_summary")
     else:
-        result.show(args.show, truncate=False)
+        result = getattr(jobs, args.job)(spark, args.folder)
+        if args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
     spark.stop()
     return 0
 
