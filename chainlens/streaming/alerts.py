@@ -9,8 +9,8 @@ from chainlens.config import LOCAL_TIMEZONE, SLOW_BLOCK_SECONDS
 from chainlens.functions.addresses import clean_watchlist
 from chainlens.functions.hexcodec import digits_to_eth, hex_digits, hex_to_long, strip_hash
 from chainlens.functions.timecols import epoch_to_local
-from chainlens.sources.bucket_store import DEFAULT_BUCKET_WIDTH, BucketStore, read_or_none
-from chainlens.sources.schemas import BLOCK_HEADER_SCHEMA, RAW_BLOCKS_SCHEMA
+from chainlens.sources.bucket_store import read_or_none
+from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA
 from chainlens.streaming.sources import landed_stream, run_until_caught_up
 
 ALERT_SCHEMA = "transaction_hash string, role string, address string, block_number bigint, value_eth double"
@@ -54,6 +54,27 @@ def stream_watchlist_alerts(spark: SparkSession, folder: str, watchlist: DataFra
     return stored.select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")]) if stored is not None else spark.createDataFrame([], ALERT_SCHEMA)
 
 
+def _pair_neighbours(threshold_s: int):
+    """State function: the two block times of one (n - 1, n) pair, raising once when both are known."""
+
+    def step(key, batches, state):
+        import pandas as pd
+
+        prev_ts, cur_ts, raised = state.get if state.exists else (None, None, False)
+        for pdf in batches:
+            for side, ts in zip(pdf["side"], pdf["ts"]):
+                if side == "cur":
+                    cur_ts = int(ts)
+                else:
+                    prev_ts = int(ts)
+        emit = not raised and prev_ts is not None and cur_ts is not None
+        state.update((prev_ts, cur_ts, raised or emit))
+        if emit and cur_ts - prev_ts > threshold_s:
+            yield pd.DataFrame({"block_number": [int(key[0])], "unix_timestamp": [cur_ts], "unix_prev_timestamp": [prev_ts]})
+
+    return step
+
+
 def stream_slow_block_alerts(
     spark: SparkSession,
     folder: str,
@@ -61,49 +82,46 @@ def stream_slow_block_alerts(
     checkpoint: str,
     threshold_s: int = SLOW_BLOCK_SECONDS,
     tz: str = LOCAL_TIMEZONE,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """An alert for block n once n - 1 and n have both landed (in either order) more
     than ``threshold_s`` apart.
 
-    Block headers are the state: each micro-batch stores its headers by block
-    bucket, recomputes the gaps around the blocks it brought (reading the
-    touched buckets and their neighbours), and appends alerts not raised
-    before under its own ``batch=<id>`` folder.
+    Each landed block is keyed twice: as block n and as the predecessor of
+    n + 1.  ``applyInPandasWithState`` keeps, per pair of neighbours, the two
+    block times as they arrive (one small state row per block) and raises the
+    alert once when both are known; a landed copy finds its pair already
+    judged and raises nothing new.  The state and the Parquet sink are
+    checkpointed, so a restart resumes without losing or repeating alerts.
     """
-    store = BucketStore(spark, f"{output}/_headers", bucket_width)
-    alerts_path = f"{output}/alerts"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        headers = batch.select("number", "timestamp", "landed_at")
-        touched = store.append("raw_blocks", headers, "number", batch_id)
-        if not touched:
-            return
-        near = sorted({b + d for b in touched for d in (-1, 0, 1)})
-        known = store.read("raw_blocks", BLOCK_HEADER_SCHEMA, near, batch_id)
-        known = known.select(hex_to_long("number").alias("block_number"), hex_to_long("timestamp").alias("unix_timestamp")).dropDuplicates(
-            ["block_number"]
-        )
-        arrived = batch.select(hex_to_long("number").alias("n")).distinct()
-        candidates = arrived.select(F.col("n").alias("block_number")).unionByName(arrived.select((F.col("n") + 1).alias("block_number"))).distinct()
-        prev = known.select((F.col("block_number") + 1).alias("block_number"), F.col("unix_timestamp").alias("unix_prev_timestamp"))
-        gaps = known.join(candidates, "block_number", "left_semi").join(prev, "block_number")
-        slow = gaps.where(F.col("unix_timestamp") - F.col("unix_prev_timestamp") > threshold_s).select(
-            "block_number",
-            epoch_to_local("unix_timestamp", tz).alias("timestamp"),
-            "unix_timestamp",
-            "unix_prev_timestamp",
-            (F.col("unix_timestamp") - F.col("unix_prev_timestamp")).alias("time_diff_in_seconds"),
-        )
-        raised = read_or_none(spark, alerts_path)
-        if raised is not None:
-            slow = slow.join(raised.where(F.col("batch") < batch_id).select("block_number"), "block_number", "left_anti")
-        slow.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
-
-    stream = landed_stream(spark, folder, "raw_blocks", RAW_BLOCKS_SCHEMA, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(on_batch), checkpoint)
-    raised = read_or_none(spark, alerts_path)
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    blocks = landed_stream(spark, folder, "raw_blocks", RAW_BLOCKS_SCHEMA, max_files_per_trigger)
+    headers = blocks.select(hex_to_long("number").alias("n"), hex_to_long("timestamp").alias("ts"))
+    sides = headers.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("n").alias("block_number"), F.lit("cur").alias("side"), F.col("ts").alias("ts")),
+                F.struct((F.col("n") + 1).alias("block_number"), F.lit("prev").alias("side"), F.col("ts").alias("ts")),
+            )
+        ).alias("s")
+    ).select("s.*")
+    pairs = sides.groupBy("block_number").applyInPandasWithState(
+        _pair_neighbours(threshold_s),
+        "block_number long, unix_timestamp long, unix_prev_timestamp long",
+        "prev_ts long, cur_ts long, raised boolean",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    alerts = pairs.select(
+        "block_number",
+        epoch_to_local("unix_timestamp", tz).alias("timestamp"),
+        "unix_timestamp",
+        "unix_prev_timestamp",
+        (F.col("unix_timestamp") - F.col("unix_prev_timestamp")).alias("time_diff_in_seconds"),
+    )
+    run_until_caught_up(alerts.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    raised = read_or_none(spark, output)
     if raised is None:
         return spark.createDataFrame([], SLOW_SCHEMA)
     return raised.select("block_number", "timestamp", "unix_timestamp", "unix_prev_timestamp", "time_diff_in_seconds")
