@@ -104,3 +104,19 @@ def test_receipt_coverage_counts_gaps_and_mismatches(spark):
 
 def test_unmatched_transfers_is_zero_on_complete_data(spark, data_root):
     assert jobs.unmatched_transfers(spark, os.path.join(data_root, "sf0.01")).first()[0] == 0
+
+
+def test_nested_values_with_separators_or_nulls_are_quarantined(spark):
+    t0 = dt.datetime(2026, 10, 10)
+    # Made-up malformed transactions: a value hiding a second quantity behind "|", a NULL hash,
+    # and a valid block with an empty list.
+    blocks = spark.createDataFrame(
+        [
+            _block("0x20", "0x6ac98005", t0, [_tx(value="0x1|0x2")]),
+            _block("0x21", "0x6ac98005", t0, [_tx(), _tx(h=None)]),
+            _block("0x22", "0x6ac98005", t0, []),
+        ],
+        RAW_BLOCKS_SCHEMA,
+    )
+    reasons = {r.number: r.quarantine_reason for r in with_quarantine_reason(blocks, "raw_blocks").collect()}
+    assert reasons == {"0x20": "transaction value is not a quantity", "0x21": "transaction hash is not a hash", "0x22": ""}
