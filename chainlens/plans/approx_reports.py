@@ -45,3 +45,15 @@ def frequent_senders_approx(ledger: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     satisfy any error bound.
     """
     return top_k_counts(ledger.select(F.lower("tx_from_address").alias("tx_from_address")), "tx_from_address", k)
+
+
+def _frequent_senders_sql() -> str:
+    from chainlens.plans.ledger import LEDGER_SQL
+
+    return LEDGER_SQL + """
+SELECT lower(tx_from_address) AS tx_from_address, count(*) AS n_transactions FROM ledger GROUP BY 1
+ORDER BY n_transactions DESC, tx_from_address ASC NULLS LAST LIMIT 10"""
+
+
+# DuckDB statement of the exact top-k that frequent_senders_approx returns.
+FREQUENT_SENDERS_APPROX_SQL = _frequent_senders_sql()

@@ -222,3 +222,92 @@ def unmatched_transfers(transfers: DataFrame, transactions: DataFrame) -> DataFr
     keys = ["transaction_hash", "block_number", "timestamp"]
     missing = transfers.join(transactions.select(*keys), keys, "left_anti")
     return missing.agg(F.count(F.lit(1)).alias("n_unmatched"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the jobs above, over the raw views.  The rules are
+# generated from the same field tables as the Spark checks.
+
+_SQL_PATTERNS = {k: _PATTERNS[k].lstrip("^").rstrip("$") for k in _PATTERNS}
+
+
+def _sql_bad(table: str) -> str:
+    terms = [f'"{n}" IS NULL' for n in REQUIRED_COLUMNS[table]]
+    for name, kind in FIELD_KINDS[table].items():
+        terms.append(f"coalesce(NOT regexp_full_match(\"{name}\", '{_SQL_PATTERNS[kind]}'), false)")
+    if table == "raw_logs":
+        terms.append(
+            f"coalesce(NOT list_bool_and(list_transform(topics, lambda w: coalesce(regexp_full_match(w, '{_SQL_PATTERNS[HASH]}'), false))), false)"
+        )
+    if table == "raw_blocks":
+        parts = []
+        for name, kind in NESTED_TRANSACTION_KINDS.items():
+            match = f"coalesce(regexp_full_match(t.\"{name}\", '{_SQL_PATTERNS[kind]}'), false)"
+            parts.append(f"(t.\"{name}\" IS NULL OR {match})" if name in NULLABLE_NESTED else match)
+        terms.append(f"coalesce(NOT list_bool_and(list_transform(transactions, lambda t: {' AND '.join(parts)})), false)")
+    return " OR ".join(terms)
+
+
+def _hex_key(col: str) -> str:
+    return f"ltrim(lower(substr({col}, 3)), '0')"
+
+
+_CHECKED_SQL = f"""
+WITH b AS (SELECT *, {_sql_bad('raw_blocks')} AS bad, {_hex_key('number')} AS k FROM raw_blocks),
+r AS (SELECT *, {_sql_bad('raw_receipts')} AS bad, lower(substr(transactionHash, 3, 64)) AS k FROM raw_receipts),
+l AS (SELECT *, {_sql_bad('raw_logs')} AS bad, {_hex_key('blockNumber')} AS k, {_hex_key('logIndex')} AS k2 FROM raw_logs)
+"""
+
+LAND_RAW_TABLES_SQL = _CHECKED_SQL + """
+SELECT 'raw_blocks' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE bad) AS rows_quarantined,
+       count(*) FILTER (WHERE NOT bad) - count(DISTINCT k) FILTER (WHERE NOT bad) AS copies_dropped,
+       count(DISTINCT k) FILTER (WHERE NOT bad) AS rows_kept FROM b
+UNION ALL
+SELECT 'raw_receipts', count(*), count(*) FILTER (WHERE bad),
+       count(*) FILTER (WHERE NOT bad) - count(DISTINCT k) FILTER (WHERE NOT bad), count(DISTINCT k) FILTER (WHERE NOT bad) FROM r
+UNION ALL
+SELECT 'raw_logs', count(*), count(*) FILTER (WHERE bad),
+       count(*) FILTER (WHERE NOT bad) - count(DISTINCT (k, k2)) FILTER (WHERE NOT bad), count(DISTINCT (k, k2)) FILTER (WHERE NOT bad) FROM l"""
+
+LATE_ARRIVALS_SQL = _CHECKED_SQL + """,
+block_time AS (SELECT DISTINCT k AS blk, CAST(('0x' || ltrim(lower(substr("timestamp", 3)), '0')) AS BIGINT) AS ts FROM b WHERE NOT bad),
+recs AS (
+    SELECT 'raw_blocks' AS table_name, k AS blk, min(landed_at) AS landed FROM b WHERE NOT bad GROUP BY k
+    UNION ALL
+    SELECT 'raw_receipts', any_value(""" + _hex_key("blockNumber") + """), min(landed_at) FROM r WHERE NOT bad GROUP BY k
+    UNION ALL
+    SELECT 'raw_logs', k, min(landed_at) FROM l WHERE NOT bad GROUP BY k, k2
+),
+timed AS (SELECT table_name, epoch_us(landed) - ts * 1000000 AS delay FROM recs JOIN block_time USING (blk))
+SELECT t.table_name, count(timed.delay) AS n_records, count(*) FILTER (WHERE timed.delay > CAST(3600 AS BIGINT) * 1000000) AS n_late,
+       CAST(floor(max(timed.delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM (VALUES ('raw_blocks'), ('raw_receipts'), ('raw_logs')) t(table_name) LEFT JOIN timed USING (table_name)
+GROUP BY t.table_name"""
+
+RECEIPT_COVERAGE_CHECK_SQL = """
+WITH tx AS (
+    SELECT DISTINCT ON (h) * FROM (
+        SELECT lower(substr(t.hash, 3, 64)) AS h, CAST(number AS BIGINT) AS bn, lower(t."from") AS snd
+        FROM (SELECT number, unnest(transactions) AS t FROM raw_blocks))
+),
+rc AS (
+    SELECT DISTINCT ON (h) lower(substr(transactionHash, 3, 64)) AS h, CAST(blockNumber AS BIGINT) AS bn, lower("from") AS snd
+    FROM raw_receipts
+)
+SELECT count(*) FILTER (WHERE rc.h IS NULL) AS n_tx_without_receipt,
+       count(*) FILTER (WHERE tx.h IS NULL) AS n_receipt_without_tx,
+       count(*) FILTER (WHERE tx.h IS NOT NULL AND rc.h IS NOT NULL AND (tx.bn IS DISTINCT FROM rc.bn OR tx.snd IS DISTINCT FROM rc.snd)) AS n_mismatched
+FROM tx FULL OUTER JOIN rc ON tx.h = rc.h"""
+
+
+def _unmatched_transfers_sql() -> str:
+    from chainlens.plans.transactions import TRANSACTIONS_SQL
+    from chainlens.plans.transfers import TOKEN_TRANSFERS_SQL
+
+    return TRANSACTIONS_SQL.rstrip() + TOKEN_TRANSFERS_SQL.rstrip() + """
+SELECT count(*) AS n_unmatched FROM token_transfers tt
+WHERE NOT EXISTS (SELECT 1 FROM transactions t WHERE t.transaction_hash = tt.transaction_hash
+                  AND t.block_number = tt.block_number AND t."timestamp" = tt."timestamp")"""
+
+
+UNMATCHED_TRANSFERS_SQL = _unmatched_transfers_sql()
