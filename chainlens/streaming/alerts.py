@@ -125,3 +125,20 @@ def stream_slow_block_alerts(
     if raised is None:
         return spark.createDataFrame([], SLOW_SCHEMA)
     return raised.select("block_number", "timestamp", "unix_timestamp", "unix_prev_timestamp", "time_diff_in_seconds")
+
+
+# DuckDB statement of the final alert table over the raw views.
+WATCHLIST_ALERTS_SQL = """
+WITH listed AS (
+    SELECT DISTINCT lower(trim(address)) AS address FROM watchlist
+    WHERE regexp_full_match(lower(trim(address)), '0x[0-9a-f]{40}')
+),
+tx AS (
+    SELECT lower(substr(t.hash, 3, 64)) AS transaction_hash, CAST(number AS BIGINT) AS block_number,
+           lower(t."from") AS sender, lower(t."to") AS receiver,
+           CAST(CAST(CAST(t."value" AS UHUGEINT) AS VARCHAR) || 'e-18' AS DOUBLE) AS value_eth
+    FROM (SELECT number, unnest(transactions) AS t FROM raw_blocks)
+)
+SELECT DISTINCT transaction_hash, 'sender' AS role, sender AS address, block_number, value_eth FROM tx JOIN listed ON sender = listed.address
+UNION
+SELECT DISTINCT transaction_hash, 'receiver', receiver, block_number, value_eth FROM tx JOIN listed ON receiver = listed.address"""

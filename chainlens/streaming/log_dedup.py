@@ -65,3 +65,12 @@ def stream_log_dedup(
     stream = landed_stream(spark, folder, "raw_logs", RAW_LOGS_SCHEMA, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(write_batch), checkpoint)
     return clean_logs(spark, output)
+
+
+# DuckDB statement of the final clean table over the raw views: each log's earliest copy.
+CLEAN_LOGS_SQL = """
+SELECT address, topics, data, blockNumber, blockHash, transactionHash, transactionIndex, logIndex, landed_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY ltrim(lower(substr(blockNumber, 3)), '0'), ltrim(lower(substr(logIndex, 3)), '0') ORDER BY landed_at) AS rn
+    FROM raw_logs
+) WHERE rn = 1"""

@@ -88,3 +88,26 @@ def stream_token_volume_per_minute(
 
     run_until_caught_up(landed_union_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(on_batch), checkpoint)
     return read_minute_volumes(spark, partials_path)
+
+
+def _minute_volume_sql() -> str:
+    from chainlens.plans.transactions import TRANSACTIONS_SQL
+    from chainlens.plans.transfers import TOKEN_TRANSFERS_SQL
+
+    return TRANSACTIONS_SQL.rstrip() + TOKEN_TRANSFERS_SQL.rstrip() + """,
+first_landed AS (
+    SELECT CAST(blockNumber AS BIGINT) AS block_number, CAST(logIndex AS BIGINT) AS log_index, epoch_us(min(landed_at)) AS first
+    FROM raw_logs GROUP BY 1, 2
+),
+t AS (
+    SELECT tt.*, (tt."timestamp" // 60) * 60 AS minute, first > ((tt."timestamp" // 60) * 60 + 60 + 3600) * CAST(1000000 AS BIGINT) AS late
+    FROM token_transfers tt JOIN first_landed USING (block_number, log_index)
+)
+SELECT to_timestamp(minute) AS window_start, count(*) FILTER (WHERE NOT late) AS n_transfers,
+       CAST(coalesce(sum(value_usdt) FILTER (WHERE NOT late), 0) AS DECIMAL(38,2)) AS volume_usdt,
+       count(*) FILTER (WHERE late) AS n_late
+FROM t GROUP BY minute"""
+
+
+# DuckDB statement of the final per-minute table over the raw views.
+MINUTE_VOLUME_SQL = _minute_volume_sql()
