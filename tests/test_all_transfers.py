@@ -7,10 +7,11 @@ import pandas as pd
 
 from chainlens.config import TRANSFER_TOPIC
 from chainlens.plans import jobs
+from conftest import data_folder
 
 
 def test_all_token_transfers_and_oversized_amounts(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     logs = pd.read_parquet(os.path.join(folder, "raw_logs.parquet"))
     logs = logs[logs.topics.map(lambda t: len(t) == 3 and t[0].lower() == TRANSFER_TOPIC) & (logs.data.str.len() == 66)]
     logs = logs.assign(b=logs.blockNumber.map(lambda x: int(x, 16)), i=logs.logIndex.map(lambda x: int(x, 16)))

@@ -6,10 +6,11 @@ import pandas as pd
 
 from chainlens.config import APPROVAL_TOPIC, TOKEN_CONTRACT
 from chainlens.plans import jobs
+from conftest import data_folder
 
 
 def test_unlimited_approvals_match_replay(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     logs = pd.read_parquet(os.path.join(folder, "raw_logs.parquet"))
     logs = logs[(logs.address.str.lower() == TOKEN_CONTRACT) & logs.topics.map(lambda t: len(t) > 0 and t[0].lower() == APPROVAL_TOPIC)]
     logs = logs.assign(b=logs.blockNumber.map(lambda x: int(x, 16)), i=logs.logIndex.map(lambda x: int(x, 16)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chainlens.plans import jobs
 from chainlens.plans.approx_reports import active_addresses
+from conftest import data_folder
 
 
 def test_gas_fee_quantiles_within_rank_error(spark, data_root):
@@ -18,7 +19,7 @@ def test_gas_fee_quantiles_within_rank_error(spark, data_root):
 
 
 def test_distinct_addresses_within_five_percent(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     exact_df = active_addresses(jobs.transactions(spark, folder), jobs.token_transfers(spark, folder))
     exact = exact_df.select("address").distinct().count()
     est = jobs.distinct_addresses_approx(spark, folder).first()[0]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chainlens.operators.graph import connected_components, multi_source_bfs
 from chainlens.plans import jobs
 from chainlens.plans.graph_reports import value_edges
+from conftest import data_folder
 
 
 def _bfs(edges, sources, max_hops):
@@ -75,7 +76,7 @@ def test_components_small_path_and_cycles(spark):
 
 
 def test_exposure_and_components_on_landed_data(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     raw = jobs.raw_tables(spark, folder)
     tx = jobs.transactions(spark, folder)
     tr = jobs.token_transfers(spark, folder)

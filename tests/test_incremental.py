@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from chainlens.plans.incremental import LedgerStore, incremental_ledger_merge, landed_between
 from chainlens.plans.ledger import latest_blocks_ledger, ledger_from_raw
 from chainlens.plans import jobs
+from conftest import data_folder
 
 
 def test_runs_and_restart_equal_batch_ledger(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     raw = jobs.raw_tables(spark, folder)
     marks = raw.logs.agg(F.percentile_approx(F.unix_micros("landed_at"), [0.3, 0.6])).first()[0]
     store = LedgerStore(spark, tempfile.mkdtemp(prefix="ledger-store-"), bucket_width=8)
@@ -44,7 +45,7 @@ def test_latest_blocks_ignore_older_blocks(spark, data_root):
 def test_adjacent_block_ranges_and_replaced_slices(spark, data_root):
     from chainlens.plans.ledger import block_range_ledger, write_block_range
 
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     raw = jobs.raw_tables(spark, folder)
     numbers = sorted(r[0] for r in raw.blocks.select(F.conv(F.substring("number", 3, 20), 16, 10).cast("bigint")).distinct().collect())
     lo, hi = numbers[0], numbers[-1]

@@ -9,6 +9,7 @@ from chainlens.plans import jobs
 from chainlens.plans.quality import land_raw_tables, receipt_coverage_check, with_quarantine_reason
 from chainlens.sources.landed import RawTables
 from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA, RAW_LOGS_SCHEMA, RAW_RECEIPTS_SCHEMA
+from conftest import data_folder
 
 H = "0x" + "ab" * 32
 A = "0x" + "cd" * 20
@@ -61,7 +62,7 @@ def test_quarantine_rules_and_copies(spark):
 
 
 def test_landing_counts_match_pandas(spark, data_root):
-    folder = os.path.join(data_root, "odd")
+    folder = data_folder(data_root, "odd")
     got = {r.table_name: tuple(r)[1:] for r in jobs.land_raw_tables(spark, folder).collect()}
     for name, keys in {"raw_blocks": ["number"], "raw_receipts": ["transactionHash"], "raw_logs": ["blockNumber", "logIndex"]}.items():
         pdf = pd.read_parquet(os.path.join(folder, f"{name}.parquet"))
