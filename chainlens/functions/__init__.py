@@ -1,7 +1,12 @@
-"""Column-level helpers: hex decoding, local time, address normalisation."""
+"""Column-level helpers: hex decoding, order-independent sums, local time, address normalisation."""
 
 from chainlens.functions.addresses import clean_watchlist, normalize_address, topic_address
+from chainlens.functions.exact import exact_avg, exact_stddev_samp, exact_sum
 from chainlens.functions.hexcodec import (
+    digits_to_decimal38,
+    digits_to_eth,
+    digits_to_text,
+    hex_digits,
     hex_to_decimal38,
     hex_to_decimal_text,
     hex_to_long,
@@ -15,6 +20,13 @@ from chainlens.functions.hexcodec import (
 from chainlens.functions.timecols import epoch_to_local, epoch_to_utc_ntz, truncate_to_hour, truncate_to_minute
 
 __all__ = [
+    "exact_avg",
+    "exact_stddev_samp",
+    "exact_sum",
+    "digits_to_decimal38",
+    "digits_to_eth",
+    "digits_to_text",
+    "hex_digits",
     "clean_watchlist",
     "normalize_address",
     "topic_address",
