@@ -19,10 +19,3 @@ def spark():
 def data_root():
     return os.environ["TEST_DATA_DIR"]
 
-
-def data_folder(root: str, name: str) -> str:
-    """A data folder under the test data root; the test is skipped when it is not there."""
-    path = os.path.join(root, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {name} folder under {root}")
-    return path

@@ -20,6 +20,16 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+def data_folder(root: str, name: str) -> str:
+    """A data folder under the test data root; the test is skipped when it is not there."""
+    import pytest
+
+    path = os.path.join(root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under {root}")
+    return path
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

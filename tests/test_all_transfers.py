@@ -7,7 +7,7 @@ import pandas as pd
 
 from chainlens.config import TRANSFER_TOPIC
 from chainlens.plans import jobs
-from conftest import data_folder
+from oracle import data_folder
 
 
 def test_all_token_transfers_and_oversized_amounts(spark, data_root):

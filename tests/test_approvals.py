@@ -6,7 +6,7 @@ import pandas as pd
 
 from chainlens.config import APPROVAL_TOPIC, TOKEN_CONTRACT
 from chainlens.plans import jobs
-from conftest import data_folder
+from oracle import data_folder
 
 
 def test_unlimited_approvals_match_replay(spark, data_root):

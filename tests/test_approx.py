@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from chainlens.plans import jobs
 from chainlens.plans.approx_reports import active_addresses
-from conftest import data_folder
+from oracle import data_folder
 
 
 def test_gas_fee_quantiles_within_rank_error(spark, data_root):

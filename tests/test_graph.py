@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainlens.operators.graph import connected_components, multi_source_bfs
 from chainlens.plans import jobs
 from chainlens.plans.graph_reports import value_edges
-from conftest import data_folder
+from oracle import data_folder
 
 
 def _bfs(edges, sources, max_hops):

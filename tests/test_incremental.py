@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chainlens.plans.incremental import LedgerStore, incremental_ledger_merge, landed_between
 from chainlens.plans.ledger import latest_blocks_ledger, ledger_from_raw
 from chainlens.plans import jobs
-from conftest import data_folder
+from oracle import data_folder
 
 
 def test_runs_and_restart_equal_batch_ledger(spark, data_root):

@@ -9,7 +9,7 @@ from chainlens.plans import jobs
 from chainlens.plans.quality import land_raw_tables, receipt_coverage_check, with_quarantine_reason
 from chainlens.sources.landed import RawTables
 from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA, RAW_LOGS_SCHEMA, RAW_RECEIPTS_SCHEMA
-from conftest import data_folder
+from oracle import data_folder
 
 H = "0x" + "ab" * 32
 A = "0x" + "cd" * 20

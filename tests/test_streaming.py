@@ -16,7 +16,7 @@ from chainlens.streaming.alerts import stream_slow_block_alerts, stream_watchlis
 from chainlens.streaming.ledger_stream import stream_ledger
 from chainlens.streaming.log_dedup import stream_log_dedup
 from chainlens.streaming.token_volume import stream_token_volume_per_minute
-from conftest import data_folder
+from oracle import data_folder
 
 TABLES = ["raw_blocks", "raw_receipts", "raw_logs"]
 N_FILES = 3
