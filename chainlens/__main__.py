@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.folder:
         parser.error(f"unknown job or missing folder: {args.job}")
+    already_running = SparkSession.getActiveSession() is not None
     builder = SparkSession.builder.appName(f"chainlens-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 
