@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ class Memo(dict):
     Long keys are not kept, so its memory is bounded.
     """
 
-    def __init__(self, compute, entries: int = 1_000_000, longest: int = 48):
+    def __init__(self, compute, entries: int = 2_000_000, longest: int = 48):
         self.compute, self.entries, self.longest = compute, entries, longest
 
     def __missing__(self, key):
@@ -43,7 +43,7 @@ class Memo(dict):
             self[key] = value
         return value
 
-    def learn(self, keys: list, values: list) -> None:
+    def learn(self, keys: Collection, values: list) -> None:
         """Store values that were computed together."""
         if len(self) + len(keys) > self.entries:
             self.clear()

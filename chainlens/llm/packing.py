@@ -24,6 +24,8 @@ from chainlens.session import scratch_path
 
 END_OF_DOCUMENT = 1
 MARK = "\0"  # one token, never part of another
+#: Letters and the signs after them are tokens of their own (but for apostrophes).
+WITH_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 
 
 class WordEncoder:
@@ -60,12 +62,20 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         words = self.split(text)
-        unknown = [word for word in set(words) if word not in self.words and MARK not in word]
+        unknown, joined = set(), []
+        for word in {word for word in set(words) if word not in self.words and MARK not in word}:
+            if parts := WITH_SIGNS.fullmatch(word):
+                joined.append(parts)
+                unknown.update(part for part in parts.groups() if part not in self.words)
+            else:
+                unknown.add(word)
         if unknown:
             # One call for all of them, with a mark between.
             ids = self._encode(f" {MARK} ".join(unknown))
             ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
             self.words.learn(unknown, [ids[start:end].tobytes() for start, end in zip([0, *(e + 1 for e in ends)], ends)])
+        if joined:
+            self.words.learn([parts[0] for parts in joined], [self.words[parts[1]] + self.words[parts[2]] for parts in joined])
         return b"".join(map(self.words.__getitem__, words))
 
 
