@@ -76,6 +76,7 @@ def deduplicate(
     # A session of its own, so that the caller's settings stay as they are.
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no disk is reserved for each small store
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     retain(session.readStream.schema(arrivals.schema).parquet(f"{folder}/arrivals"), folder)
     groups = spark.read.parquet(f"{folder}/retained/*")
@@ -84,7 +85,7 @@ def deduplicate(
     several = groups.where("group_size > 1").select("digest", "keep_id")
     texts.join(several, "digest").write.parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
-    stays = hits.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.first("text").alias("kept_text"))
+    stays = hits.where(F.col("id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("text").alias("kept_text"))
     strangers = hits.join(stays, "digest").where(F.col("text") != F.col("kept_text")).select("digest", "text", "id", "length")
     if not strangers.isEmpty():
         # Digest collisions: group these by digest and whole text.
