@@ -28,9 +28,9 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-# What the state retains of a group: the longest text, of these the smallest
-# id.  A null id comes last.
-_BEST = F.max(F.struct("length", (-F.col("id")).alias("order"), "locator"))
+def _best() -> Column:
+    """What is retained of a group: the longest text, of these the smallest id; a null id comes last."""
+    return F.max(F.struct("length", (-F.col("id")).alias("order"), "locator")).alias("best")
 
 
 def retain(arrivals: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def retain(arrivals: DataFrame, folder: str) -> DataFrame:
     ``locator`` and the ``group_size``.  Called again with the same folder, it
     resumes there and reads only what has arrived since.
     """
-    state = arrivals.groupBy("digest").agg(_BEST.alias("best"), F.count("*").alias("group_size"))
+    state = arrivals.groupBy("digest").agg(_best(), F.count("*").alias("group_size"))
 
     def publish(table: DataFrame, batch: int) -> None:
         table.select("digest", (-F.col("best.order")).alias("keep_id"), "best.locator", "group_size").write.mode("overwrite").parquet(f"{folder}/retained/{batch}")
@@ -90,7 +90,7 @@ def deduplicate(
     if not strangers.isEmpty():
         # Digest collisions: group these by digest and whole text.
         rows = hits.select("digest", "text", "id", "length", F.lit("").alias("locator"))
-        exact = rows.groupBy("digest", "text").agg(_BEST.alias("best"), F.count("*").alias("group_size"))
+        exact = rows.groupBy("digest", "text").agg(_best(), F.count("*").alias("group_size"))
         exact = rows.select("digest", "text", "id").join(exact, ["digest", "text"]).select("id", "digest", (-F.col("best.order")).alias("keep_id"), "group_size")
         single = arrivals.join(groups.where("group_size = 1"), "digest").select("id", "digest", "keep_id", "group_size")
         assigned = single.unionByName(exact)

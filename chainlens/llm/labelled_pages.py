@@ -37,4 +37,6 @@ PAGES = [
     """<p keep>A piece of a page may start with a paragraph.</p><div keep>And go on in a division, without a body around it.</div>""",
     """<html><body><div id="main" keep><div class="post" keep><h2 keep>Bread</h2><p keep>Let the dough rest overnight in a cold room, then bake it hot.</p></div></div>
     <div class="sidebar widget"><p>About me: I bake, I read, and I live by the sea with two cats.</p></div><div class="footer"><p>Written with patience.</p></div></body></html>""",
+    """<html><body><article keep><p keep>Back soon.</p></article></body></html>""",
+    """<html><body><main keep><h1 keep>Closed</h1><p keep>No more today.</p></main><footer><p>Ours.</p></footer></body></html>""",
 ]
