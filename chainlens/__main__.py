@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
 
         reports = suite.report_suite(jobs.raw_tables(spark, args.folder))
         suite.write_reports(reports, args.output)
-        suite.suite_summary(reports).write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/_summary")
+        suite.report_rows(reports).write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/_all")
     else:
         result = getattr(jobs, args.job)(spark, args.folder)
         if args.output:

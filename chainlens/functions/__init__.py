@@ -1,7 +1,7 @@
 """Column-level helpers: hex decoding, order-independent sums, local time, address normalisation."""
 
 from chainlens.functions.addresses import clean_watchlist, normalize_address, topic_address
-from chainlens.functions.exact import exact_avg, exact_stddev_samp, exact_sum
+from chainlens.functions.exact import exact_avg, exact_sum
 from chainlens.functions.hexcodec import (
     digits_to_decimal38,
     digits_to_eth,
@@ -21,7 +21,6 @@ from chainlens.functions.timecols import epoch_to_local, epoch_to_utc_ntz, trunc
 
 __all__ = [
     "exact_avg",
-    "exact_stddev_samp",
     "exact_sum",
     "digits_to_decimal38",
     "digits_to_eth",

@@ -28,5 +28,5 @@ def clean_watchlist(watchlist: DataFrame) -> DataFrame:
     Entries that are truncated or not addresses at all match nothing and are
     dropped; an address listed several times (with any labels) counts once.
     """
-    addr = F.lower(F.trim(F.col("address")))
+    addr = F.lower(F.regexp_replace("address", r"(?U)^\s+|\s+\z", ""))
     return watchlist.select(addr.alias("address")).where(F.col("address").rlike(ADDRESS_PATTERN)).distinct()

@@ -21,10 +21,10 @@ _TWO_POW_32 = 4294967296
 _BILLION = 1000000000
 _TWO_POW_64 = Decimal(2**64)
 
-QUANTITY_PATTERN = r"^0[xX][0-9a-fA-F]{1,64}$"
-HASH_PATTERN = r"^0[xX][0-9a-fA-F]{64}$"
-ADDRESS_PATTERN = r"^0[xX][0-9a-fA-F]{40}$"
-DATA_PATTERN = r"^0[xX]([0-9a-fA-F]{2})*$"
+QUANTITY_PATTERN = r"^0[xX][0-9a-fA-F]{1,64}\z"
+HASH_PATTERN = r"^0[xX][0-9a-fA-F]{64}\z"
+ADDRESS_PATTERN = r"^0[xX][0-9a-fA-F]{40}\z"
+DATA_PATTERN = r"^0[xX]([0-9a-fA-F]{2})*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def hex_digits(c: Column | str) -> Column:
     """Lower-case hex digits of a ``0x`` quantity with leading zeros removed ('' for zero)."""
-    return F.ltrim(F.lower(F.substring(_col(c), 3, 1 << 20)), F.lit("0"))
+    return F.ltrim(F.lower(F.substr(_col(c), F.lit(3))), F.lit("0"))
 
 
 def hex_to_long(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def hex_to_long(c: Column | str) -> Column:
 
     Values above 2^63-1 raise under ANSI mode rather than wrap around.
     """
-    return F.conv(F.substring(_col(c), 3, 1 << 20), 16, 10).cast("bigint")
+    return F.conv(F.substr(_col(c), F.lit(3)), 16, 10).cast("bigint")
 
 
 def _bignum_text(digits: Column) -> Column:
@@ -209,4 +209,4 @@ def is_address(c: Column | str) -> Column:
 
 def strip_hash(c: Column | str) -> Column:
     """A 32-byte hash as 64 lower-case hex digits without ``0x``."""
-    return F.lower(F.substring(_col(c), 3, 64))
+    return F.lower(F.substr(_col(c), F.lit(3)))

@@ -41,6 +41,29 @@ def tledger(spark: SparkSession, folder: str) -> DataFrame:
     return token_ledger(ledger(spark, folder))
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to a fresh folder under the session's shared one and read back."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def write_transactions(spark, folder):
+    return _written(transactions(spark, folder), "transactions")
+
+
+def write_token_transfers(spark, folder):
+    return _written(token_transfers(spark, folder), "token-transfers")
+
+
+def write_ledger(spark, folder):
+    return _written(ledger(spark, folder), "ledger")
+
+
+def write_token_ledger(spark, folder):
+    return _written(tledger(spark, folder), "token-ledger")
+
+
 # Reports over the ledger --------------------------------------------------
 
 
@@ -316,7 +339,10 @@ def oversized_token_amounts(spark, folder):
 
 
 def land_raw_tables(spark, folder):
-    return qa.land_raw_tables(raw_tables(spark, folder)).counts
+    """Write the clean and quarantined tables to the session's shared folder; returns the counts."""
+    landing = qa.land_raw_tables(raw_tables(spark, folder))
+    qa.write_landing(landing, scratch_path(spark, "landing"))
+    return landing.counts
 
 
 def late_arrivals(spark, folder):
@@ -325,7 +351,7 @@ def late_arrivals(spark, folder):
 
 def receipt_coverage_check(spark, folder):
     raw = raw_tables(spark, folder)
-    return qa.receipt_coverage_check(raw.blocks, raw.receipts)
+    return qa.alert_on_gaps(qa.receipt_coverage_check(raw.blocks, raw.receipts))
 
 
 def unmatched_transfers(spark, folder):
@@ -465,7 +491,7 @@ def publish_views(spark, folder):
 def report_suite(spark, folder):
     from chainlens.plans import suite
 
-    return suite.suite_summary(suite.report_suite(raw_tables(spark, folder)))
+    return suite.report_rows(suite.report_suite(raw_tables(spark, folder)))
 
 
 def address_behavior_clusters(spark, folder):

@@ -10,12 +10,12 @@ SQL over the raw views, used as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.config import DEFAULT_K, SLOW_BLOCK_SECONDS, ZERO_ADDRESS
 from chainlens.functions.addresses import clean_watchlist
-from chainlens.functions.exact import exact_avg, exact_stddev_samp, exact_sum, sql_exact_avg, sql_exact_stddev_samp, sql_exact_sum
+from chainlens.functions.exact import exact_avg, exact_sum, sql_exact_avg, sql_exact_sum
 from chainlens.functions.timecols import truncate_to_hour
 from chainlens.operators.sequence import global_lag
 from chainlens.operators.topk import top_k_counts, top_k_rows
@@ -153,29 +153,33 @@ def token_frequent_receivers(tledger: DataFrame, k: int = DEFAULT_K) -> DataFram
     return top_k_counts(tledger, "log_to_address", k, N, min_count=2)
 
 
-def _fee_stats(df: DataFrame, label: str) -> DataFrame:
-    return df.agg(
-        F.lit(label).alias("table"),
-        F.min("tx_gas_fee_eth").alias("min_gas_fee"),
-        F.max("tx_gas_fee_eth").alias("max_gas_fee"),
-        exact_avg(F.col("tx_gas_fee_eth")).alias("avg_gas_fee"),
-        exact_stddev_samp(F.col("tx_gas_fee_eth")).alias("stddev_gas_fee"),
-    )
+def _fee_stats(df: DataFrame, has_transfer: Column) -> DataFrame:
+    """Fee statistics of rows without and with a transfer, in one pass and always two rows."""
+
+    def stats(label: str, member: Column) -> Column:
+        fee = F.when(member, F.col("tx_gas_fee_eth"))
+        return F.struct(
+            F.lit(label).alias("table"),
+            F.min(fee).alias("min_gas_fee"),
+            F.max(fee).alias("max_gas_fee"),
+            exact_avg(fee).alias("avg_gas_fee"),
+            F.stddev_samp(fee).alias("stddev_gas_fee"),
+        )
+
+    both = df.agg(F.array(stats("general_transactions", ~has_transfer), stats("tether_transactions", has_transfer)).alias("both"))
+    return both.select(F.inline("both"))
 
 
 def gas_fee_comparison(ledger: DataFrame) -> DataFrame:
-    """Exactly two rows; a global aggregate per cohort keeps an empty cohort's row."""
-    general = ledger.where(F.col("log_value_usdt").isNull())
-    return _fee_stats(general, "general_transactions").unionByName(_fee_stats(token_ledger(ledger), "tether_transactions"))
+    """Exactly two rows; a cohort without rows keeps its own."""
+    return _fee_stats(ledger, F.col("log_value_usdt").isNotNull())
 
 
 def gas_fee_comparison_by_transaction(ledger: DataFrame) -> DataFrame:
     per_tx = ledger.groupBy("transaction_hash").agg(
         F.first("tx_gas_fee_eth").alias("tx_gas_fee_eth"), F.max(F.col("log_value_usdt").isNotNull()).alias("has_transfer")
     )
-    general = per_tx.where(~F.col("has_transfer"))
-    token = per_tx.where(F.col("has_transfer"))
-    return _fee_stats(general, "general_transactions").unionByName(_fee_stats(token, "tether_transactions"))
+    return _fee_stats(per_tx, F.col("has_transfer"))
 
 
 def token_burn_count(tledger: DataFrame) -> DataFrame:
@@ -278,7 +282,7 @@ SELECT log_to_address, count(*) AS n_transactions FROM token_ledger GROUP BY 1
 HAVING count(*) > 1 ORDER BY n_transactions DESC, log_to_address ASC NULLS LAST LIMIT 10"""
 _FEE_STATS = (
     "min(tx_gas_fee_eth) AS min_gas_fee, max(tx_gas_fee_eth) AS max_gas_fee, "
-    f"{sql_exact_avg('tx_gas_fee_eth')} AS avg_gas_fee, {sql_exact_stddev_samp('tx_gas_fee_eth')} AS stddev_gas_fee"
+    f"{sql_exact_avg('tx_gas_fee_eth')} AS avg_gas_fee, stddev_samp(tx_gas_fee_eth) AS stddev_gas_fee"
 )
 GAS_FEE_COMPARISON_SQL = LEDGER_SQL + f"""
 SELECT 'general_transactions' AS "table", {_FEE_STATS} FROM ledger WHERE log_value_usdt IS NULL

@@ -8,6 +8,7 @@ leading zeros dropped) so letter case never splits one record in two.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -218,6 +219,14 @@ def require_receipt_coverage(coverage: DataFrame) -> DataFrame:
     return coverage
 
 
+def alert_on_gaps(coverage: DataFrame) -> DataFrame:
+    """Log an error when any coverage count is above zero, and return the row either way."""
+    counts = coverage.first().asDict()
+    if any(counts.values()):
+        logging.getLogger(__name__).error("transactions and receipts do not match one to one: %s", counts)
+    return coverage.sparkSession.createDataFrame([tuple(counts.values())], coverage.schema)
+
+
 def unmatched_transfers(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
     keys = ["transaction_hash", "block_number", "timestamp"]
     missing = transfers.join(transactions.select(*keys), keys, "left_anti")
@@ -228,7 +237,7 @@ def unmatched_transfers(transfers: DataFrame, transactions: DataFrame) -> DataFr
 # DuckDB statements of the jobs above, over the raw views.  The rules are
 # generated from the same field tables as the Spark checks.
 
-_SQL_PATTERNS = {k: _PATTERNS[k].lstrip("^").rstrip("$") for k in _PATTERNS}
+_SQL_PATTERNS = {k: _PATTERNS[k].removeprefix("^").removesuffix(r"\z") for k in _PATTERNS}
 
 
 def _sql_bad(table: str) -> str:

@@ -96,11 +96,11 @@ def report_suite(raw: RawTables) -> dict[str, DataFrame]:
     return {**general_reports(ledger, raw.watchlist), **token_reports(ledger)}
 
 
-def suite_summary(reports: dict[str, DataFrame]) -> DataFrame:
-    """One row per report with its row count, computed in a single job over the shared ledger."""
+def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
+    """The contents of all reports in one table: the report's name and each row as JSON."""
     out = None
     for name, df in reports.items():
-        part = df.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
+        part = df.select(F.lit(name).alias("report"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
 

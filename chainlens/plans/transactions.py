@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.hexcodec import digits_to_eth, digits_to_text, hex_digits, hex_to_long, strip_hash
-from chainlens.operators.checks import fail_if
+from chainlens.operators.checks import require
 from chainlens.operators.dedup import drop_landed_copies
 
 TRANSACTION_COLUMNS = [
@@ -117,8 +117,8 @@ def transactions_with_receipts(
     rc = drop_landed_copies(decode_receipts(receipts), ["transaction_hash"])
     how = "inner" if missing_receipt == "hold" else "left"
     joined = tx.join(rc.withColumn("_has_receipt", F.lit(True)), "transaction_hash", how)
-    missing = F.col("_has_receipt").isNull()
-    gas_used = fail_if(missing, F.concat(F.lit("transaction without receipt: 0x"), F.col("transaction_hash")), F.col("gas_used"))
+    if missing_receipt != "hold":
+        joined = joined.where(require(F.col("_has_receipt"), F.concat(F.lit("transaction without receipt: 0x"), F.col("transaction_hash"))))
     return joined.select(
         "block_number",
         "timestamp",
@@ -127,8 +127,8 @@ def transactions_with_receipts(
         "value",
         "transaction_hash",
         "gas_price",
-        gas_used.alias("gas_used"),
-        (F.col("gas_price") * gas_used).alias("gas_fee"),
+        "gas_used",
+        (F.col("gas_price") * F.col("gas_used")).alias("gas_fee"),
         (F.col("status") == 1).alias("succeeded"),
         (F.col("status") == 0).alias("failed"),
         "contract_address",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainlens.config import TOKEN_CONTRACT, TOKEN_DECIMALS, TRANSFER_TOPIC
 from chainlens.functions.addresses import topic_address
 from chainlens.functions.hexcodec import digits_to_decimal38, digits_to_text, hex_digits, hex_to_long, scale_token_amount, strip_hash
-from chainlens.operators.checks import fail_if
+from chainlens.operators.checks import require
 from chainlens.operators.dedup import drop_landed_copies
 from chainlens.plans.transactions import block_times
 
@@ -59,22 +59,17 @@ def build_token_transfers(
     raw = digits_to_decimal38(F.col("_data_digits"))
     scaled = scale_token_amount(raw, decimals)
     # Checked explicitly as well, so the run fails with ANSI mode off too (a cast overflow is then NULL).
-    value = fail_if(
-        raw.isNull() | scaled.isNull(),
-        F.concat(F.lit("token amount does not fit decimal(38,2) in transaction 0x"), F.col("transaction_hash")),
-        scaled,
-    )
-    timestamp = fail_if(
-        F.col("_has_block").isNull(),
-        F.concat(F.lit("log of a block that has not landed: "), F.col("block_number").cast("string")),
-        F.col("timestamp"),
+    joined = joined.where(
+        require(raw.isNotNull() & scaled.isNotNull(), F.concat(F.lit("token amount does not fit decimal(38,2) in transaction 0x"), F.col("transaction_hash")))
     )
+    if missing_block != "hold":
+        joined = joined.where(require(F.col("_has_block"), F.concat(F.lit("log of a block that has not landed: "), F.col("block_number").cast("string"))))
     return joined.select(
         "block_number",
-        timestamp.alias("timestamp"),
+        "timestamp",
         topic_address(F.get("topics", 1)).alias("from_address"),
         topic_address(F.get("topics", 2)).alias("to_address"),
-        value.alias("value_usdt"),
+        scaled.alias("value_usdt"),
         "transaction_hash",
         "log_index",
     )

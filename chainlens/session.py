@@ -69,6 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     app_id = sc.applicationId
     if app_id not in _OWN_ROOT:
         _OWN_ROOT[app_id] = tempfile.mkdtemp(prefix="chainlens-")

@@ -23,8 +23,11 @@ DEFAULT_BUCKET_WIDTH = 10000
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # A folder that is not there, or to which a batch without rows was written.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class BucketStore:

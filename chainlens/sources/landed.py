@@ -8,6 +8,7 @@ A landing folder holds one Parquet dataset per raw table
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,11 +50,32 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def load_raw_tables(spark: SparkSession, folder: str, with_watchlist: bool = True, fmt: str = "parquet") -> RawTables:
+class LandedTables:
+    """The raw tables of a landing folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, folder: str, with_watchlist: bool, fmt: str):
+        self._spark, self._folder, self._with_watchlist, self._fmt = spark, folder, with_watchlist, fmt
+
+    def _open(self, read, name: str) -> DataFrame:
+        return read(self._spark, table_path(self._folder, name, self._fmt), self._fmt)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return self._open(read_raw_blocks, "raw_blocks")
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return self._open(read_raw_receipts, "raw_receipts")
+
+    @cached_property
+    def logs(self) -> DataFrame:
+        return self._open(read_raw_logs, "raw_logs")
+
+    @cached_property
+    def watchlist(self) -> DataFrame | None:
+        return self._open(read_watchlist, "watchlist") if self._with_watchlist else None
+
+
+def load_raw_tables(spark: SparkSession, folder: str, with_watchlist: bool = True, fmt: str = "parquet") -> LandedTables:
     """The raw tables of a landing folder: ``<name>.parquet`` (or ``<name>.json``) each."""
-    return RawTables(
-        blocks=read_raw_blocks(spark, table_path(folder, "raw_blocks", fmt), fmt),
-        receipts=read_raw_receipts(spark, table_path(folder, "raw_receipts", fmt), fmt),
-        logs=read_raw_logs(spark, table_path(folder, "raw_logs", fmt), fmt),
-        watchlist=read_watchlist(spark, table_path(folder, "watchlist", fmt), fmt) if with_watchlist else None,
-    )
+    return LandedTables(spark, folder, with_watchlist, fmt)

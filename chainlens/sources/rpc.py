@@ -120,6 +120,14 @@ def _log_row(lg: dict, landed_at: dt.datetime) -> tuple:
     return tuple(lg.get(n) for n in names) + (landed_at,)
 
 
+def answered(transport, method: str, params: list, attempts: int, backoff_s: float):
+    """The node's answer; fails where it has none, as a lagging or pruned node does."""
+    result = with_retries(transport, method, params, attempts, backoff_s)
+    if result is None:
+        raise LookupError(f"the node has no answer to {method} {params}")
+    return result
+
+
 class ChainRpcReader(DataSourceReader):
     def __init__(self, options: dict):
         self.table = options.get("table", "raw_blocks")
@@ -147,15 +155,14 @@ class ChainRpcReader(DataSourceReader):
         transport = self._transport()
         landed_at = dt.datetime.now(dt.timezone.utc)
         if self.table == "raw_logs":
-            yield from (_log_row(lg, landed_at) for lg in with_retries(transport, "eth_getLogs", [self.log_filter(partition)], self.attempts, self.backoff_s) or [])
+            yield from (_log_row(lg, landed_at) for lg in answered(transport, "eth_getLogs", [self.log_filter(partition)], self.attempts, self.backoff_s))
             return
         for n in range(partition.lo, partition.hi + 1):
             if self.table == "raw_blocks":
-                block = with_retries(transport, "eth_getBlockByNumber", [hex(n), True], self.attempts, self.backoff_s)
-                if block is not None:
-                    yield _block_row(block, landed_at)
+                block = answered(transport, "eth_getBlockByNumber", [hex(n), True], self.attempts, self.backoff_s)
+                yield _block_row(block, landed_at)
             else:
-                receipts = with_retries(transport, "eth_getBlockReceipts", [hex(n)], self.attempts, self.backoff_s) or []
+                receipts = answered(transport, "eth_getBlockReceipts", [hex(n)], self.attempts, self.backoff_s)
                 yield from (_receipt_row(r, landed_at) for r in receipts)
 
     def log_filter(self, partition: BlockSlice) -> dict:

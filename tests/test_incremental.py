@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chainlens.plans.incremental import LedgerStore, incremental_ledger_merge, landed_between
 from chainlens.plans.ledger import latest_blocks_ledger, ledger_from_raw
 from chainlens.plans import jobs
+from chainlens.sources.landed import RawTables
 from oracle import data_folder
 
 
@@ -36,7 +37,7 @@ def test_latest_blocks_ignore_older_blocks(spark, data_root):
     top = raw.blocks.agg(F.max(F.conv(F.substring("number", 3, 20), 16, 10).cast("bigint"))).first()[0]
     # Drop receipts of every block below the range: the run must still succeed.
     cut = raw.receipts.where(F.conv(F.substring("blockNumber", 3, 20), 16, 10).cast("bigint") > top - 10)
-    rows = latest_blocks_ledger(raw.__class__(raw.blocks, cut, raw.logs), 10)
+    rows = latest_blocks_ledger(RawTables(raw.blocks, cut, raw.logs), 10)
     assert rows.agg(F.min("block_number")).first()[0] > top - 10
     full = ledger_from_raw(raw).where(F.col("block_number") > top - 10)
     assert oracle.rows_of_spark(rows) == oracle.rows_of_spark(full)
