@@ -22,11 +22,17 @@ def topic_address(topic: Column) -> Column:
     return F.concat(F.lit("0x"), F.lower(F.substring(topic, -40, 40)))
 
 
-def clean_watchlist(watchlist: DataFrame) -> DataFrame:
+def _trimmed(c: Column | str) -> Column:
+    """Lower case, without surrounding white space of any kind."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))
+
+
+def clean_watchlist(watchlist: DataFrame, label: str | None = None) -> DataFrame:
     """One row per distinct listed address: trimmed, lower-cased, valid ``0x`` + 40 hex only.
 
     Entries that are truncated or not addresses at all match nothing and are
     dropped; an address listed several times (with any labels) counts once.
+    ``label`` keeps the addresses that carry this label at least once.
     """
-    addr = F.lower(F.regexp_replace("address", r"(?U)^\s+|\s+\z", ""))
-    return watchlist.select(addr.alias("address")).where(F.col("address").rlike(ADDRESS_PATTERN)).distinct()
+    entries = watchlist if label is None else watchlist.where(_trimmed("label") == label)
+    return entries.select(_trimmed("address").alias("address")).where(F.col("address").rlike(ADDRESS_PATTERN)).distinct()

@@ -91,3 +91,25 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     labels = _min_neighbour(e).select(F.col("u").alias("node"), F.col("m").alias("component"))
     all_nodes = nodes.select("node").distinct()
     return all_nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def highest_descendant(nodes: DataFrame, max_rounds: int = 40) -> DataFrame:
+    """For every node of a forest, the largest ``value`` among itself and all its descendants.
+
+    ``nodes``: (node, parent, value), one row per node; a parent without a row
+    of its own ends the path.  Each round hands the best value to the ancestor
+    that ``parent`` points at and then doubles that pointer's distance, so a
+    path of n nodes takes about log2(n) rounds.  Returns (node, best).
+    """
+    state = _cut(nodes.select("node", F.col("parent").alias("up"), F.col("value").alias("best")))
+    for _ in range(max_rounds):
+        handed = state.where(F.col("up").isNotNull()).groupBy("up").agg(F.max("best").alias("_handed")).withColumnRenamed("up", "node")
+        further = state.select(F.col("node").alias("up"), F.col("up").alias("_further"))
+        state = _cut(
+            state.join(handed, "node", "left")
+            .join(further, "up", "left")
+            .select("node", F.col("_further").alias("up"), F.greatest("best", "_handed").alias("best"))
+        )
+        if state.where(F.col("up").isNotNull()).isEmpty():
+            return state.select("node", "best")
+    raise RuntimeError(f"paths are longer than 2^{max_rounds} nodes or form a cycle")

@@ -61,6 +61,24 @@ def global_row_index(df: DataFrame, order_col: str, index_col: str = "_idx", buc
     return d.drop("_bucket", "_offset")
 
 
+def running_totals(
+    df: DataFrame, group: list[str], order: list[str], totals: dict[str, str], bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Adds, for each ``value column: total column`` of ``totals``, the sum of the group's rows
+    up to and including each row in ascending ``order`` (unique within the group).
+
+    The first order column is cut into buckets, so a group holding a large share
+    of all rows is summed in many tasks.
+    """
+    d = df.withColumn("_bucket", _bucket(order[0], bucket_width))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = d.groupBy(*group, "_bucket").agg(*[F.sum(c).alias(f"_sum_{c}") for c in totals])
+    starts = sums.select(*group, "_bucket", *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_start_{c}") for c in totals])
+    d = d.join(starts, [*group, "_bucket"])
+    upto = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return d.select(*df.columns, *[(F.col(f"_start_{c}") + F.sum(c).over(upto)).alias(total) for c, total in totals.items()])
+
+
 def rolling_mean_rows(
     df: DataFrame, order_col: str, value_col: str, n_rows: int, out_col: str, chunk_rows: int = 65536
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and a landing folder and returns a DataFrame.
 
 The landing folder holds ``raw_blocks.parquet``, ``raw_receipts.parquet``,
-``raw_logs.parquet`` and ``watchlist.parquet``.  Jobs are lazy: nothing runs
+``raw_logs.parquet`` and ``watchlist.parquet``, and for some jobs also
+``raw_headers.parquet`` and ``raw_logs_backfill.parquet``.  Jobs are lazy: nothing runs
 until the caller acts on the returned DataFrame (``show``, ``write``, ...).
 """
 
@@ -18,8 +19,10 @@ from chainlens.plans import quality as qa
 from chainlens.plans import block_reports as br
 from chainlens.plans import ledger_reports as lr
 from chainlens.plans import token_reports as tr
+from chainlens.plans import chain_health as ch
 from chainlens.plans import incremental as inc
 from chainlens.plans import ledger as lg
+from chainlens.plans import screening as sc
 from chainlens.plans.ledger import ledger_from_raw, token_ledger
 from chainlens.plans.transactions import build_transactions, transactions_with_receipts
 from chainlens.plans.transfers import all_token_transfers as decode_all_transfers
@@ -523,3 +526,44 @@ def nonce_gaps(spark, folder):
 def method_selector_counts(spark, folder):
     raw = raw_tables(spark, folder)
     return ar.method_selector_counts(raw.blocks, raw.receipts)
+
+
+# Chain health and screening -----------------------------------------------------------------
+
+
+def landing_completeness(spark, folder):
+    """Write the table to the session's shared folder, alert on incomplete blocks and return it."""
+    raw = raw_tables(spark, folder)
+    return ch.alert_on_incomplete(_written(ch.landing_completeness(raw.blocks, raw.receipts, raw.logs), "landing-completeness"))
+
+
+def canonical_chain(spark, folder):
+    return ch.canonical_chain(raw_tables(spark, folder).headers)
+
+
+def fee_burn_and_tip(spark, folder):
+    raw = raw_tables(spark, folder)
+    return ch.fee_burn_and_tip(raw.receipts, raw.headers)
+
+
+def sender_retention(spark, folder):
+    return ar.sender_retention(transactions(spark, folder))
+
+
+def address_poisoning_pairs(spark, folder):
+    return sc.address_poisoning_pairs(sc.token_payments(raw_tables(spark, folder).all_logs))
+
+
+def deposit_address_entities(spark, folder):
+    raw = raw_tables(spark, folder)
+    return sc.deposit_address_entities(sc.token_payments(raw.all_logs), raw.watchlist)
+
+
+def watchlist_statements(spark, folder):
+    raw = raw_tables(spark, folder)
+    return sc.watchlist_statements(sc.ether_moves(raw.blocks, raw.receipts), build_token_transfers(raw.logs, raw.blocks), raw.watchlist)
+
+
+def mixer_withdrawal_candidates(spark, folder):
+    raw = raw_tables(spark, folder)
+    return sc.mixer_withdrawal_candidates(sc.ether_moves(raw.blocks, raw.receipts), raw.watchlist)

@@ -2,7 +2,8 @@
 
 A landing folder holds one Parquet dataset per raw table
 (``raw_blocks.parquet``, ``raw_receipts.parquet``, ``raw_logs.parquet``,
-``watchlist.parquet``).  Paths always come from the caller.
+``raw_headers.parquet``, ``raw_logs_backfill.parquet``, ``watchlist.parquet``).
+Paths always come from the caller.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA, RAW_LOGS_SCHEMA, RAW_RECEIPTS_SCHEMA, WATCHLIST_SCHEMA
+from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA, RAW_HEADERS_SCHEMA, RAW_LOGS_SCHEMA, RAW_RECEIPTS_SCHEMA, WATCHLIST_SCHEMA
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
@@ -32,6 +33,10 @@ def read_raw_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return _read(spark, path, RAW_LOGS_SCHEMA, fmt)
 
 
+def read_raw_headers(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return _read(spark, path, RAW_HEADERS_SCHEMA, fmt)
+
+
 def read_watchlist(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return _read(spark, path, WATCHLIST_SCHEMA, fmt)
 
@@ -71,6 +76,16 @@ class LandedTables:
     def logs(self) -> DataFrame:
         return self._open(read_raw_logs, "raw_logs")
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Every announced block header, orphaned ones included."""
+        return self._open(read_raw_headers, "raw_headers")
+
+    @cached_property
+    def all_logs(self) -> DataFrame:
+        """The landed logs together with those of the backfilled block span."""
+        return self.logs.unionByName(self._open(read_raw_logs, "raw_logs_backfill"))
+
     @cached_property
     def watchlist(self) -> DataFrame | None:
         return self._open(read_watchlist, "watchlist") if self._with_watchlist else None

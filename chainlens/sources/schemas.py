@@ -65,6 +65,19 @@ RAW_LOGS_SCHEMA = StructType(
     ]
 )
 
+RAW_HEADERS_SCHEMA = StructType(
+    [
+        StructField("number", StringType()),
+        StructField("hash", StringType()),
+        StructField("parentHash", StringType()),
+        StructField("timestamp", StringType()),
+        StructField("baseFeePerGas", StringType()),
+        StructField("gasUsed", StringType()),
+        StructField("gasLimit", StringType()),
+        StructField("landed_at", TimestampType()),
+    ]
+)
+
 WATCHLIST_SCHEMA = StructType(
     [
         StructField("address", StringType()),

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_VIEWS = ["raw_blocks", "raw_receipts", "raw_logs", "watchlist"]
+RAW_VIEWS = ["raw_blocks", "raw_receipts", "raw_logs", "raw_headers", "raw_logs_backfill", "watchlist"]
 
 
 def data_root() -> str:
