@@ -149,7 +149,7 @@ def digits_to_eth(digits: Column) -> Column:
     mid_text = F.when(n <= 16, F.conv(digits, 16, 10)).otherwise(_two_limb_decimal(digits).cast("string"))
     mid = F.concat(mid_text, F.lit("e-18")).cast("double")
     top = _two_limb_decimal(F.substring(digits, 1, 30))
-    sticky = F.ltrim(F.substring(digits, 31, 1 << 20), F.lit("0")) != ""
+    sticky = F.ltrim(F.substr(digits, F.lit(31)), F.lit("0")) != ""
     scaled = F.when(sticky, top * 2 + 1).otherwise(top).cast("decimal(38,0)")
     shift = (n - 30) * 4 - F.when(sticky, 1).otherwise(0)
     big = F.concat(scaled.cast("string"), F.lit("e-18")).cast("double") * F.pow(F.lit(2.0), shift)

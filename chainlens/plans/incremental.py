@@ -56,6 +56,7 @@ class LedgerStore:
             # touched bucket that had rows before is rewritten here.
             (
                 rows.withColumn("block_bucket", self.raw.bucket_of(F.col("block_number")))
+                .hint("rebalance", "block_bucket")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("block_bucket")
@@ -74,9 +75,9 @@ def landed_between(raw: RawTables, after: int | None, upto: int) -> RawTables:
     """Raw rows landed in ``(after, upto]`` epoch microseconds (``after`` None: from the start)."""
 
     def cut(df: DataFrame) -> DataFrame:
-        cond = F.unix_micros("landed_at") <= F.lit(upto)
+        cond = F.col("landed_at") <= F.timestamp_micros(F.lit(upto))
         if after is not None:
-            cond = cond & (F.unix_micros("landed_at") > F.lit(after))
+            cond = cond & (F.col("landed_at") > F.timestamp_micros(F.lit(after)))
         return df.where(cond)
 
     return RawTables(blocks=cut(raw.blocks), receipts=cut(raw.receipts), logs=cut(raw.logs), watchlist=raw.watchlist)

@@ -406,8 +406,9 @@ def latest_blocks_ledger(spark, folder, n: int = 10):
 
 
 def block_range_ledger(spark, folder, lo: int | None = None, hi: int | None = None, output: str | None = None):
-    """Ledger of blocks ``lo..hi`` (default: the whole landed span).  With ``output``,
-    the rows replace that range's slice of the stored ledger and are read back."""
+    """Ledger of blocks ``lo..hi`` (default: the whole landed span).  The rows replace
+    that range's slice of the ledger stored at ``output`` (default: a new table in the
+    session's shared folder) and are read back."""
     raw = raw_tables(spark, folder)
     if lo is None or hi is None:
         first, last = raw.blocks.agg(F.min(hex_to_long("number")), F.max(hex_to_long("number"))).first()
@@ -416,10 +417,7 @@ def block_range_ledger(spark, folder, lo: int | None = None, hi: int | None = No
         else:
             lo = first if lo is None else lo
             hi = last if hi is None else hi
-    rows = lg.block_range_ledger(raw, lo, hi)
-    if output is None:
-        return rows
-    return lg.write_block_range(rows, output, lo, hi)
+    return lg.write_block_range(lg.block_range_ledger(raw, lo, hi), output or scratch_path(spark, "ledger-ranges"), lo, hi)
 
 
 def incremental_ledger_merge(spark, folder, store_path: str | None = None, runs: int = 4):
@@ -507,7 +505,9 @@ def address_behavior_clusters(spark, folder):
 def gas_price_forecast(spark, folder):
     from chainlens.plans import models
 
-    return models.gas_price_forecast(br.gas_price_percentiles_by_block(transactions(spark, folder)))
+    raw = raw_tables(spark, folder)
+    recent = lg.restrict_to_blocks(raw, *models.recent_span(raw.blocks))
+    return models.gas_price_forecast(br.gas_price_percentiles_by_block(build_transactions(recent.blocks, recent.receipts)))
 
 
 def unlimited_approvals(spark, folder):

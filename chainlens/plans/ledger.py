@@ -8,15 +8,19 @@ and fee to 12) and block time is rendered as Europe/Madrid wall-clock time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.config import LOCAL_TIMEZONE, TOKEN_CONTRACT, TOKEN_DECIMALS, TRANSFER_TOPIC
 from chainlens.functions.timecols import epoch_to_local
 from chainlens.plans.transactions import build_transactions
 from chainlens.plans.transfers import build_token_transfers
+from chainlens.session import scratch_path
+from chainlens.sources.bucket_store import read_or_none
 from chainlens.sources.landed import RawTables
 
+BLOCKS_PER_FOLDER = 10000
+
 LEDGER_COLUMNS = [
     "block_number",
     "unix_timestamp",
@@ -99,14 +103,35 @@ def block_range_ledger(raw: RawTables, lo: int, hi: int, **kwargs) -> DataFrame:
 def write_block_range(rows: DataFrame, output: str, lo: int, hi: int) -> DataFrame:
     """Replace the stored ledger rows of blocks ``lo..hi`` with ``rows`` and read them back.
 
-    Each range is one ``block_range=<lo>-<hi>`` partition of the table at
-    ``output``; writing a range again overwrites exactly that partition, and
-    adjacent ranges together hold the rows of their combined range.
+    The table at ``output`` has one folder per ``BLOCKS_PER_FOLDER`` block
+    numbers.  The folders that the range touches are staged in full (their rows
+    outside the range and the new ones) and then replaced, so ranges may overlap
+    or come back empty.  Read the table with ``read_block_range``.
     """
     spark = rows.sparkSession
-    tagged = rows.withColumn("block_range", F.lit(f"{lo}-{hi}"))
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block_range").parquet(output)
-    return spark.read.parquet(output).where(F.col("block_range") == f"{lo}-{hi}").select(*LEDGER_COLUMNS)
+    fresh = rows.withColumn("block_bucket", F.floor(F.col("block_number") / BLOCKS_PER_FOLDER).cast("bigint"))
+    stored = read_or_none(spark, output)
+    emptied: set[int] = set()
+    if stored is not None:
+        touched = stored.where(F.col("block_bucket").between(lo // BLOCKS_PER_FOLDER, hi // BLOCKS_PER_FOLDER))
+        fresh = fresh.unionByName(touched.where(~F.col("block_number").between(lo, hi)))
+        emptied = {r[0] for r in touched.select("block_bucket").distinct().collect()}
+    staged = scratch_path(spark, "block-range")
+    fresh.hint("rebalance", "block_bucket").write.parquet(staged)
+    fresh = spark.read.schema(fresh.schema).parquet(staged)
+    emptied -= {r[0] for r in fresh.select("block_bucket").distinct().collect()}
+    # Only a folder that is written to is replaced: one that lost all its rows gets a row without a block.
+    blanks = spark.createDataFrame([(b,) for b in sorted(emptied)], "block_bucket bigint")
+    fresh.unionByName(blanks, allowMissingColumns=True).hint("rebalance", "block_bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("block_bucket").parquet(output)
+    return read_block_range(spark, output, lo, hi) if read_or_none(spark, output) is not None else rows.limit(0)
+
+
+def read_block_range(spark: SparkSession, output: str, lo: int, hi: int) -> DataFrame:
+    """Stored ledger rows of blocks ``lo..hi``; only their folders are read."""
+    folders = F.col("block_bucket").between(lo // BLOCKS_PER_FOLDER, hi // BLOCKS_PER_FOLDER)
+    return spark.read.parquet(output).where(folders & F.col("block_number").between(lo, hi)).select(*LEDGER_COLUMNS)
 
 
 def latest_blocks_ledger(raw: RawTables, n: int = 10, **kwargs) -> DataFrame:
@@ -125,10 +150,12 @@ def restrict_to_blocks(raw: RawTables, lo: int, hi: int) -> RawTables:
     """
     from chainlens.functions.hexcodec import hex_to_long
 
-    # Every landed block number is a plain hex quantity: compare the decoded number.
     def within(col: str):
-        n = hex_to_long(col)
-        return (n >= F.lit(lo)) & (n <= F.lit(hi))
+        inside = hex_to_long(col).between(lo, hi)
+        # Quantities of one length sort like their numbers, so the text bounds let Parquet skip row groups.
+        if 0 <= lo <= hi and len(hex(lo)) == len(hex(hi)):
+            inside = F.col(col).between(hex(lo), hex(hi)) & inside
+        return inside
 
     return RawTables(
         blocks=raw.blocks.where(within("number")),

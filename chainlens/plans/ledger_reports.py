@@ -18,6 +18,7 @@ from chainlens.functions.addresses import clean_watchlist
 from chainlens.functions.exact import exact_avg, exact_sum, sql_exact_avg, sql_exact_sum
 from chainlens.functions.timecols import truncate_to_hour
 from chainlens.operators.sequence import global_lag
+from chainlens.operators.parties import by_party
 from chainlens.operators.topk import top_k_counts, top_k_rows
 from chainlens.plans.ledger import LEDGER_SQL, token_ledger
 
@@ -205,10 +206,8 @@ def token_supply_change(tledger: DataFrame) -> DataFrame:
 
 def watchlist_token_parties(tledger: DataFrame, watchlist: DataFrame) -> DataFrame:
     listed = clean_watchlist(watchlist)
-    sides = tledger.select(F.lower("log_from_address").alias("address"), F.lit("sender").alias("role"), "log_value_usdt").unionByName(
-        tledger.select(F.lower("log_to_address").alias("address"), F.lit("receiver").alias("role"), "log_value_usdt")
-    )
-    matched = sides.join(listed, "address", "left_semi")
+    role = F.when(F.col("is_sender"), "sender").otherwise("receiver").alias("role")
+    matched = by_party(tledger, "log_from_address", "log_to_address").join(listed, "address", "left_semi").select("address", role, "log_value_usdt")
     return matched.groupBy("address", "role").agg(
         F.count(F.lit(1)).alias("n_transfers"), F.sum("log_value_usdt").cast("decimal(38,2)").alias("total_usdt")
     )

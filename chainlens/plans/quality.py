@@ -71,11 +71,11 @@ def record_key(table: str) -> list[Column]:
     return [hex_digits("blockNumber").alias("_k1"), hex_digits("logIndex").alias("_k2")]
 
 
-def _nested_field_is_bad(name: str, pattern: str, nullable: bool):
-    def bad(t: Column) -> Column:
+def _is_bad(pattern: str, nullable: bool):
+    def bad(value: Column) -> Column:
         if nullable:
-            return t[name].isNotNull() & ~t[name].rlike(pattern)
-        return t[name].isNull() | ~t[name].rlike(pattern)
+            return value.isNotNull() & ~value.rlike(pattern)
+        return value.isNull() | ~value.rlike(pattern)
 
     return bad
 
@@ -92,7 +92,7 @@ def _reasons(table: str) -> Column:
         checks.append(F.when(F.col("topics").isNotNull() & bad_topic, F.lit("topics hold a malformed word")))
     if table == "raw_blocks":
         for name, kind in NESTED_TRANSACTION_KINDS.items():
-            bad = F.exists("transactions", _nested_field_is_bad(name, _PATTERNS[kind], name in NULLABLE_NESTED))
+            bad = F.exists(f"transactions.{name}", _is_bad(_PATTERNS[kind], name in NULLABLE_NESTED))
             checks.append(F.when(F.col("transactions").isNotNull() & bad, F.lit(f"transaction {name} is not a {kind}")))
     return F.concat_ws("; ", F.array_compact(F.array(*checks)))
 
@@ -150,17 +150,28 @@ def write_landing(landing: Landing, output: str, mode: str = "overwrite") -> Non
         df.write.mode(mode).parquet(f"{output.rstrip('/')}/quarantine/{name}")
 
 
+def _first_landings(df: DataFrame, table: str) -> DataFrame:
+    """When each well-formed record of a raw table first landed, with its block and, for blocks, the block's time."""
+    good = with_quarantine_reason(df, table).where(F.col("quarantine_reason") == "")
+    is_block = table == "raw_blocks"
+    keyed = good.select(
+        *record_key(table),
+        hex_digits("number" if is_block else "blockNumber").alias("_block"),
+        "landed_at",
+        *([hex_to_long("timestamp").alias("_block_ts")] if is_block else []),
+    )
+    return earliest_landed(keyed, [c for c in keyed.columns if c.startswith("_k")])
+
+
 def late_arrivals(raw: RawTables, limit_s: int = 3600) -> DataFrame:
     """Per raw table: records with their block landed, how many landed more than
     ``limit_s`` after their block's time, and the worst delay in whole seconds."""
-    landing = land_raw_tables(raw)
-    block_time = landing.clean["raw_blocks"].select(
-        hex_digits("number").alias("_block"), F.conv(hex_digits("timestamp"), 16, 10).cast("bigint").alias("_block_ts")
-    )
+    blocks = _first_landings(raw.blocks, "raw_blocks")
+    block_time = blocks.select("_block", "_block_ts")
     sources = {
-        "raw_blocks": landing.clean["raw_blocks"].select(hex_digits("number").alias("_block"), "landed_at"),
-        "raw_receipts": landing.clean["raw_receipts"].select(hex_digits("blockNumber").alias("_block"), "landed_at"),
-        "raw_logs": landing.clean["raw_logs"].select(hex_digits("blockNumber").alias("_block"), "landed_at"),
+        "raw_blocks": blocks.drop("_block_ts"),
+        "raw_receipts": _first_landings(raw.receipts, "raw_receipts"),
+        "raw_logs": _first_landings(raw.logs, "raw_logs"),
     }
     parts = []
     for name, recs in sources.items():

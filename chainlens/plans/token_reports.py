@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.config import DEFAULT_K
+from chainlens.operators.parties import by_party
 from chainlens.operators.topk import per_group_top_k, top_k_rows
 from chainlens.plans.ledger import LEDGER_SQL
 
@@ -66,13 +67,10 @@ def transfer_size_histogram(tledger: DataFrame) -> DataFrame:
 
 
 def token_net_flows(tledger: DataFrame) -> DataFrame:
-    sides = tledger.select(
-        F.col("log_from_address").alias("address"), F.col("log_value_usdt").alias("sent"), F.lit(None).cast(DEC).alias("received")
-    ).unionByName(
-        tledger.select(F.col("log_to_address").alias("address"), F.lit(None).cast(DEC).alias("sent"), F.col("log_value_usdt").alias("received"))
-    )
-    flows = sides.groupBy("address").agg(
-        F.coalesce(F.sum("sent"), _zero_dec()).cast(DEC).alias("sent"), F.coalesce(F.sum("received"), _zero_dec()).cast(DEC).alias("received")
+    amount = F.col("log_value_usdt")
+    flows = by_party(tledger, "log_from_address", "log_to_address").groupBy("address").agg(
+        F.coalesce(F.sum(F.when(F.col("is_sender"), amount)), _zero_dec()).cast(DEC).alias("sent"),
+        F.coalesce(F.sum(F.when(~F.col("is_sender"), amount)), _zero_dec()).cast(DEC).alias("received"),
     )
     return flows.withColumn("net", (F.col("received") - F.col("sent")).cast(DEC))
 

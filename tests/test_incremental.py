@@ -7,7 +7,7 @@ import oracle
 from pyspark.sql import functions as F
 
 from chainlens.plans.incremental import LedgerStore, incremental_ledger_merge, landed_between
-from chainlens.plans.ledger import latest_blocks_ledger, ledger_from_raw
+from chainlens.plans.ledger import latest_blocks_ledger, ledger_from_raw, restrict_to_blocks
 from chainlens.plans import jobs
 from chainlens.sources.landed import RawTables
 from oracle import data_folder
@@ -44,7 +44,7 @@ def test_latest_blocks_ignore_older_blocks(spark, data_root):
 
 
 def test_adjacent_block_ranges_and_replaced_slices(spark, data_root):
-    from chainlens.plans.ledger import block_range_ledger, write_block_range
+    from chainlens.plans.ledger import block_range_ledger, read_block_range, write_block_range
 
     folder = data_folder(data_root, "odd")
     raw = jobs.raw_tables(spark, folder)
@@ -59,5 +59,19 @@ def test_adjacent_block_ranges_and_replaced_slices(spark, data_root):
     write_block_range(block_range_ledger(raw, mid + 1, hi), out, mid + 1, hi)
     # Writing a range again replaces exactly its slice.
     write_block_range(block_range_ledger(raw, lo, mid), out, lo, mid)
-    stored = spark.read.parquet(out).drop("block_range")
-    assert oracle.rows_of_spark(stored) == whole
+    # So does one that overlaps both, and a range that comes back empty leaves no old rows.
+    write_block_range(block_range_ledger(raw, lo + 1, hi - 1), out, lo + 1, hi - 1)
+    assert oracle.rows_of_spark(read_block_range(spark, out, lo, hi)) == whole
+    nothing = write_block_range(block_range_ledger(raw, 1, 0), out, mid, hi)
+    assert nothing.count() == 0
+    assert oracle.rows_of_spark(read_block_range(spark, out, lo, hi)) == oracle.rows_of_spark(block_range_ledger(raw, lo, mid - 1))
+    write_block_range(block_range_ledger(raw, 1, 0), out, lo, hi)
+    assert read_block_range(spark, out, lo, hi).count() == 0
+
+
+def test_range_and_landing_filters_reach_parquet(spark, data_root):
+    raw = jobs.raw_tables(spark, data_folder(data_root, "odd"))
+    ranged = restrict_to_blocks(raw, 23_500_000, 23_500_100).receipts
+    landed = landed_between(raw, 0, 10**15).receipts
+    assert "GreaterThanOrEqual(blockNumber" in ranged._jdf.queryExecution().toString()
+    assert "LessThanOrEqual(landed_at" in landed._jdf.queryExecution().toString()
