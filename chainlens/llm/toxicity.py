@@ -1,7 +1,8 @@
 """Toxic documents, found by abusive terms and the words around them.
 
 The lexicon is learned from labelled documents: whole words and stems that
-occur in toxic documents only.  It is kept as a trie, and Levenshtein automata
+occur in toxic documents only, and stems that clean documents use in passing but
+toxic ones again and again.  It is kept as a trie, and Levenshtein automata
 for its words are intersected with the trie, so one pass over a word's letters
 finds listed terms, inflected stems and misspellings.  Each hit is weighed by
 its context window: a term in quotation marks or after a reporting word counts
@@ -10,7 +11,9 @@ less than one that is used.  A logistic model turns the hits into a score.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +27,9 @@ WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = range(4, 7)
 MISSPELLED_FROM = 5  # letters a word needs before one of them may be wrong
 
-EXACT, MISSPELLED = 1, 2
+EXACT, MISSPELLED, HABITUAL = 1, 2, 3
+EXPLANATIONS = 3
+HABIT_USES, HABIT_WORDS = 2, 100  # habitual stems count from two uses on, if at least one word in 100 has one
 
 #: Words that introduce what somebody else said.
 REPORTING = re.compile(r"\b(said|says|wrote|writes|quoted?|called|the word|the term|dijo|llamó|a dit|le mot|sagte|schrieb|das Wort)\b", re.I)
@@ -39,14 +44,15 @@ class TermAutomaton:
     lead to.  States and their transitions are built when they are first met.
     """
 
-    def __init__(self, words: list[str], stems: list[str], exceptions: frozenset[str] = frozenset()):
+    def __init__(self, words: list[str], stems: list[str], exceptions: frozenset[str] = frozenset(), habits: list[str] = ()):
         self.exceptions = exceptions
         self.children: list[dict[str, int]] = [{}]
         self.edits = [-1]  # edits allowed to words that end at or below a node
         self.ends: dict[int, int] = {}
         self.stems: set[int] = set()
-        for term, is_stem in [*((w, False) for w in words), *((s, True) for s in stems)]:
-            node, allowed = 0, int(not is_stem and len(term) >= MISSPELLED_FROM)
+        self.habits: set[int] = set()
+        for term, kind in [*((w, None) for w in words), *((s, self.stems) for s in stems), *((s, self.habits) for s in habits)]:
+            node, allowed = 0, int(kind is None and len(term) >= MISSPELLED_FROM)
             for letter in term:
                 self.edits[node] = max(self.edits[node], allowed)
                 if letter not in self.children[node]:
@@ -55,10 +61,10 @@ class TermAutomaton:
                     self.edits.append(-1)
                 node = self.children[node][letter]
             self.edits[node] = max(self.edits[node], allowed)
-            if is_stem:
-                self.stems.add(node)
-            else:
+            if kind is None:
                 self.ends[node] = allowed
+            else:
+                kind.add(node)
         self.letters = {letter for node in self.children for letter in node}
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
         self.start = self._closed({(0, 0)})
@@ -85,50 +91,74 @@ class TermAutomaton:
         return self._closed(reached)
 
     def match(self, word: str) -> int:
-        """EXACT for a listed word or stem, MISSPELLED for one edit, else 0."""
-        state = self.start
+        """EXACT for a listed word or stem, MISSPELLED for one edit, HABITUAL for a habitual stem, else 0."""
+        state, otherwise = self.start, 0
         for letter in word:
             key = (state, letter if letter in self.letters else "")
             if key not in self.steps:
                 self.steps[key] = self._step(*key)
             state = self.steps[key]
             if not state:
-                return 0
+                return otherwise
             if any((node, 0) in state for node in self.stems):
                 return EXACT
+            if any((node, 0) in state for node in self.habits):
+                otherwise = HABITUAL
         found = [edits for node, edits in state if edits <= self.ends.get(node, -1)]
-        if not found:
-            return 0
-        return EXACT if min(found) == 0 else MISSPELLED * (word not in self.exceptions)
+        if not found or min(found) > 0 and word in self.exceptions:
+            return otherwise
+        return EXACT if min(found) == 0 else MISSPELLED
+
+
+def is_habit(uses: int, words: int) -> bool:
+    """Whether a text of ``words`` words uses a stem often, not in passing."""
+    return uses >= HABIT_USES and uses * HABIT_WORDS >= words
 
 
-def learn_terms(labelled: DataFrame, least: int = 5, precision: float = 0.9) -> tuple[list[str], list[str], frozenset[str]]:
-    """Abusive words, stems, and innocent words that look like misspelled ones.
+def same_stem(a: str, b: str) -> bool:
+    """Whether one term, its stars aside, begins with the other."""
+    a, b = a.rstrip("*"), b.rstrip("*")
+    return a.startswith(b) or b.startswith(a)
+
+
+def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precision: float = 0.9) -> tuple[list[str], list[str], frozenset[str], list[str]]:
+    """Abusive words, stems, innocent words that look like misspelled ones, and habitual stems.
 
     ``labelled``: ``doc_id``, ``text``, ``label``, a bounded sample.  Terms that
     occur nearly only in toxic documents compete: the one that explains most
     documents is taken first, then the one that explains most of the rest, so
-    words that merely accompany an abusive one are left out.
+    words that merely accompany abusive ones are left out.  A document counts as
+    explained once ``EXPLANATIONS`` terms of different stems are found in it.
+    A term has to explain ``least`` documents and this ``share`` of the toxic ones,
+    so that words repeated in copies of a few documents do not count.
     """
 
+    least = max(least, math.ceil(share * labelled.where("label = 1").count()))
+
+    def terms_of(text):
+        """Words, stems with one star, and those used often with two."""
+        words = Counter(WORD.findall((text or "").lower()))
+        stems = Counter()
+        for word, uses in words.items():
+            stems.update({word[:n] + "*": uses for n in STEM_LETTERS if len(word) > n})
+        return [*words, *stems, *(stem + "*" for stem, uses in stems.items() if is_habit(uses, words.total()))]
+
     def terms(ids, texts, labels):
-        rows = [
-            (term, doc_id if label else None)
-            for doc_id, text, label in zip(ids, texts, labels)
-            for term in {t for w in set(WORD.findall((text or "").lower())) for t in (w, *(w[:n] + "*" for n in STEM_LETTERS if len(w) > n))}
-        ]
+        rows = [(term, doc_id if label else None) for doc_id, text, label in zip(ids, texts, labels) for term in terms_of(text)]
         return list(zip(*rows)) or [[], []]
 
     counted = map_columns(labelled, terms, "term string, toxic_id long").groupBy("term").agg(F.collect_list("toxic_id").alias("toxic"), F.count("*").alias("documents"))
     frequent = counted.where((F.size("toxic") >= least) & (F.size("toxic") >= precision * F.col("documents"))).select("term", "toxic")
     covers = {r.term: set(r.toxic) for r in frequent.toLocalIterator() if len(r.term) >= min(STEM_LETTERS)}
-    chosen = []
+    chosen, explanations = [], Counter()
     while covers:
-        term = max(covers, key=lambda t: (len(covers[t]), not t.endswith("*"), len(t), t))
-        explained = covers[term]
+        term = max(covers, key=lambda t: (len(covers[t]), -t.count("*"), len(t), t))
         chosen.append(term)
-        covers = {t: rest for t, ids in covers.items() if len(rest := ids - explained) >= least}
-    words, stems = [t for t in chosen if t[-1] != "*"], [t[:-1] for t in chosen if t[-1] == "*"]
+        explanations.update(covers[term])
+        explained = {i for i in covers[term] if explanations[i] >= EXPLANATIONS}
+        others = {t: ids - explained for t, ids in covers.items() if not same_stem(t, term)}
+        covers = {t: ids for t, ids in others.items() if len(ids) >= least}
+    words, stems, habits = ([t.rstrip("*") for t in chosen if t.count("*") == stars] for stars in range(3))
     automaton = TermAutomaton(words, stems)
 
     def lookalikes(texts):
@@ -136,14 +166,15 @@ def learn_terms(labelled: DataFrame, least: int = 5, precision: float = 0.9) ->
         return [sorted(found)]
 
     clean = map_columns(labelled.where("label = 0").select("text"), lookalikes, "word string").distinct()
-    return words, stems, frozenset(r.word for r in clean.toLocalIterator())  # at most the words one edit from the lexicon
+    exceptions = frozenset(r.word for r in clean.toLocalIterator())  # at most the words one edit from the lexicon
+    return words, stems, exceptions, habits
 
 
 class ToxicityModel:
     """Scores texts from 0 to 1 by their abusive terms."""
 
-    def __init__(self, words: list[str], stems: list[str], exceptions: frozenset[str]):
-        self.terms = words, stems, exceptions
+    def __init__(self, words: list[str], stems: list[str], exceptions: frozenset[str], habits: list[str] = ()):
+        self.terms = words, stems, exceptions, habits
         self.weights = np.array([-3.0, 6.0, 1.0, 1.0])
         self._prepare()
 
@@ -161,9 +192,11 @@ class ToxicityModel:
         """One, the strongest hit, the hits together, and hits per hundred words."""
         lower = (text or "").lower()
         words = WORD.findall(lower)
-        if not any(map(self.known.__getitem__, words)):
+        kinds = Counter(map(self.known.__getitem__, words))
+        counted = {kind for kind in kinds if kind and (kind != HABITUAL or is_habit(kinds[kind], len(words)))}
+        if not counted:
             return [1.0, 0.0, 0.0, 0.0]
-        hits = [self._weight(lower, m) for m in WORD.finditer(lower) if self.known[m[0]]]
+        hits = [self._weight(lower, m) for m in WORD.finditer(lower) if self.known[m[0]] in counted]
         return [1.0, max(hits), float(np.log1p(sum(hits))), min(1.0, 100 * sum(hits) / len(words) / 10)]
 
     def _weight(self, text: str, hit: re.Match) -> float:

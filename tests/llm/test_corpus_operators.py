@@ -92,7 +92,7 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
-@pytest.mark.parametrize("train, score, label, fold_of, least", [(toxicity.train, toxicity.toxicity, "toxic", (4, 2), 0.7), (quality.train, quality.quality, "quality", (5, 0), 0.95)])
+@pytest.mark.parametrize("train, score, label, fold_of, least", [(toxicity.train, toxicity.toxicity, "toxic", (4, 2), 0.9), (quality.train, quality.quality, "quality", (5, 0), 0.95)])
 def test_held_out_accuracy(spark, data_root, train, score, label, fold_of, least):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
@@ -110,3 +110,10 @@ def test_term_automaton_finds_stems_and_one_misspelling():
     automaton = toxicity.TermAutomaton(["rotter", "cad"], ["scoun"], frozenset(["potter"]))
     hits = {w: automaton.match(w) for w in ["rotter", "roter", "rottter", "rottar", "potter", "rotta", "cad", "cat", "scoundrels", "scound", "", "other"]}
     assert hits == {"rotter": 1, "roter": 2, "rottter": 2, "rottar": 2, "potter": 0, "rotta": 0, "cad": 1, "cat": 0, "scoundrels": 1, "scound": 1, "": 0, "other": 0}
+
+
+def test_habitual_stems_count_only_when_used_often():
+    model = toxicity.ToxicityModel([], [], frozenset(), ["grumb"])
+    filler = "word " * 150  # made-up texts: one use in passing, two among many words, two among few
+    scores = model.score([None, "grumbler " + filler, "grumbler grumbling " + filler * 2, "grumbler grumbling " + filler])
+    assert scores[0] == scores[1] == scores[2] < 0.3 < scores[3]
