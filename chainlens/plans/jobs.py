@@ -27,7 +27,7 @@ from chainlens.plans.ledger import ledger_from_raw, token_ledger
 from chainlens.plans.transactions import build_transactions, transactions_with_receipts
 from chainlens.plans.transfers import all_token_transfers as decode_all_transfers
 from chainlens.plans.transfers import build_token_transfers, oversized_token_amounts as oversized
-from chainlens.session import scratch_path, tune
+from chainlens.session import table_path, tune
 from chainlens.sources.landed import RawTables, load_raw_tables
 
 
@@ -46,7 +46,7 @@ def tledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def _written(table: DataFrame, name: str) -> DataFrame:
     """The table, written to a fresh folder under the session's shared one and read back."""
-    path = scratch_path(table.sparkSession, name)
+    path = table_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
 
@@ -344,7 +344,7 @@ def oversized_token_amounts(spark, folder):
 def land_raw_tables(spark, folder):
     """Write the clean and quarantined tables to the session's shared folder; returns the counts."""
     landing = qa.land_raw_tables(raw_tables(spark, folder))
-    qa.write_landing(landing, scratch_path(spark, "landing"))
+    qa.write_landing(landing, table_path(spark, "landing"))
     return landing.counts
 
 
@@ -417,14 +417,14 @@ def block_range_ledger(spark, folder, lo: int | None = None, hi: int | None = No
         else:
             lo = first if lo is None else lo
             hi = last if hi is None else hi
-    return lg.write_block_range(lg.block_range_ledger(raw, lo, hi), output or scratch_path(spark, "ledger-ranges"), lo, hi)
+    return lg.write_block_range(lg.block_range_ledger(raw, lo, hi), output or table_path(spark, "ledger-ranges"), lo, hi)
 
 
 def incremental_ledger_merge(spark, folder, store_path: str | None = None, runs: int = 4):
     """Keeps a stored ledger current by merging the landed rows in ``runs`` successive
     landing-time slices (each slice one run, as a scheduler would trigger them)."""
     raw = raw_tables(spark, folder)
-    store = inc.LedgerStore(spark, store_path or scratch_path(spark, "ledger-store"))
+    store = inc.LedgerStore(spark, store_path or table_path(spark, "ledger-store"))
     cuts = [i / runs for i in range(1, runs)]
     marks = raw.receipts.agg(F.percentile_approx(F.unix_micros("landed_at"), cuts)).first()[0] or []
     for upto in list(marks) + [None]:
@@ -436,7 +436,7 @@ def incremental_ledger_merge(spark, folder, store_path: str | None = None, runs:
 
 
 def _stream_paths(spark, name):
-    root = scratch_path(spark, name)
+    root = table_path(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
 
 

@@ -15,7 +15,7 @@ from chainlens.config import LOCAL_TIMEZONE, TOKEN_CONTRACT, TOKEN_DECIMALS, TRA
 from chainlens.functions.timecols import epoch_to_local
 from chainlens.plans.transactions import build_transactions
 from chainlens.plans.transfers import build_token_transfers
-from chainlens.session import scratch_path
+from chainlens.session import discard_at_exit, table_path
 from chainlens.sources.bucket_store import read_or_none
 from chainlens.sources.landed import RawTables
 
@@ -116,7 +116,7 @@ def write_block_range(rows: DataFrame, output: str, lo: int, hi: int) -> DataFra
         touched = stored.where(F.col("block_bucket").between(lo // BLOCKS_PER_FOLDER, hi // BLOCKS_PER_FOLDER))
         fresh = fresh.unionByName(touched.where(~F.col("block_number").between(lo, hi)))
         emptied = {r[0] for r in touched.select("block_bucket").distinct().collect()}
-    staged = scratch_path(spark, "block-range")
+    staged = table_path(spark, "block-range")  # stays if the replacement fails, as it then holds the only copy
     fresh.hint("rebalance", "block_bucket").write.parquet(staged)
     fresh = spark.read.schema(fresh.schema).parquet(staged)
     emptied -= {r[0] for r in fresh.select("block_bucket").distinct().collect()}
@@ -125,6 +125,7 @@ def write_block_range(rows: DataFrame, output: str, lo: int, hi: int) -> DataFra
     fresh.unionByName(blanks, allowMissingColumns=True).hint("rebalance", "block_bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("block_bucket").parquet(output)
+    discard_at_exit(spark, staged)
     return read_block_range(spark, output, lo, hi) if read_or_none(spark, output) is not None else rows.limit(0)
 
 

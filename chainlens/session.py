@@ -3,7 +3,9 @@
 ``tune`` applies SQL settings that the plans rely on.  ``checkpoint_root``
 returns the shared folder for checkpoints and intermediate tables: the one the
 cluster names in ``spark.checkpoint.dir``.  Only when that is unset (a local
-test session) does it create a private folder of its own.
+test session) does it create a private folder of its own.  Below it,
+``table_path`` names tables that stay and ``scratch_path`` intermediate ones,
+which are deleted when the session's JVM ends.
 """
 
 from __future__ import annotations
@@ -52,6 +54,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 _OWN_ROOT: dict[str, str] = {}
+_SCRATCH: dict[tuple[str, str], str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -78,6 +81,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _OWN_ROOT[app_id]
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the checkpoint root for one intermediate table."""
+def table_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique path under the checkpoint root for a table that outlives the session."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def discard_at_exit(spark: SparkSession, folder: str) -> None:
+    """Delete an existing folder, made by this session, when its JVM ends."""
+    path, fs = hadoop_path(spark, folder)
+    fs.deleteOnExit(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that it lies in."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique path for one intermediate table, deleted when the session's JVM ends."""
+    key = spark.sparkContext.applicationId, checkpoint_root(spark)
+    if key not in _SCRATCH:
+        folder = table_path(spark, "scratch")
+        path, fs = hadoop_path(spark, folder)
+        fs.mkdirs(path)
+        discard_at_exit(spark, folder)
+        _SCRATCH[key] = folder
+    return f"{_SCRATCH[key]}/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,7 @@ from chainlens.config import LOCAL_TIMEZONE, SLOW_BLOCK_SECONDS
 from chainlens.functions.addresses import clean_watchlist
 from chainlens.functions.hexcodec import digits_to_eth, hex_digits, hex_to_long, strip_hash
 from chainlens.functions.timecols import epoch_to_local
-from chainlens.sources.bucket_store import read_or_none
+from chainlens.sources.bucket_store import DEFAULT_BUCKET_WIDTH, read_or_none
 from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA
 from chainlens.streaming.sources import landed_stream, run_until_caught_up
 
@@ -54,27 +54,6 @@ def stream_watchlist_alerts(spark: SparkSession, folder: str, watchlist: DataFra
     return stored.select(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")]) if stored is not None else spark.createDataFrame([], ALERT_SCHEMA)
 
 
-def _pair_neighbours(threshold_s: int):
-    """State function: the two block times of one (n - 1, n) pair, raising once when both are known."""
-
-    def step(key, batches, state):
-        import pandas as pd
-
-        prev_ts, cur_ts, raised = state.get if state.exists else (None, None, False)
-        for pdf in batches:
-            for side, ts in zip(pdf["side"], pdf["ts"]):
-                if side == "cur":
-                    cur_ts = int(ts)
-                else:
-                    prev_ts = int(ts)
-        emit = not raised and prev_ts is not None and cur_ts is not None
-        state.update((prev_ts, cur_ts, raised or emit))
-        if emit and cur_ts - prev_ts > threshold_s:
-            yield pd.DataFrame({"block_number": [int(key[0])], "unix_timestamp": [cur_ts], "unix_prev_timestamp": [prev_ts]})
-
-    return step
-
-
 def stream_slow_block_alerts(
     spark: SparkSession,
     folder: str,
@@ -82,46 +61,46 @@ def stream_slow_block_alerts(
     checkpoint: str,
     threshold_s: int = SLOW_BLOCK_SECONDS,
     tz: str = LOCAL_TIMEZONE,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """An alert for block n once n - 1 and n have both landed (in either order) more
     than ``threshold_s`` apart.
 
-    Each landed block is keyed twice: as block n and as the predecessor of
-    n + 1.  ``applyInPandasWithState`` keeps, per pair of neighbours, the two
-    block times as they arrive (one small state row per block) and raises the
-    alert once when both are known; a landed copy finds its pair already
-    judged and raises nothing new.  The state and the Parquet sink are
-    checkpointed, so a restart resumes without losing or repeating alerts.
+    Each micro-batch stores the times of blocks not seen before, by bucket of
+    block numbers, and compares neighbours of which at least one is new; only
+    the buckets it touches are read.  Copies that land later add nothing.  A
+    replayed batch rewrites its own folders, so a restart repeats no alert.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    times, alerts = f"{output}/times", f"{output}/alerts"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.select(hex_to_long("number").alias("n"), hex_to_long("timestamp").alias("ts")).where("n IS NOT NULL")
+        landed = landed.groupBy("n").agg(F.min("ts").alias("ts")).withColumn("block_bucket", F.floor(F.col("n") / bucket_width).cast("bigint"))
+        stored = read_or_none(spark, times)
+        if stored is not None:
+            landed = landed.join(stored.where(F.col("batch") < batch_id).select("block_bucket", "n"), ["block_bucket", "n"], "left_anti")
+        landed.write.mode("overwrite").partitionBy("block_bucket").parquet(f"{times}/batch={batch_id}")
+        fresh = read_or_none(spark, f"{times}/batch={batch_id}")
+        if fresh is None:
+            return
+        touched = {r[0] + side for r in fresh.select("block_bucket").distinct().collect() for side in (-1, 0, 1)}
+        known = spark.read.parquet(times).where(F.col("block_bucket").isin(sorted(touched)) & (F.col("batch") <= batch_id))
+        before = known.select((F.col("n") + 1).alias("n"), F.col("ts").alias("unix_prev_timestamp"), F.col("batch").alias("prev_batch"))
+        slow = known.join(before, "n").where(
+            (F.greatest("batch", "prev_batch") == batch_id) & (F.col("ts") - F.col("unix_prev_timestamp") > threshold_s)
+        )
+        slow.select(
+            F.col("n").alias("block_number"),
+            epoch_to_local("ts", tz).alias("timestamp"),
+            F.col("ts").alias("unix_timestamp"),
+            "unix_prev_timestamp",
+            (F.col("ts") - F.col("unix_prev_timestamp")).alias("time_diff_in_seconds"),
+        ).write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
 
     blocks = landed_stream(spark, folder, "raw_blocks", RAW_BLOCKS_SCHEMA, max_files_per_trigger)
-    headers = blocks.select(hex_to_long("number").alias("n"), hex_to_long("timestamp").alias("ts"))
-    sides = headers.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("n").alias("block_number"), F.lit("cur").alias("side"), F.col("ts").alias("ts")),
-                F.struct((F.col("n") + 1).alias("block_number"), F.lit("prev").alias("side"), F.col("ts").alias("ts")),
-            )
-        ).alias("s")
-    ).select("s.*")
-    pairs = sides.groupBy("block_number").applyInPandasWithState(
-        _pair_neighbours(threshold_s),
-        "block_number long, unix_timestamp long, unix_prev_timestamp long",
-        "prev_ts long, cur_ts long, raised boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    alerts = pairs.select(
-        "block_number",
-        epoch_to_local("unix_timestamp", tz).alias("timestamp"),
-        "unix_timestamp",
-        "unix_prev_timestamp",
-        (F.col("unix_timestamp") - F.col("unix_prev_timestamp")).alias("time_diff_in_seconds"),
-    )
-    run_until_caught_up(alerts.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    raised = read_or_none(spark, output)
+    run_until_caught_up(blocks.select("number", "timestamp").writeStream.foreachBatch(write_batch), checkpoint)
+    raised = read_or_none(spark, alerts)
     if raised is None:
         return spark.createDataFrame([], SLOW_SCHEMA)
     return raised.select("block_number", "timestamp", "unix_timestamp", "unix_prev_timestamp", "time_diff_in_seconds")
