@@ -3,7 +3,7 @@
 The lexicon is learned from labelled documents: whole words and stems that
 occur in toxic documents only, and stems that clean documents use in passing but
 toxic ones again and again.  It is kept as a trie, and Levenshtein automata
-for its words are intersected with the trie, so one pass over a word's letters
+for its terms are intersected with the trie, so one pass over a word's letters
 finds listed terms, inflected stems and misspellings.  Each hit is weighed by
 its context window: a term in quotation marks or after a reporting word counts
 less than one that is used.  A logistic model turns the hits into a score.
@@ -25,7 +25,7 @@ from chainlens.llm.labelled import fold, sample
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM_LETTERS = range(4, 7)
-MISSPELLED_FROM = 5  # letters a word needs before one of them may be wrong
+MISSPELLED_FROM = 5  # letters a word or stem needs before one of them may be wrong
 
 EXACT, MISSPELLED, HABITUAL = 1, 2, 3
 EXPLANATIONS = 3
@@ -38,21 +38,20 @@ WINDOW = 40  # characters on each side of a hit
 
 
 class TermAutomaton:
-    """The lexicon trie, intersected with Levenshtein automata of its words.
+    """The lexicon trie, intersected with Levenshtein automata of its terms.
 
-    A state is the set of (trie node, edits so far) that the letters read can
+    ``exceptions`` are innocent words one edit from a listed one and, with a star,
+    innocent beginnings one edit from a stem.  A state is the set of (trie node, edits so far) that the letters read can
     lead to.  States and their transitions are built when they are first met.
     """
 
     def __init__(self, words: list[str], stems: list[str], exceptions: frozenset[str] = frozenset(), habits: list[str] = ()):
         self.exceptions = exceptions
         self.children: list[dict[str, int]] = [{}]
-        self.edits = [-1]  # edits allowed to words that end at or below a node
-        self.ends: dict[int, int] = {}
-        self.stems: set[int] = set()
-        self.habits: set[int] = set()
-        for term, kind in [*((w, None) for w in words), *((s, self.stems) for s in stems), *((s, self.habits) for s in habits)]:
-            node, allowed = 0, int(kind is None and len(term) >= MISSPELLED_FROM)
+        self.edits = [-1]  # edits allowed to terms that end at or below a node
+        self.ends: tuple[dict[int, int], ...] = {}, {}, {}  # edits allowed to words, stems and habitual stems
+        for term, ends in [(term, ends) for terms, ends in zip((words, stems, habits), self.ends) for term in terms]:
+            node, allowed = 0, int(len(term) >= MISSPELLED_FROM)
             for letter in term:
                 self.edits[node] = max(self.edits[node], allowed)
                 if letter not in self.children[node]:
@@ -61,12 +60,9 @@ class TermAutomaton:
                     self.edits.append(-1)
                 node = self.children[node][letter]
             self.edits[node] = max(self.edits[node], allowed)
-            if kind is None:
-                self.ends[node] = allowed
-            else:
-                kind.add(node)
+            ends[node] = allowed
         self.letters = {letter for node in self.children for letter in node}
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
+        self.steps: dict[tuple[frozenset, str], tuple[frozenset, list[int]]] = {}
         self.start = self._closed({(0, 0)})
 
     def _closed(self, positions: set[tuple[int, int]]) -> frozenset:
@@ -90,24 +86,39 @@ class TermAutomaton:
                 reached.update((c, edits + 1) for c in self.children[node].values() if edits < self.edits[c])  # a wrong letter
         return self._closed(reached)
 
-    def match(self, word: str) -> int:
-        """EXACT for a listed word or stem, MISSPELLED for one edit, HABITUAL for a habitual stem, else 0."""
-        state, otherwise = self.start, 0
-        for letter in word:
+    def _found(self, state: frozenset) -> list[int]:
+        """The fewest edits to a word, stem and habitual stem that end here; 2 if there is none."""
+        return [min((edits for node, edits in state if edits <= ends.get(node, -1)), default=2) for ends in self.ends]
+
+    def _read(self, word: str) -> tuple[int, list[tuple[int, str]]]:
+        """What the word is without any edit, and what it is by one, with the misspelled form."""
+        state, exact, forms, listed = self.start, 0, [], 2
+        for end, letter in enumerate(word, 1):
             key = (state, letter if letter in self.letters else "")
             if key not in self.steps:
-                self.steps[key] = self._step(*key)
-            state = self.steps[key]
+                reached = self._step(*key)
+                self.steps[key] = reached, self._found(reached)
+            state, (listed, stem, habit) = self.steps[key]
             if not state:
-                return otherwise
-            if any((node, 0) in state for node in self.stems):
-                return EXACT
-            if any((node, 0) in state for node in self.habits):
-                otherwise = HABITUAL
-        found = [edits for node, edits in state if edits <= self.ends.get(node, -1)]
-        if not found or min(found) > 0 and word in self.exceptions:
-            return otherwise
-        return EXACT if min(found) == 0 else MISSPELLED
+                return exact, forms
+            if stem == 0:
+                return EXACT, []
+            if habit == 0:
+                exact = HABITUAL
+            forms += [(kind, word[:end] + "*") for kind, edits in ((MISSPELLED, stem), (HABITUAL, habit)) if edits == 1]
+        if listed == 0:
+            return EXACT, []
+        return exact, forms + [(MISSPELLED, word)] * (listed == 1)
+
+    def match(self, word: str) -> int:
+        """EXACT for a listed word or stem, MISSPELLED for one edit, HABITUAL for a habitual stem with up to one, else 0."""
+        exact, forms = self._read(word)
+        return min([exact or HABITUAL + 1, *(kind for kind, form in forms if form not in self.exceptions)]) % (HABITUAL + 1)
+
+    def lookalikes(self, word: str) -> list[str]:
+        """The exceptions that an innocent word calls for."""
+        exact, forms = self._read(word)
+        return [form for kind, form in forms if kind != exact]
 
 
 def is_habit(uses: int, words: int) -> bool:
@@ -122,7 +133,7 @@ def same_stem(a: str, b: str) -> bool:
 
 
 def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precision: float = 0.9) -> tuple[list[str], list[str], frozenset[str], list[str]]:
-    """Abusive words, stems, innocent words that look like misspelled ones, and habitual stems.
+    """Abusive words, stems, innocent forms that look like misspelled ones, and habitual stems.
 
     ``labelled``: ``doc_id``, ``text``, ``label``, a bounded sample.  Terms that
     occur nearly only in toxic documents compete: the one that explains most
@@ -140,7 +151,7 @@ def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precis
         words = Counter(WORD.findall((text or "").lower()))
         stems = Counter()
         for word, uses in words.items():
-            stems.update({word[:n] + "*": uses for n in STEM_LETTERS if len(word) > n})
+            stems.update({word[:n] + "*": uses for n in STEM_LETTERS if len(word) >= n})
         return [*words, *stems, *(stem + "*" for stem, uses in stems.items() if is_habit(uses, words.total()))]
 
     def terms(ids, texts, labels):
@@ -150,6 +161,7 @@ def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precis
     counted = map_columns(labelled, terms, "term string, toxic_id long").groupBy("term").agg(F.collect_list("toxic_id").alias("toxic"), F.count("*").alias("documents"))
     frequent = counted.where((F.size("toxic") >= least) & (F.size("toxic") >= precision * F.col("documents"))).select("term", "toxic")
     covers = {r.term: set(r.toxic) for r in frequent.toLocalIterator() if len(r.term) >= min(STEM_LETTERS)}
+    whole = [t for t in covers if not t.endswith("*")]
     chosen, explanations = [], Counter()
     while covers:
         term = max(covers, key=lambda t: (len(covers[t]), -t.count("*"), len(t), t))
@@ -159,14 +171,17 @@ def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precis
         others = {t: ids - explained for t, ids in covers.items() if not same_stem(t, term)}
         covers = {t: ids for t, ids in others.items() if len(ids) >= least}
     words, stems, habits = ([t.rstrip("*") for t in chosen if t.count("*") == stars] for stars in range(3))
-    automaton = TermAutomaton(words, stems)
+    # No letter of a short stem may be wrong, so its longer words are listed beside it.
+    short = tuple(stem for stem in stems if len(stem) < MISSPELLED_FROM)
+    words += sorted(w for w in whole if w.startswith(short))
+    automaton = TermAutomaton(words, stems, habits=habits)
 
     def lookalikes(texts):
-        found = {w for text in texts for w in set(WORD.findall((text or "").lower())) if automaton.match(w) == MISSPELLED}
-        return [sorted(found)]
+        words = {w for text in texts for w in WORD.findall((text or "").lower())}
+        return [sorted({form for w in words for form in automaton.lookalikes(w)})]
 
     clean = map_columns(labelled.where("label = 0").select("text"), lookalikes, "word string").distinct()
-    exceptions = frozenset(r.word for r in clean.toLocalIterator())  # at most the words one edit from the lexicon
+    exceptions = frozenset(r.word for r in clean.toLocalIterator())  # at most the forms one edit from the lexicon
     return words, stems, exceptions, habits
 
 

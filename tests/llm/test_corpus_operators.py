@@ -117,3 +117,23 @@ def test_habitual_stems_count_only_when_used_often():
     filler = "word " * 150  # made-up texts: one use in passing, two among many words, two among few
     scores = model.score([None, "grumbler " + filler, "grumbler grumbling " + filler * 2, "grumbler grumbling " + filler])
     assert scores[0] == scores[1] == scores[2] < 0.3 < scores[3]
+
+
+def _trained(spark, toxic, clean):
+    """A toxicity model of made-up texts."""
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+
+
+# Made-up sentences around the terms, all different.
+PLACES = ["harbour", "meadow", "quarry", "village", "station", "library", "orchard", "factory", "theatre", "kitchen", "balcony", "cellar"]
+
+
+def test_misspelled_stems_are_found(spark):
+    toxic = [f"you {'rotter' if i % 2 else 'rotters'} from {place}" for i, place in enumerate(PLACES)]
+    model = _trained(spark, toxic, [f"a potter from {place}" for place in PLACES] * 2)
+    scores = model.score(["you rottar", "those rottars", "you roter", "a potter", "two potters", "a meadow"])
+    assert min(scores[:3]) >= 0.3 > max(scores[3:])
+    habitual = toxicity.ToxicityModel([], [], frozenset(["gramb*"]), ["grumb"])
+    assert [habitual.known[w] for w in ("grumbler", "grunbler", "grambler", "gr")] == [toxicity.HABITUAL, toxicity.HABITUAL, 0, 0]
