@@ -24,6 +24,8 @@ from chainlens.llm.arrow import Memo, map_columns
 from chainlens.llm.labelled import fold, sample
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Words joined by single digits or signs, as in "id1ot" or "st*pid".
+JOINED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?:[^\w\s]|[\d_])[^\W\d_]++)+")
 STEM_LETTERS = range(4, 7)
 MISSPELLED_FROM = 5  # letters a word or stem needs before one of them may be wrong
 
@@ -37,6 +39,20 @@ QUOTES = "\"'“”„«»‘’"
 WINDOW = 40  # characters on each side of a hit
 
 
+def disguised(text: str) -> list[tuple[int, int]]:
+    """Where two neighbouring words are joined by one digit or sign, which may stand for or between letters of a term."""
+    places = []
+    for joined in JOINED.finditer(text):
+        words = [m.span() for m in WORD.finditer(text, *joined.span())]
+        places += [(start, end) for (start, _), (_, end) in zip(words, words[1:])]
+    return places
+
+
+def readings(text: str) -> set[str]:
+    """All words of a text, and those that a digit or sign may disguise."""
+    return {*WORD.findall(text), *(text[start:end] for start, end in disguised(text))}
+
+
 class TermAutomaton:
     """The lexicon trie, intersected with Levenshtein automata of its terms.
 
@@ -177,7 +193,7 @@ def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precis
     automaton = TermAutomaton(words, stems, habits=habits)
 
     def lookalikes(texts):
-        words = {w for text in texts for w in WORD.findall((text or "").lower())}
+        words = {w for text in texts for w in readings((text or "").lower())}
         return [sorted({form for w in words for form in automaton.lookalikes(w)})]
 
     clean = map_columns(labelled.where("label = 0").select("text"), lookalikes, "word string").distinct()
@@ -208,18 +224,25 @@ class ToxicityModel:
         lower = (text or "").lower()
         words = WORD.findall(lower)
         kinds = Counter(map(self.known.__getitem__, words))
+        hidden = [(place, kind) for place in disguised(lower) if (kind := self._hidden(lower[slice(*place)]))]
+        kinds.update(kind for _, kind in hidden)
         counted = {kind for kind in kinds if kind and (kind != HABITUAL or is_habit(kinds[kind], len(words)))}
         if not counted:
             return [1.0, 0.0, 0.0, 0.0]
-        hits = [self._weight(lower, m) for m in WORD.finditer(lower) if self.known[m[0]] in counted]
+        found = [*((m.span(), self.known[m[0]]) for m in WORD.finditer(lower)), *hidden]
+        hits = [self._weight(lower, *place, kind) for place, kind in found if kind in counted]
         return [1.0, max(hits), float(np.log1p(sum(hits))), min(1.0, 100 * sum(hits) / len(words) / 10)]
 
-    def _weight(self, text: str, hit: re.Match) -> float:
-        before, after = text[max(0, hit.start() - WINDOW) : hit.start()], text[hit.end() : hit.end() + WINDOW]
+    def _hidden(self, joined: str) -> int:
+        """What two joined words are together, if neither is a hit by itself."""
+        return 0 if any(self.known[w] for w in WORD.findall(joined)) else self.known[joined]
+
+    def _weight(self, text: str, start: int, end: int, kind: int) -> float:
+        before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
         opened = any(before.count(q) % 2 or q in "“„«‘" and q in before for q in QUOTES if q in before)
         quoted = opened and any(q in after for q in QUOTES)
         reported = REPORTING.search(before) is not None
-        return (0.8 if self.known[hit[0]] == MISSPELLED else 1.0) * (0.3 if quoted and reported else 0.6 if quoted or reported else 1.0)
+        return (0.8 if kind == MISSPELLED else 1.0) * (0.3 if quoted and reported else 0.6 if quoted or reported else 1.0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         x = np.array([self.features(t) for t in texts]).reshape(-1, 4)

@@ -137,3 +137,11 @@ def test_misspelled_stems_are_found(spark):
     assert min(scores[:3]) >= 0.3 > max(scores[3:])
     habitual = toxicity.ToxicityModel([], [], frozenset(["gramb*"]), ["grumb"])
     assert [habitual.known[w] for w in ("grumbler", "grunbler", "grambler", "gr")] == [toxicity.HABITUAL, toxicity.HABITUAL, 0, 0]
+
+
+def test_terms_disguised_by_a_digit_or_sign_are_found():
+    model = toxicity.ToxicityModel(["rotter"], ["scoun"], frozenset())
+    # Made-up texts.
+    found = model.score(["you r0tter", "you rot*er", "you-r.otter-there", "two sc0undrels", "rot_ter"])
+    clean = model.score(["r0t73r", "ro tter", "rot, er", "a-b.c", "x1y " * 1000])
+    assert min(found) >= 0.3 > max(clean)
