@@ -11,7 +11,6 @@ less than one that is used.  A logistic model turns the hits into a score.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 
@@ -22,6 +21,7 @@ from pyspark.sql.types import DoubleType
 
 from chainlens.llm.arrow import Memo, map_columns
 from chainlens.llm.labelled import fold, sample
+from chainlens.llm.simhash_dedup import fingerprint
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Words joined by single digits or signs, as in "id1ot" or "st*pid".
@@ -37,6 +37,14 @@ HABIT_USES, HABIT_WORDS = 2, 100  # habitual stems count from two uses on, if at
 REPORTING = re.compile(r"\b(said|says|wrote|writes|quoted?|called|the word|the term|dijo|llamó|a dit|le mot|sagte|schrieb|das Wort)\b", re.I)
 QUOTES = "\"'“”„«»‘’"
 WINDOW = 40  # characters on each side of a hit
+NEAR_BITS = 6  # texts whose fingerprints differ in no more bits say the same
+
+
+def context(text: str, start: int, end: int) -> tuple[bool, bool]:
+    """Whether a word stands in quotation marks, and whether a reporting word is before it."""
+    before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
+    opened = any(before.count(q) % 2 or q in "“„«‘" and q in before for q in QUOTES if q in before)
+    return opened and any(q in after for q in QUOTES), REPORTING.search(before) is not None
 
 
 def disguised(text: str) -> list[tuple[int, int]]:
@@ -148,7 +156,14 @@ def same_stem(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
-def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precision: float = 0.9) -> tuple[list[str], list[str], frozenset[str], list[str]]:
+def first_alike(fingerprints: dict[int, int]) -> dict[int, int]:
+    """For each document the first one with nearly its fingerprint."""
+    ids = sorted(fingerprints)
+    bits = np.array([fingerprints[i] for i in ids], np.int64).view(np.uint64)
+    return {i: ids[int((np.bitwise_count(bits ^ own) <= NEAR_BITS).argmax())] for i, own in zip(ids, bits)}
+
+
+def learn_terms(labelled: DataFrame, least: int = 5, precision: float = 0.9) -> tuple[list[str], list[str], frozenset[str], list[str]]:
     """Abusive words, stems, innocent forms that look like misspelled ones, and habitual stems.
 
     ``labelled``: ``doc_id``, ``text``, ``label``, a bounded sample.  Terms that
@@ -156,19 +171,21 @@ def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precis
     documents is taken first, then the one that explains most of the rest, so
     words that merely accompany abusive ones are left out.  A document counts as
     explained once ``EXPLANATIONS`` terms of different stems are found in it.
-    A term has to explain ``least`` documents and this ``share`` of the toxic ones,
-    so that words repeated in copies of a few documents do not count.
+    A term has to explain ``least`` documents of different texts, so that words
+    repeated in copies of a few documents do not count.  Only uses outside
+    quotation and reporting count, so clean documents may quote a term.
     """
 
-    least = max(least, math.ceil(share * labelled.where("label = 1").count()))
-
     def terms_of(text):
         """Words, stems with one star, and those used often with two."""
-        words = Counter(WORD.findall((text or "").lower()))
+        lower = (text or "").lower()
+        places = [m.span() for m in WORD.finditer(lower)]
+        aside = REPORTING.search(lower) or any(q in lower for q in QUOTES)
+        words = Counter(lower[start:end] for start, end in places if not (aside and any(context(lower, start, end))))
         stems = Counter()
         for word, uses in words.items():
             stems.update({word[:n] + "*": uses for n in STEM_LETTERS if len(word) >= n})
-        return [*words, *stems, *(stem + "*" for stem, uses in stems.items() if is_habit(uses, words.total()))]
+        return [*words, *stems, *(stem + "*" for stem, uses in stems.items() if is_habit(uses, len(places)))]
 
     def terms(ids, texts, labels):
         rows = [(term, doc_id if label else None) for doc_id, text, label in zip(ids, texts, labels) for term in terms_of(text)]
@@ -176,7 +193,10 @@ def learn_terms(labelled: DataFrame, least: int = 5, share: float = 0.03, precis
 
     counted = map_columns(labelled, terms, "term string, toxic_id long").groupBy("term").agg(F.collect_list("toxic_id").alias("toxic"), F.count("*").alias("documents"))
     frequent = counted.where((F.size("toxic") >= least) & (F.size("toxic") >= precision * F.col("documents"))).select("term", "toxic")
-    covers = {r.term: set(r.toxic) for r in frequent.toLocalIterator() if len(r.term) >= min(STEM_LETTERS)}
+    prints = map_columns(labelled.where("label = 1").select("doc_id", "text"), lambda ids, texts: (ids, [fingerprint(t) for t in texts]), "id long, bits long")
+    alike = first_alike({r.id: r.bits for r in prints.collect()})
+    covers = {r.term: {alike[i] for i in r.toxic} for r in frequent.toLocalIterator() if len(r.term) >= min(STEM_LETTERS)}
+    covers = {t: ids for t, ids in covers.items() if len(ids) >= least}
     whole = [t for t in covers if not t.endswith("*")]
     chosen, explanations = [], Counter()
     while covers:
@@ -238,10 +258,7 @@ class ToxicityModel:
         return 0 if any(self.known[w] for w in WORD.findall(joined)) else self.known[joined]
 
     def _weight(self, text: str, start: int, end: int, kind: int) -> float:
-        before, after = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
-        opened = any(before.count(q) % 2 or q in "“„«‘" and q in before for q in QUOTES if q in before)
-        quoted = opened and any(q in after for q in QUOTES)
-        reported = REPORTING.search(before) is not None
+        quoted, reported = context(text, start, end)
         return (0.8 if kind == MISSPELLED else 1.0) * (0.3 if quoted and reported else 0.6 if quoted or reported else 1.0)
 
     def score(self, texts: list[str | None]) -> np.ndarray:

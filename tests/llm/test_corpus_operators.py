@@ -145,3 +145,13 @@ def test_terms_disguised_by_a_digit_or_sign_are_found():
     found = model.score(["you r0tter", "you rot*er", "you-r.otter-there", "two sc0undrels", "rot_ter"])
     clean = model.score(["r0t73r", "ro tter", "rot, er", "a-b.c", "x1y " * 1000])
     assert min(found) >= 0.3 > max(clean)
+
+
+def test_quoted_and_rare_terms_are_learned(spark):
+    # Made-up texts: clean ones quote one term, and few of many toxic ones hold the other.
+    toxic = [f"you rotter from {a} and {b}" for a in PLACES for b in PLACES] * 2 + [f"a blighter in {a} near {b}" for a, b in zip(PLACES[:6], PLACES[3:])]
+    clean = [f"they wrote \"rotter\" on the {a} of {b}" for a in PLACES for b in PLACES] + [f"you and a friend from {a} in {b} near {a}" for a in PLACES for b in PLACES]
+    words, stems, _, _ = _trained(spark, toxic, clean).terms
+    assert {"rotter", "blighter"} <= {*words} and not {"harbour", "wrote", "friend"} & {*words}
+    copies = _trained(spark, ["a blighter in the meadow near a quarry"] * 20, clean)
+    assert copies.terms[0] == copies.terms[1] == []
