@@ -102,9 +102,20 @@ def deduplicate(
 
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without the copies that ``deduplicate`` finds."""
-    copies = deduplicate(docs, id_column, text_column).where(~F.col("kept")).select(F.col(id_column).alias("copy_id")).distinct()
-    return docs.join(copies, docs[id_column].eqNullSafe(F.col("copy_id")), "left_anti")
+    """One row of ``docs`` for each text that ``deduplicate`` tells apart.
+
+    Rows are told apart by id and digest, so different texts may share an id or
+    have none.  Of several rows with the id that stays, the longest text does.
+    """
+    found = deduplicate(docs, id_column, text_column)
+    rows = found.groupBy(F.col(id_column).alias("copy_id"), F.col("digest").alias("copy_digest")).agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
+    several = rows.where("stays and rows > 1")
+    digest = sha256(without_white_space(docs[text_column]))
+    same = docs[id_column].eqNullSafe(F.col("copy_id")) & (digest == F.col("copy_digest"))
+    single = docs.join(rows.where("not stays or rows > 1"), same, "left_anti")
+    # One row of each of these, aggregated so that no task holds a whole group.
+    tied = docs.join(several, same, "left_semi").select(F.struct("*").alias("row"), F.col(id_column).alias("id"), without_white_space(F.col(text_column)).alias("bare"), F.length(F.coalesce(text_column, F.lit(""))).alias("length"))
+    return single.unionByName(tied.groupBy("id", "bare").agg(F.max_by("row", "length").alias("row")).select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

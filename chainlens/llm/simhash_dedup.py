@@ -134,24 +134,32 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: in
     share fingerprint zero and link like any other.  Rows with a null id get
     the component of their fingerprint.  Other columns are ignored.
     """
+    return _grouped(docs, shingle_words, threshold, id_column, text_column).select(F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, threshold: int, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``text_hash``, ``fingerprint`` and ``component_id`` of each row."""
     spark = docs.sparkSession
     path = scratch_path(spark, "fingerprints")
-    texts = docs.select(F.col(id_column).cast("long"), text_column)
-    map_columns(texts, lambda ids, texts: (ids, [fingerprint(t, shingle_words) for t in texts]), "id long, fingerprint long").write.parquet(path)
+    texts = docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), text_column)
+    map_columns(texts, lambda ids, hashes, texts: (ids, hashes, [fingerprint(t, shingle_words) for t in texts]), "id long, text_hash long, fingerprint long").write.parquet(path)
     rows = spark.read.parquet(path)
     # Equal fingerprints form one node, named by its smallest id.
     nodes = rows.groupBy("fingerprint").agg(F.min("id").alias("node"))
     pairs = close_pairs(nodes.where("node is not null"), threshold)
     components = connected_components(pairs, nodes.select("node"))
     labels = nodes.join(components, "node", "left").select("fingerprint", F.col("component").alias("component_id"))
-    return rows.join(labels, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return rows.join(labels, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group, or no id."""
-    groups = group_near_duplicates(docs, shingle_words, threshold, id_column, text_column)
-    copies = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("copy_id")).distinct()
-    return docs.join(copies, docs[id_column] == F.col("copy_id"), "left_anti")
+    """The rows of ``docs`` that have the smallest id of their group, or no id.
+
+    Different texts may share an id; each is judged by its own group.
+    """
+    groups = _grouped(docs, shingle_words, threshold, id_column, text_column)
+    copies = groups.where("id != component_id").select(F.col("id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
+    return docs.join(copies, (docs[id_column] == F.col("copy_id")) & (F.xxhash64(docs[text_column]) == F.col("copy_hash")), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

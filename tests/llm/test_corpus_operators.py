@@ -33,6 +33,15 @@ def test_exact_copies(spark, digest):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 5, 6, 7]
 
 
+def test_one_row_of_each_text_stays_with_shared_and_missing_ids(spark):
+    rows = [(None, "one"), (None, "two"), (1, "one"), (2, "three"), (2, "one"), (3, "four"), (3, "four"), (3, "fo ur"), (None, "five"), (None, "five"), (4, None), (4, "")]
+    left = exact_dedup.drop_copies(spark.createDataFrame([(i, t, {"a": 1}) for i, t in rows], "doc_id long, text string, extra map<string,int>"))
+    found = sorted((r.doc_id or 0, r.text or "") for r in left.collect())
+    assert found == [(0, "five"), (0, "two"), (1, "one"), (2, "three"), (3, "fo ur"), (4, "")]
+    near = spark.createDataFrame([(1, "One two"), (2, "one  two"), (2, "another text of its own")], "doc_id long, text string")
+    assert sorted(r.text for r in simhash_dedup.drop_near_duplicates(near).collect()) == ["One two", "another text of its own"]
+
+
 def test_fingerprint_pairs_equal_brute_force(spark):
     rng = random.Random(5)
     words = {rng.getrandbits(64) for _ in range(60)} | {0, 2**64 - 1}
