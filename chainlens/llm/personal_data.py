@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -200,7 +202,7 @@ def _windows(text: str) -> list[tuple[int, int]]:
 def find_spans(texts: list[str | None]) -> list[tuple[list[Span], list[Span]]]:
     """For each text the spans of the patterns, and those with what the field adds.
 
-    A span of the field that touches one of the patterns is dropped.
+    Words that a pattern's span touches are cut out of the field's spans.
     """
     found, words, owners = [], [], []
     for k, text in enumerate(texts):
@@ -210,8 +212,12 @@ def find_spans(texts: list[str | None]) -> list[tuple[list[Span], list[Span]]]:
         for window in windows:
             words.append([(m.start(), m.end()) for m in WORD.finditer(text, *window)])
             owners.append(k)
+    # Where the patterns' spans start, and how far those up to each one reach.
+    reaches = [([a for a, _, _ in base], list(accumulate((b for _, _, b in base), max))) for base, _ in found]
     states = trained_field().decode([[texts[k][a:b] for a, b in own] for k, own in zip(owners, words)])
     for k, own, state in zip(owners, words, states):
+        starts, reach = reaches[k]
+        state = [0 if s and (before := bisect_left(starts, end)) and reach[before - 1] > start else s for s, (start, end) in zip(state, own)]
         t = 0
         while t < len(own):
             first = t
@@ -220,7 +226,7 @@ def find_spans(texts: list[str | None]) -> list[tuple[list[Span], list[Span]]]:
             if state[first]:
                 start, end = own[first][0], own[t][1]
                 end -= len(texts[k][start:end]) - len(texts[k][start:end].rstrip(".,;:!?"))
-                if not any(a < end and start < b for a, _, b in found[k][0]):
+                if any(map(str.isalnum, texts[k][start:end])):
                     found[k][1].append((start, int(state[first]) - 1, end))
             t += 1
     return [(base, sorted(base + added)) for base, added in found]

@@ -80,3 +80,11 @@ def test_personal_data_spans(spark, docs):
     assert len(found) == len(TEXTS) + 2 and all(r.spans == "" for r in found if r.doc_id in (0, 1, 2))
     masked = spark.createDataFrame([(text,), (None,), ("clean",)], "text string").select(personal_data.redacted("text").alias("t")).collect()
     assert masked[0].t.startswith("Mail <email>, <ip> or 999.1.1.1; <phone> <card> ok.") and [r.t for r in masked[1:]] == [None, "clean"]
+
+
+def test_neighbours_of_well_formed_numbers_are_found():
+    # Invented numbers.
+    text = "call +49 30 1234567\n(555) 123-4567\n+49 30 7654321 today"
+    base, every = personal_data.find_spans([text])[0]
+    assert [text[a:b] for a, _, b in base] == ["+49 30 1234567", "+49 30 7654321"]
+    assert [text[a:b] for a, _, b in every] == ["+49 30 1234567", "(555) 123-4567", "+49 30 7654321"]
