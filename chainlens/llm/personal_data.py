@@ -33,7 +33,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-SIGN = re.compile(r"[0-9@]+|\bdot\b|\bpunkt\b|\bpunto\b|\barroba\b|[(\[]at[)\]]")
+SIGN = re.compile(r"[0-9@]+|\bdot\b|\bpunkt\b|\bpunto\b|\barroba\b|[(\[]at[)\]]", re.IGNORECASE)
 AROUND = 60  # characters on each side of a sign that the random field reads
 WORD = re.compile(r"\S+")
 CUES = frozenset("at dot punkt punto arroba com org net mail email phone call tel telefon ring number fax card visa host server".split())

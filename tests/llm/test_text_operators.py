@@ -88,3 +88,10 @@ def test_neighbours_of_well_formed_numbers_are_found():
     base, every = personal_data.find_spans([text])[0]
     assert [text[a:b] for a, _, b in base] == ["+49 30 1234567", "+49 30 7654321"]
     assert [text[a:b] for a, _, b in every] == ["+49 30 1234567", "(555) 123-4567", "+49 30 7654321"]
+
+
+def test_spelled_out_addresses_are_found_in_any_case():
+    # Invented addresses.
+    for address in ("anna at example dot com", "j.smith (at) example.org"):
+        lower, upper = ([text[a:b] for a, _, b in personal_data.find_spans([text])[0][1]] for text in (f"Please write to {address}", f"PLEASE WRITE TO {address.upper()}"))
+        assert lower == [address] and upper == [address.upper()]
