@@ -78,6 +78,15 @@ def test_vector_links_equal_brute_force(spark):
     assert found == {i: (links[i], root[i]) if i < len(x) else (0, i) for i in range(len(rows))}
 
 
+def test_pairs_at_the_radius_are_linked_by_one_block():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        u, v = (rng.normal(size=(2, 1, 16)) / 4).astype(np.float32)
+        radii = np.array([((u[:, :8] - v[:, :8]) ** 2).sum(axis=1)[0], 9.0])
+        first, second = ([0], u.astype(float), u), ([1], v.astype(float), v)
+        assert sum(len(i) for block in (0, 1) for i, _ in embedding_dedup._links(first, second, False, block, [0, 8, 16], radii, -9)) == 1
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(2)
