@@ -11,72 +11,17 @@ finds its place by its rank among the documents of its length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlens.llm.arrow import Memo, map_columns
+from chainlens.llm.arrow import map_columns
+from chainlens.llm.word_bpe import shared_encoder
 from chainlens.session import scratch_path
 
 END_OF_DOCUMENT = 1
-MARK = "\0"  # one token, never part of another
-#: Letters and the signs after them are tokens of their own (but for apostrophes).
-WITH_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
-
-
-class WordEncoder:
-    """A tokenizer that never joins words, called once per distinct word.
-
-    Splitting at blanks and line ends is exact for tokenizers that drop white
-    space before they merge.  The ids come as little-endian unsigned 32-bit
-    integers.  Strings of special tokens in a text are ordinary text.
-    """
-
-    def __init__(self, definition: str):
-        self.definition = definition
-        self._prepare()
-
-    def _prepare(self) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(self.definition)
-        self.tokenizer.encode_special_tokens = True
-        self.split = re.compile("[ \n]+").split
-        self.words = Memo(lambda word: self._encode(word).tobytes())
-        (self.mark,) = self._encode(MARK).tolist()
-
-    def __getstate__(self):
-        return {"definition": self.definition}
-
-    def __setstate__(self, state):
-        self.definition = state["definition"]
-        self._prepare()
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def encode(self, text: str) -> bytes:
-        words = self.split(text)
-        unknown, joined = set(), []
-        for word in {word for word in set(words) if word not in self.words and MARK not in word}:
-            if parts := WITH_SIGNS.fullmatch(word):
-                joined.append(parts)
-                unknown.update(part for part in parts.groups() if part not in self.words)
-            else:
-                unknown.add(word)
-        if unknown:
-            # One call for all of them, with a mark between.
-            ids = self._encode(f" {MARK} ".join(unknown))
-            ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-            self.words.learn(unknown, [ids[start:end].tobytes() for start, end in zip([0, *(e + 1 for e in ends)], ends)])
-        if joined:
-            self.words.learn([parts[0] for parts in joined], [self.words[parts[1]] + self.words[parts[2]] for parts in joined])
-        return b"".join(map(self.words.__getitem__, words))
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, sequence_length: int = 4096, keep_ids: bool = False) -> DataFrame:
@@ -84,19 +29,17 @@ def tokenise(docs: DataFrame, tokenizer_file: str, sequence_length: int = 4096,
 
     One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and
     ``ids_crc32``, with ``ids`` (array of int) on request.  Null counts as empty:
-    such a document is its end mark.
+    such a document is its end mark.  Strings of special tokens are ordinary text.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
-    end_mark, step = array("I", [END_OF_DOCUMENT]).tobytes(), 4 * sequence_length
+    encoder = shared_encoder(docs, tokenizer_file, special_tokens=False)
 
     def cut(keys, texts):
         rows = []
-        for key, text in zip(keys, texts):
-            ids = encoder.value.encode(text or "") + end_mark
-            for piece, at in enumerate(range(0, len(ids), step)):
-                part = ids[at : at + step]
-                rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), *([np.frombuffer(part, "<i4")] if keep_ids else [])))
+        for key, ids in zip(keys, encoder.value.encode(texts)):
+            ids = np.append(ids, np.int32(END_OF_DOCUMENT)).astype("<i4")
+            for piece, start in enumerate(range(0, len(ids), sequence_length)):
+                part = ids[start : start + sequence_length]
+                rows.append((key, piece, start, len(part), zlib.crc32(part), *([part] if keep_ids else [])))
         return list(zip(*rows)) or [[]] * (5 + keep_ids)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids

@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
 import tiktoken
 
-from chainlens.llm import byte_bpe, page_text, personal_data, url_filter
+from chainlens.llm import byte_bpe, page_text, personal_data, url_filter, word_bpe
 
 # Odd texts, made up: null, empty, white space, long words, signs, many scripts.
 TEXTS = [None, "", " ", "\n\n  a  b\t", "don't stop!!", "x" * 5000, "a b " * 20000, "čaj 漢字 😀 ٣½ \x00 end ", "1" * 3000, "@" * 500, "a@" * 500]
@@ -95,3 +96,38 @@ def test_spelled_out_addresses_are_found_in_any_case():
     for address in ("anna at example dot com", "j.smith (at) example.org"):
         lower, upper = ([text[a:b] for a, _, b in personal_data.find_spans([text])[0][1]] for text in (f"Please write to {address}", f"PLEASE WRITE TO {address.upper()}"))
         assert lower == [address] and upper == [address.upper()]
+
+
+def test_word_ids_equal_those_of_tokenizers(spark, docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    encoded = word_bpe.encode_texts(docs, path)
+    got = {r.doc_id: r.ids for r in encoded.collect()}
+    want = {**dict(enumerate(TEXTS)), None: "no id"}
+    assert got == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in want.items()}
+    decoded = {r.doc_id: r.text for r in word_bpe.decode_ids(encoded, path).collect()}
+    assert decoded == {i: library.decode(ids, skip_special_tokens=False) for i, ids in got.items()}
+    digests = word_bpe.token_digests(docs, path).where("doc_id = 4").first()
+    assert digests.n_tokens == len(got[4]) and digests.ids_sha256 == hashlib.sha256(" ".join(map(str, got[4])).encode()).hexdigest()
+    assert word_bpe.token_digests(docs.limit(0), path).count() == 0
+
+
+def test_word_ids_of_random_texts():
+    """Made-up strings of letters, marks and signs of many scripts, special tokens and long runs."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library, rng = Tokenizer.from_str(definition), random.Random(7)
+    signs = [*"abcdehinorstABCDEé ü'’ßİ̀ \t\n\0 0123½٣!?.,-<|>中文かな각힣😀", "<|endoftext|>", "the", "'ll", "֋", " "]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(4000)]
+    texts += ["".join(chr(rng.choice([rng.randrange(1, 0xD800), rng.randrange(0xE000, 0x30000)])) for _ in range(30)) for _ in range(2000)]
+    texts += ["a" * 3000, "".join(rng.choices("abcdefgh", k=20000)), "ab" * 20 + "!" * 50]
+    found = word_bpe.WordEncoder(definition, entries=500).encode(texts)
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    plain = next(word_bpe.WordEncoder(definition, special_tokens=False).encode(["<|endoftext|>"])).tolist()
+    library.encode_special_tokens = True
+    assert plain == library.encode("<|endoftext|>", add_special_tokens=False).ids
