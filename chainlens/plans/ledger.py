@@ -153,9 +153,11 @@ def restrict_to_blocks(raw: RawTables, lo: int, hi: int) -> RawTables:
 
     def within(col: str):
         inside = hex_to_long(col).between(lo, hi)
-        # Quantities of one length sort like their numbers, so the text bounds let Parquet skip row groups.
+        # Quantities of one length sort like their numbers, so text bounds let Parquet skip row groups.
+        # Capital digits sort before small ones; other spellings (0X, leading zeros) are left to the exact test.
         if 0 <= lo <= hi and len(hex(lo)) == len(hex(hi)):
-            inside = F.col(col).between(hex(lo), hex(hi)) & inside
+            usual = F.col(col).between(f"0x{lo:X}", hex(hi))
+            inside = (usual | F.col(col).startswith("0x0") | F.col(col).startswith("0X")) & inside
         return inside
 
     return RawTables(

@@ -2,9 +2,9 @@
 
 ``spark.read.format("chain_rpc")`` with options ``table`` (``raw_blocks``,
 ``raw_receipts`` or ``raw_logs``), ``from_block``, ``to_block`` (inclusive),
-``blocks_per_partition`` and either ``url`` (an HTTP JSON-RPC endpoint) or
-``replay`` (a folder of recorded responses).  For logs, ``address`` and
-``topic0`` narrow the request on the node side.
+``blocks_per_partition`` and ``url`` (an HTTP JSON-RPC endpoint).  For logs,
+``address`` and ``topic0`` narrow the request on the node side.  A subclass of
+the data source may send requests elsewhere through its own ``transport``.
 
 The block range is fixed before planning and cut into slices, one input
 partition each, so the fetch runs in parallel across executors, a retried
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import time
 import urllib.request
 from dataclasses import dataclass
@@ -37,11 +36,6 @@ def block_slices(lo: int, hi: int, size: int) -> list[tuple[int, int]]:
     return [(start, min(start + size - 1, hi)) for start in range(lo, hi + 1, size)]
 
 
-def request_key(method: str, params: list) -> str:
-    """Canonical text of one request, the key of a recorded response."""
-    return json.dumps([method, params], sort_keys=True, separators=(",", ":"))
-
-
 class HttpTransport:
     def __init__(self, url: str, timeout_s: float = 30.0):
         self.url = url
@@ -59,33 +53,6 @@ class HttpTransport:
         return answer.get("result")
 
 
-class ReplayTransport:
-    """Answers requests from recorded responses: JSON-lines files of ``{"key": ..., "result": ...}``."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        self._answers: dict[str, object] | None = None
-
-    def _load(self) -> dict[str, object]:
-        if self._answers is None:
-            answers = {}
-            for name in sorted(os.listdir(self.folder)):
-                if name.endswith(".jsonl"):
-                    with open(os.path.join(self.folder, name)) as fh:
-                        for line in fh:
-                            rec = json.loads(line)
-                            answers[rec["key"]] = rec["result"]
-            self._answers = answers
-        return self._answers
-
-    def call(self, method: str, params: list):
-        key = request_key(method, params)
-        answers = self._load()
-        if key not in answers:
-            raise KeyError(f"no recorded response for {key}")
-        return answers[key]
-
-
 def with_retries(transport, method: str, params: list, attempts: int, backoff_s: float):
     for attempt in range(1, attempts + 1):
         try:
@@ -129,17 +96,16 @@ def answered(transport, method: str, params: list, attempts: int, backoff_s: flo
 
 
 class ChainRpcReader(DataSourceReader):
-    def __init__(self, options: dict):
+    """Reads one raw table through ``transport``, whose ``call(method, params)`` answers a request."""
+
+    def __init__(self, options: dict, transport):
+        self.transport = transport
         self.table = options.get("table", "raw_blocks")
         if self.table not in SCHEMAS:
             raise ValueError(f"table must be one of {sorted(SCHEMAS)}")
         self.lo = int(options["from_block"])
         self.hi = int(options["to_block"])
         self.size = int(options.get("blocks_per_partition", "100"))
-        self.url = options.get("url")
-        self.replay = options.get("replay")
-        if not self.url and not self.replay:
-            raise ValueError("set url or replay")
         self.attempts = int(options.get("max_attempts", "5"))
         self.backoff_s = float(options.get("backoff_seconds", "0.5"))
         self.address = options.get("address")
@@ -148,11 +114,8 @@ class ChainRpcReader(DataSourceReader):
     def partitions(self):
         return [BlockSlice(lo, hi) for lo, hi in block_slices(self.lo, self.hi, self.size)]
 
-    def _transport(self):
-        return ReplayTransport(self.replay) if self.replay else HttpTransport(self.url)
-
     def read(self, partition: BlockSlice):
-        transport = self._transport()
+        transport = self.transport
         landed_at = dt.datetime.now(dt.timezone.utc)
         if self.table == "raw_logs":
             yield from (_log_row(lg, landed_at) for lg in answered(transport, "eth_getLogs", [self.log_filter(partition)], self.attempts, self.backoff_s))
@@ -182,8 +145,12 @@ class ChainRpcDataSource(DataSource):
     def schema(self):
         return SCHEMAS[self.options.get("table", "raw_blocks")]
 
+    def transport(self):
+        """Where requests go: the node at the option ``url``."""
+        return HttpTransport(self.options["url"])
+
     def reader(self, schema):
-        return ChainRpcReader(dict(self.options))
+        return ChainRpcReader(dict(self.options), self.transport())
 
 
 def register(spark) -> None:
@@ -196,21 +163,21 @@ def land_from_node(
     output: str,
     from_block: int,
     to_block: int,
-    url: str | None = None,
-    replay: str | None = None,
+    url: str,
     blocks_per_partition: int = 100,
     contract: str | None = None,
     topic0: str | None = None,
+    source: type[ChainRpcDataSource] = ChainRpcDataSource,
 ) -> None:
     """Fetches blocks ``from_block..to_block`` with their receipts and logs and appends them
     to the landing folder ``output`` (one Parquet dataset per raw table)."""
-    register(spark)
+    spark.dataSource.register(source)
     base = {"from_block": str(from_block), "to_block": str(to_block), "blocks_per_partition": str(blocks_per_partition)}
-    base.update({"url": url} if url else {"replay": replay})
+    base["url"] = url
     for table in ("raw_blocks", "raw_receipts", "raw_logs"):
         opts = dict(base, table=table)
         if table == "raw_logs" and contract:
             opts["address"] = contract
         if table == "raw_logs" and topic0:
             opts["topic0"] = topic0
-        spark.read.format("chain_rpc").options(**opts).load().write.mode("append").parquet(f"{output.rstrip('/')}/{table}.parquet")
+        spark.read.format(source.name()).options(**opts).load().write.mode("append").parquet(f"{output.rstrip('/')}/{table}.parquet")

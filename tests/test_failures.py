@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.addresses import clean_watchlist
 from chainlens.plans import jobs
+from chainlens.plans.address_reports import method_selector_counts
 from chainlens.plans.ledger import ledger_from_raw
 from chainlens.plans.ledger_reports import gas_fee_comparison, total_transactions
 from chainlens.plans.suite import report_rows
@@ -30,6 +31,8 @@ def test_missing_receipt_fails(spark, raw):
         build_transactions(raw.blocks, receipts).collect()
     with pytest.raises(Exception, match="transaction without receipt"):  # reads no column of the receipts
         total_transactions(ledger_from_raw(RawTables(raw.blocks, receipts, raw.logs))).collect()
+    with pytest.raises(Exception, match="transaction without receipt"):
+        method_selector_counts(raw.blocks, receipts.limit(0)).collect()
     held = build_transactions(raw.blocks, receipts, missing_receipt="hold")
     assert held.count() == build_transactions(raw.blocks, raw.receipts).count() - 1
 

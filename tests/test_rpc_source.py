@@ -7,7 +7,38 @@ import tempfile
 import pandas as pd
 
 from chainlens.config import TOKEN_CONTRACT, TRANSFER_TOPIC
-from chainlens.sources.rpc import block_slices, register, request_key
+from chainlens.sources.rpc import ChainRpcDataSource, block_slices
+
+
+def request_key(method, params):
+    return json.dumps([method, params], sort_keys=True)
+
+
+def replaying_source():
+    """A data source that answers from a file of recorded responses, named by its ``url``.
+
+    Its classes are made here so that they travel to the workers by value.
+    """
+
+    class ReplayTransport:
+        def __init__(self, path):
+            self.path, self.answers = path, None
+
+        def call(self, method, params):
+            if self.answers is None:
+                with open(self.path) as lines:
+                    self.answers = {r["key"]: r["result"] for r in map(json.loads, lines)}
+            return self.answers[json.dumps([method, params], sort_keys=True)]
+
+    class ReplayingSource(ChainRpcDataSource):
+        @classmethod
+        def name(cls):
+            return "replayed_rpc"
+
+        def transport(self):
+            return ReplayTransport(self.options["url"])
+
+    return ReplayingSource
 
 
 def _clean(v):
@@ -55,11 +86,11 @@ def test_replayed_node_reads_equal_landed_rows(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     folder = tempfile.mkdtemp(prefix="rpc-replay-")
     lo, hi, blocks, receipts, token = _record(folder, source, size=3)
-    register(spark)
+    spark.dataSource.register(replaying_source())
 
     def read(table, **extra):
-        opts = {"table": table, "from_block": str(lo), "to_block": str(hi), "blocks_per_partition": "3", "replay": folder, **extra}
-        return spark.read.format("chain_rpc").options(**opts).load()
+        opts = {"table": table, "from_block": str(lo), "to_block": str(hi), "blocks_per_partition": "3", "url": os.path.join(folder, "responses.jsonl"), **extra}
+        return spark.read.format("replayed_rpc").options(**opts).load()
 
     got_blocks = read("raw_blocks")
     assert got_blocks.rdd.getNumPartitions() == len(block_slices(lo, hi, 3))
@@ -82,7 +113,8 @@ def test_landing_from_node_feeds_the_ledger(spark, data_root):
     folder = tempfile.mkdtemp(prefix="rpc-replay-")
     lo, hi, *_ = _record(folder, source, size=4)
     landing = tempfile.mkdtemp(prefix="landing-")
-    land_from_node(spark, landing, lo, hi, replay=folder, blocks_per_partition=4, contract=TOKEN_CONTRACT, topic0=TRANSFER_TOPIC)
+    responses = os.path.join(folder, "responses.jsonl")
+    land_from_node(spark, landing, lo, hi, responses, blocks_per_partition=4, contract=TOKEN_CONTRACT, topic0=TRANSFER_TOPIC, source=replaying_source())
     fetched = load_raw_tables(spark, landing, with_watchlist=False)
     assert oracle.rows_of_spark(ledger_from_raw(fetched)) == oracle.rows_of_spark(ledger_from_raw(load_raw_tables(spark, source)))
 
