@@ -79,6 +79,23 @@ def running_totals(
     return d.select(*df.columns, *[(F.col(f"_start_{c}") + F.sum(c).over(upto)).alias(total) for c, total in totals.items()])
 
 
+def running_minimum(
+    df: DataFrame, group: list[str], order: list[str], column: str, out_col: str, bucket_width: int = DEFAULT_BUCKET_WIDTH
+) -> DataFrame:
+    """Adds ``out_col``: the smallest value of ``column`` among the group's rows before each row
+    in ascending ``order`` (unique within the group), NULL for the first.
+
+    Cut into buckets like ``running_totals``.
+    """
+    d = df.withColumn("_bucket", _bucket(order[0], bucket_width))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    lows = d.groupBy(*group, "_bucket").agg(F.min(column).alias("_low"))
+    lows = lows.select(*group, "_bucket", F.min("_low").over(earlier).alias("_start"))
+    before = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.join(lows, [*group, "_bucket"])
+    return d.select(*df.columns, F.least("_start", F.min(column).over(before)).alias(out_col))
+
+
 def rolling_mean_rows(
     df: DataFrame, order_col: str, value_col: str, n_rows: int, out_col: str, chunk_rows: int = 65536
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from chainlens.plans import token_reports as tr
 from chainlens.plans import chain_health as ch
 from chainlens.plans import incremental as inc
 from chainlens.plans import ledger as lg
+from chainlens.plans import money_flows as mf
 from chainlens.plans import screening as sc
 from chainlens.plans.ledger import ledger_from_raw, token_ledger
 from chainlens.plans.transactions import build_transactions, transactions_with_receipts
@@ -567,3 +568,15 @@ def watchlist_statements(spark, folder):
 def mixer_withdrawal_candidates(spark, folder):
     raw = raw_tables(spark, folder)
     return sc.mixer_withdrawal_candidates(sc.ether_moves(raw.blocks, raw.receipts), raw.watchlist)
+
+
+# Origins of token money -----------------------------------------------------------------------
+
+
+def allowance_at_transfer(spark, folder):
+    return mf.allowance_at_transfer(raw_tables(spark, folder).logs)
+
+
+def tainted_flows(spark, folder):
+    raw = raw_tables(spark, folder)
+    return mf.tainted_flows(sc.token_payments(raw.all_logs), raw.watchlist)
