@@ -113,3 +113,43 @@ def highest_descendant(nodes: DataFrame, max_rounds: int = 40) -> DataFrame:
         if state.where(F.col("up").isNotNull()).isEmpty():
             return state.select("node", "best")
     raise RuntimeError(f"paths are longer than 2^{max_rounds} nodes or form a cycle")
+
+
+def weighted_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0005, max_rounds: int = 200) -> DataFrame:
+    """PageRank over weighted edges, each rank within ``tolerance`` (relative) of the exact solution.
+
+    ``edges``: (src, dst, share), where the shares of a source add up to 1; the rank
+    of nodes without outgoing edges is spread evenly over all.  Returns (node, rank).
+
+    Ranks are the sum of ever smaller steps, each the flow of the one before.  If a
+    step is between p and q times the previous one at every node, so are all later
+    ones, which bounds what is still missing from both sides.  The middle of the
+    bounds is added, so that far fewer rounds are needed than until steps vanish.
+    Flows that only go round in rings keep these bounds apart; then the rounds end
+    when all that is missing, 1 less the sum of ranks, is small for every node.
+    """
+    edges = _cut(edges.select("src", "dst", "share"))
+    sources = edges.select(F.col("src").alias("node")).distinct().withColumn("pays", F.lit(True))
+    nodes = _cut(sources.select("node").union(edges.select("dst")).distinct().join(sources, "node", "left").fillna(False, "pays"))
+    n = nodes.count()
+    state = nodes.select("node", "pays", F.lit((1 - damping) / max(n, 1)).alias("rank"), F.lit((1 - damping) / max(n, 1)).alias("step"))
+    for _ in range(max_rounds if n else 0):
+        spread = state.agg(F.sum(F.when(~F.col("pays"), F.col("step")))).first()[0] or 0.0
+        flows = edges.join(state.select(F.col("node").alias("src"), "step"), "src").groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("step")).alias("flow"))
+        step = damping * (F.coalesce("flow", F.lit(0.0)) + spread / n)
+        moved = state.join(flows, "node", "left").select("node", "pays", "rank", F.col("step").alias("before"), step.alias("step"))
+        state = _cut(moved.withColumn("rank", F.col("rank") + F.col("step")))
+        ratio = F.when(F.col("before") > 0, F.col("step") / F.col("before"))
+        low, high, share, found, smallest = state.agg(
+            F.min(ratio), F.max(ratio), F.max(F.col("step") / F.col("rank")), F.sum("rank"), F.min("rank")
+        ).first()
+        state = state.drop("before")
+        if 1 - found <= tolerance * smallest:
+            return state.select("node", "rank")
+        if high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if share * (most - least) / 2 <= tolerance:
+                return state.select("node", (F.col("rank") + F.col("step") * ((least + most) / 2)).alias("rank"))
+    if n:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
+    return state.select("node", "rank")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.hexcodec import hex_to_long
+from chainlens.plans import activity as ac
+from chainlens.plans import activity_shifts as sh
 from chainlens.plans import address_reports as ar
 from chainlens.plans import approx_reports as xr
 from chainlens.plans import graph_reports as gr
@@ -580,3 +582,29 @@ def allowance_at_transfer(spark, folder):
 def tainted_flows(spark, folder):
     raw = raw_tables(spark, folder)
     return mf.tainted_flows(sc.token_payments(raw.all_logs), raw.watchlist)
+
+
+# Activity of addresses ------------------------------------------------------------------------
+
+
+def activity_cube(spark, folder):
+    """Store the summary of each day in the session's shared folder, and answer from there."""
+    path = table_path(spark, "daily-activity")
+    ac.write_daily_summaries(ac.daily_summaries(transactions_full(spark, folder, with_wei=True)), path)
+    return ac.activity_cube(ac.read_daily_summaries(spark, path))
+
+
+def stream_address_sessions(spark, folder):
+    from chainlens.streaming.sessions import stream_address_sessions as run
+
+    out, ckpt = _stream_paths(spark, "stream-address-sessions")
+    tune(spark)
+    return run(spark, folder, out, ckpt)
+
+
+def activity_shifts(spark, folder):
+    return sh.activity_shifts(sc.token_payments(raw_tables(spark, folder).all_logs))
+
+
+def address_rank(spark, folder):
+    return gr.address_rank(sc.token_payments(raw_tables(spark, folder).all_logs))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chainlens.config import APPROVAL_TOPIC, TOKEN_DECIMALS, ZERO_ADDRESS
 from chainlens.functions.addresses import clean_watchlist
-from chainlens.operators.checks import require
 from chainlens.operators.ordered import as_of_join, overlaps
 from chainlens.operators.parties import by_party
 from chainlens.operators.sequence import running_minimum, running_totals
+from chainlens.plans.screening import value_moves
 from chainlens.plans.transfers import all_token_transfers
 from chainlens.session import scratch_path
 
@@ -48,10 +48,8 @@ def tainted_flows(payments: DataFrame, watchlist: DataFrame, decimals: int = TOK
     ``source_listed`` marks money that came straight from a watchlisted address.
     """
     spark = payments.sparkSession
-    fits = require(F.col("amount").isNotNull(), F.concat(F.lit("token amount of 10^38 or more in block "), F.col("at.block_number").cast("string")))
-    moves = payments.where(F.col("paid") & (F.col("sender") != F.col("receiver"))).where(fits)
     nothing = F.lit(0).cast("decimal(38,0)")
-    entries = by_party(moves.select("at.*", "sender", "receiver", "amount"), "sender", "receiver").where(F.col("address") != ZERO_ADDRESS)
+    entries = by_party(value_moves(payments).select("at.*", "sender", "receiver", "amount"), "sender", "receiver").where(F.col("address") != ZERO_ADDRESS)
     entries = entries.select(
         "address", "block_number", "log_index", "is_sender", "sender",
         F.when(F.col("is_sender"), nothing).otherwise(F.col("amount")).alias("received"),
