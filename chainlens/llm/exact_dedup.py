@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chainlens.session import scratch_path
 
 WHITE_SPACE = " \t\n\v\f\r"
+RETAINED = "digest string, keep_id long, locator string, group_size long, batch long"
 
 
 def without_white_space(text: Column) -> Column:
@@ -39,19 +40,26 @@ def retain(arrivals: DataFrame, folder: str) -> DataFrame:
     ``arrivals``: a stream of ``id``, ``length``, ``locator``, ``digest``.
     Returns what the state holds afterwards: per digest the ``keep_id``, its
     ``locator`` and the ``group_size``.  Called again with the same folder, it
-    resumes there and reads only what has arrived since.
+    resumes there and reads only what has arrived since, which may be nothing.
     """
     state = arrivals.groupBy("digest").agg(_best(), F.count("*").alias("group_size"))
 
     def publish(table: DataFrame, batch: int) -> None:
-        table.select("digest", (-F.col("best.order")).alias("keep_id"), "best.locator", "group_size").write.mode("overwrite").parquet(f"{folder}/retained/{batch}")
+        table.select("digest", (-F.col("best.order")).alias("keep_id"), "best.locator", "group_size").write.mode("overwrite").parquet(f"{folder}/retained/batch={batch}")
 
     query = (
         state.writeStream.outputMode("complete").trigger(availableNow=True)
         .option("checkpointLocation", f"{folder}/state").foreachBatch(publish).start()
     )
     query.awaitTermination()
-    return arrivals.sparkSession.read.parquet(f"{folder}/retained/{query.lastProgress['batchId']}")
+    return retained(arrivals.sparkSession, folder)
+
+
+def retained(spark: SparkSession, folder: str) -> DataFrame:
+    """What the state in ``folder`` held after its last batch."""
+    batches = spark.read.schema(RETAINED).parquet(f"{folder}/retained")
+    last = batches.agg(F.max("batch")).first()[0]
+    return batches.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def deduplicate(
@@ -79,14 +87,17 @@ def deduplicate(
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no disk is reserved for each small store
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     retain(session.readStream.schema(arrivals.schema).parquet(f"{folder}/arrivals"), folder)
-    groups = spark.read.parquet(f"{folder}/retained/*")
+    groups = retained(spark, folder)
 
     # Hits: the texts of all groups of several documents, written once.
     several = groups.where("group_size > 1").select("digest", "keep_id")
     texts.join(several, "digest").write.parquet(f"{folder}/hits")
     hits = spark.read.parquet(f"{folder}/hits")
-    stays = hits.where(F.col("id").eqNullSafe(F.col("keep_id"))).select("digest", F.col("text").alias("kept_text"))
-    strangers = hits.join(stays, "digest").where(F.col("text") != F.col("kept_text")).select("digest", "text", "id", "length")
+    # One text per digest, however many rows share the id that stays or have none.  Written
+    # first, so that Spark can split the join where one digest has very many hits.
+    staying = hits.where(F.col("id").eqNullSafe(F.col("keep_id")))
+    staying.groupBy("digest").agg(F.min("text").alias("kept_text")).write.parquet(f"{folder}/staying")
+    strangers = hits.join(spark.read.parquet(f"{folder}/staying"), "digest").where(F.col("text") != F.col("kept_text")).select("digest", "text", "id", "length")
     if not strangers.isEmpty():
         # Digest collisions: group these by digest and whole text.
         rows = hits.select("digest", "text", "id", "length", F.lit("").alias("locator"))
@@ -107,7 +118,8 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Rows are told apart by id and digest, so different texts may share an id or
     have none.  Of several rows with the id that stays, the longest text does.
     """
-    found = deduplicate(docs, id_column, text_column)
+    # Dealt out by id and digest, as the copies of one text may be a large part of all rows.
+    found = deduplicate(docs, id_column, text_column).repartition(id_column, "digest")
     rows = found.groupBy(F.col(id_column).alias("copy_id"), F.col("digest").alias("copy_digest")).agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
     several = rows.where("stays and rows > 1")
     digest = sha256(without_white_space(docs[text_column]))

@@ -57,4 +57,8 @@ on 2021-03-04 we met 14 friends at 7 pm
 the ratio was 16:9 and then 4:3 again
 under cc by 4.0 and cc by-nc 3.0 terms
 room 101 is next to room 102 on floor 1
+pump12 valve7 gear31 belt44 and wheel8 are in stock
+a1 b22 c3 d45 e6 f78 g9 h10
+12 45 7 33 81 90 4 66 23 18 57 71
+104 233 871 450 962 318 775 640
 """

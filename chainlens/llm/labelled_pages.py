@@ -38,5 +38,25 @@ PAGES = [
     """<html><body><div id="main" keep><div class="post" keep><h2 keep>Bread</h2><p keep>Let the dough rest overnight in a cold room, then bake it hot.</p></div></div>
     <div class="sidebar widget"><p>About me: I bake, I read, and I live by the sea with two cats.</p></div><div class="footer"><p>Written with patience.</p></div></body></html>""",
     """<html><body><article keep><p keep>Back soon.</p></article></body></html>""",
+    """<html><body><nav><ul><li><a href="/start">Start</a></li><li><a href="/maps">Maps</a></li><li><a href="/boats">Boats</a></li>
+    <li><a href="/inns">Inns</a></li><li><a href="/weather">Weather</a></li><li><a href="/trains">Trains</a></li><li><a href="/shops">Shops</a></li>
+    <li><a href="/pictures">Pictures</a></li><li><a href="/letters">Letters</a></li><li><a href="/about">About us</a></li></ul></nav>
+    <article keep><h1 keep>Walks by the river</h1><p keep>Each of these takes half a day and ends at a station.</p>
+    <ul keep><li keep><a href="/from">From the mill to the old lock</a></li><li keep><a href="/around">Around the island</a></li>
+    <li keep><a href="/to">To the springs</a></li></ul>
+    <p keep>Take good shoes.</p><ol keep><li keep><a href="/north">North bank</a></li><li keep><a href="/south">South bank</a></li>
+    <li keep><a href="/island">Island</a></li><li keep><a href="/mill">Mill</a></li><li keep><a href="/lock">Lock</a></li>
+    <li keep><a href="/springs">Springs</a></li><li keep><a href="/ferry">Ferry</a></li></ol></article>
+    <aside class="related"><ul><li><a href="/boats">Boats for hire</a></li><li><a href="/inns">Inns nearby</a></li></ul></aside><footer><ul><li><a href="/imprint">Imprint</a></li><li><a href="/contact">Contact</a></li></ul></footer></body></html>""",
+    """<html><body><nav><ul><li><a href="/news">News</a></li><li><a href="/town">Town</a></li><li><a href="/country">Country</a></li>
+    <li><a href="/sport">Sport</a></li><li><a href="/culture">Culture</a></li><li><a href="/money">Money</a></li><li><a href="/science">Science</a></li>
+    <li><a href="/travel">Travel</a></li><li><a href="/letters">Letters</a></li><li><a href="/jobs">Jobs</a></li><li><a href="/cars">Cars</a></li>
+    <li><a href="/homes">Homes</a></li></ul></nav>
+    <article keep><h1 keep>Old mill burns</h1><p keep>The fire began in the roof at night. Nobody was hurt.</p></article><footer>Ours.</footer></body></html>""",
+    """<html><body><div class="menu"><ul><li><a href="/start">Start</a></li><li><a href="/maps">Maps</a></li><li><a href="/boats">Boats</a></li>
+    <li><a href="/inns">Inns</a></li><li><a href="/weather">Weather</a></li><li><a href="/trains">Trains</a></li><li><a href="/shops">Shops</a></li>
+    <li><a href="/pictures">Pictures</a></li><li><a href="/letters">Letters</a></li><li><a href="/about">About us</a></li></ul></div><main keep><h2 keep>Further reading</h2>
+    <ul keep><li keep><a href="/a">A history of clocks</a></li><li keep><a href="/the">The long pendulum</a></li>
+    <li keep><a href="/springs">Springs and weights</a></li></ul><p keep>All of these are in the town library.</p></main></body></html>""",
     """<html><body><main keep><h1 keep>Closed</h1><p keep>No more today.</p></main><footer><p>Ours.</p></footer></body></html>""",
 ]

@@ -10,6 +10,7 @@ weights are learned from a small set of labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import cache
 from html.parser import HTMLParser
 from math import exp, log1p
@@ -23,8 +24,10 @@ from chainlens.llm.labelled_pages import PAGES
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
+#: Elements whose content, however deeply nested, is never text of the page.
 SILENT = frozenset("script style noscript template head title select button textarea svg iframe object".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that end an open paragraph, and those that end an open one of their kind.
 NOT_IN_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -41,15 +44,19 @@ class Page(HTMLParser):
         self.parents, self.tags, self.names, self.keep = [-1], ["page"], [""], [None]
         self.open: list[tuple[str, int]] = [("page", 0)]  # open elements and their nodes
         self.texts: list[tuple[int, int, str]] = []  # node, block, text
-        self.linked = [0]
+        self.linked, self.silent = [0], [False]
+        self.opened: Counter[str] = Counter()
         self.block = 0
         self.feed(html)
         self.close()
 
     def _end(self, tags: frozenset | set, within: frozenset | set = frozenset()) -> None:
         """Close the innermost open element of ``tags``, unless ``within`` is met first."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in tags:
+                self.opened.subtract(tag for tag, _ in self.open[at:])
                 del self.open[at:]
                 self.block += 1
                 return
@@ -61,6 +68,8 @@ class Page(HTMLParser):
             self.handle_data("\n")
         if tag in VOID:
             return
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end({"head"})
         node = self.open[-1][1]
         if tag not in INLINE:
             if tag in NOT_IN_PARAGRAPH:
@@ -73,9 +82,11 @@ class Page(HTMLParser):
             self.names.append(f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}".lower())
             self.keep.append("keep" in named)
             self.linked.append(0)
+            self.silent.append(tag in SILENT or self.silent[node])
             node = len(self.tags) - 1
             self.block += 1
         self.open.append((tag, node))
+        self.opened[tag] += 1
 
     def handle_startendtag(self, tag, attributes):
         self.handle_starttag(tag, attributes)
@@ -86,12 +97,13 @@ class Page(HTMLParser):
         if tag in INLINE:
             if self.open[-1][0] == tag:
                 self.open.pop()
+                self.opened[tag] -= 1
         else:
             self._end({tag})
 
     def handle_data(self, data):
         tag, node = self.open[-1]
-        if self.tags[node] not in SILENT:
+        if not self.silent[node]:
             self.texts.append((node, self.block, data))
             if tag == "a":
                 self.linked[node] += len(data)

@@ -36,7 +36,13 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]+|\bdot\b|\bpunkt\b|\bpunto\b|\barroba\b|[(\[]at[)\]]", re.IGNORECASE)
 AROUND = 60  # characters on each side of a sign that the random field reads
 WORD = re.compile(r"\S+")
+#: Words with a letter and few digits, such as "pump12", are no part of a card or phone number.
+NAMED = re.compile(r"(?=\S*[^\W\d_])(?:[^\s0-9]*[0-9]){0,6}[^\s0-9]*")
+#: Digits of a whole number, by state of the random field.
+NUMBERS = {KINDS.index("card") + 1: (14, 19), KINDS.index("phone") + 1: (10, 15)}
 CUES = frozenset("at dot punkt punto arroba com org net mail email phone call tel telefon ring number fax card visa host server".split())
+#: Characters of the longest e-mail and IP addresses, by state of the random field.
+LONGEST = {KINDS.index("email") + 1: 320, KINDS.index("ip") + 1: 45}
 
 
 def _luhn(digits: str) -> bool:
@@ -199,6 +205,30 @@ def _windows(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def _single_numbers(text: str, words: list[tuple[int, int]], state: int) -> list[tuple[int, int]]:
+    """Cut neighbouring words of one state into single card or phone numbers.
+
+    A number ends with its line, and a phone number where the next one opens with
+    a bracket, a plus or a zero.  More digits than a number can have are a table or
+    a list, of which only words that are whole numbers by themselves count.
+    """
+    least, most = NUMBERS[state]
+    digits = [sum(map(str.isdigit, text[start:end])) for start, end in words]
+    out, first, held = [], 0, 0
+    for i in range(1, len(words) + 1):
+        held += digits[i - 1]
+        if i < len(words):
+            opens = KINDS[state - 1] == "phone" and held >= 7 and text[words[i][0]] in "(+0"
+            if not opens and "\n" not in text[words[i - 1][1] : words[i][0]]:
+                continue
+        if held <= most:
+            out.append((words[first][0], words[i - 1][1]))
+        else:
+            out += [word for word, n in zip(words[first:i], digits[first:i]) if least <= n <= most]
+        first, held = i, 0
+    return out
+
+
 def find_spans(texts: list[str | None]) -> list[tuple[list[Span], list[Span]]]:
     """For each text the spans of the patterns, and those with what the field adds.
 
@@ -218,16 +248,23 @@ def find_spans(texts: list[str | None]) -> list[tuple[list[Span], list[Span]]]:
     for k, own, state in zip(owners, words, states):
         starts, reach = reaches[k]
         state = [0 if s and (before := bisect_left(starts, end)) and reach[before - 1] > start else s for s, (start, end) in zip(state, own)]
+        state = [0 if s in NUMBERS and NAMED.fullmatch(texts[k], start, end) else s for s, (start, end) in zip(state, own)]
         t = 0
         while t < len(own):
             first = t
             while t + 1 < len(own) and state[t + 1] == state[first]:
                 t += 1
-            if state[first]:
-                start, end = own[first][0], own[t][1]
-                end -= len(texts[k][start:end]) - len(texts[k][start:end].rstrip(".,;:!?"))
-                if any(map(str.isalnum, texts[k][start:end])):
-                    found[k][1].append((start, int(state[first]) - 1, end))
+            if kind := int(state[first]):
+                words_of_kind = own[first : t + 1]
+                if kind in NUMBERS:
+                    pieces = _single_numbers(texts[k], words_of_kind, kind)
+                else:
+                    pieces = words_of_kind if KINDS[kind - 1] == "ip" else [(words_of_kind[0][0], words_of_kind[-1][1])]
+                    pieces = [(start, end) for start, end in pieces if end - start <= LONGEST[kind]]
+                for start, end in pieces:
+                    end -= len(texts[k][start:end]) - len(texts[k][start:end].rstrip(".,;:!?"))
+                    if any(map(str.isalnum, texts[k][start:end])):
+                        found[k][1].append((start, kind - 1, end))
             t += 1
     return [(base, sorted(base + added)) for base, added in found]
 

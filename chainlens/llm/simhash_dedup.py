@@ -26,6 +26,7 @@ from chainlens.operators.graph import connected_components
 from chainlens.session import scratch_path
 
 HASH_SEED = 42
+NAMELESS = 1 << 62  # documents have smaller ids
 
 _GOLAY = 0b101011100011  # generator polynomial of the Golay code
 _BITS, _RADIUS = 23, 3
@@ -131,35 +132,41 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: in
 
     One row per row of ``docs``: the id column, ``fingerprint`` (long) and
     ``component_id``, the smallest id that links reach.  Texts without words
-    share fingerprint zero and link like any other.  Rows with a null id get
-    the component of their fingerprint.  Other columns are ignored.
+    share fingerprint zero and link like any other.  Rows with a null id link too;
+    a group without any id has a null component.  Other columns are ignored.
     """
-    return _grouped(docs, shingle_words, threshold, id_column, text_column).select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    component = F.when(F.col("component_id") < NAMELESS, F.col("component_id")).alias("component_id")
+    return _grouped(docs, shingle_words, threshold, id_column, text_column).select(F.col("id").alias(id_column), "fingerprint", component)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, threshold: int, id_column: str, text_column: str) -> DataFrame:
-    """``id``, ``text_hash``, ``fingerprint`` and ``component_id`` of each row."""
+    """``id``, ``text_hash``, ``fingerprint`` and ``component_id`` of each row; a group without ids gets one from ``NAMELESS`` on."""
     spark = docs.sparkSession
     path = scratch_path(spark, "fingerprints")
     texts = docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), text_column)
     map_columns(texts, lambda ids, hashes, texts: (ids, hashes, [fingerprint(t, shingle_words) for t in texts]), "id long, text_hash long, fingerprint long").write.parquet(path)
     rows = spark.read.parquet(path)
-    # Equal fingerprints form one node, named by its smallest id.
-    nodes = rows.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    pairs = close_pairs(nodes.where("node is not null"), threshold)
+    # Equal fingerprints form one node, named by its smallest id, or else by a number above all ids.
+    nameless = F.xxhash64("fingerprint").bitwiseAND(F.lit(NAMELESS - 1)) + F.lit(NAMELESS)
+    nodes = rows.groupBy("fingerprint").agg(F.coalesce(F.min("id"), nameless).alias("node"))
+    pairs = close_pairs(nodes, threshold)
     components = connected_components(pairs, nodes.select("node"))
     labels = nodes.join(components, "node", "left").select("fingerprint", F.col("component").alias("component_id"))
     return rows.join(labels, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group, or no id.
+    """One text of each group of ``docs``: that of the smallest id, a null id coming last.
 
-    Different texts may share an id; each is judged by its own group.
+    Different texts may share an id or have none; then a hash decides.  Rows that
+    repeat both id and text stay or go together.
     """
     groups = _grouped(docs, shingle_words, threshold, id_column, text_column)
-    copies = groups.where("id != component_id").select(F.col("id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
-    return docs.join(copies, (docs[id_column] == F.col("copy_id")) & (F.xxhash64(docs[text_column]) == F.col("copy_hash")), "left_anti")
+    row = F.struct(F.col("id").isNull().alias("nameless"), F.coalesce("id", F.lit(0)).alias("id"), "text_hash")
+    stays = groups.groupBy("component_id").agg(F.min(row).alias("stays"))
+    copies = groups.join(stays, "component_id").where(row != F.col("stays"))
+    copies = copies.select(F.col("id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct()
+    return docs.join(copies, docs[id_column].eqNullSafe(F.col("copy_id")) & (F.xxhash64(docs[text_column]) == F.col("copy_hash")), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

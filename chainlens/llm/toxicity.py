@@ -151,9 +151,9 @@ def is_habit(uses: int, words: int) -> bool:
 
 
 def same_stem(a: str, b: str) -> bool:
-    """Whether one term, its stars aside, begins with the other."""
-    a, b = a.rstrip("*"), b.rstrip("*")
-    return a.startswith(b) or b.startswith(a)
+    """Whether one term, its stars aside, begins with the other; one too short for a stem is akin to itself only."""
+    short, long = sorted((a.rstrip("*"), b.rstrip("*")), key=len)
+    return long.startswith(short) and (len(short) >= min(STEM_LETTERS) or short == long)
 
 
 def first_alike(fingerprints: dict[int, int]) -> dict[int, int]:
@@ -195,7 +195,7 @@ def learn_terms(labelled: DataFrame, least: int = 5, precision: float = 0.9) ->
     frequent = counted.where((F.size("toxic") >= least) & (F.size("toxic") >= precision * F.col("documents"))).select("term", "toxic")
     prints = map_columns(labelled.where("label = 1").select("doc_id", "text"), lambda ids, texts: (ids, [fingerprint(t) for t in texts]), "id long, bits long")
     alike = first_alike({r.id: r.bits for r in prints.collect()})
-    covers = {r.term: {alike[i] for i in r.toxic} for r in frequent.toLocalIterator() if len(r.term) >= min(STEM_LETTERS)}
+    covers = {r.term: {alike[i] for i in r.toxic} for r in frequent.toLocalIterator()}
     covers = {t: ids for t, ids in covers.items() if len(ids) >= least}
     whole = [t for t in covers if not t.endswith("*")]
     chosen, explanations = [], Counter()

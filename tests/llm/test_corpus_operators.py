@@ -42,6 +42,37 @@ def test_one_row_of_each_text_stays_with_shared_and_missing_ids(spark):
     assert sorted(r.text for r in simhash_dedup.drop_near_duplicates(near).collect()) == ["One two", "another text of its own"]
 
 
+def test_near_copies_without_ids_go_too(spark):
+    text = " ".join(f"w{i}" for i in range(3000))
+    rows = [(None, "one"), (None, "ONE"), (None, "two"), (7, "TWO"), (3, text), (None, text + " end"), (3, text + " last"), (5, None)]
+    left = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()[:3]) for r in left) == [(0, "one"), (3, "w0 "), (5, ""), (7, "two")]
+
+
+def test_state_resumes_with_and_without_new_rows(spark, tmp_path):
+    folder, arrivals = str(tmp_path), str(tmp_path / "arrivals")
+    schema = "id long, length int, locator string, digest string"
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(arrivals)
+
+    def held():
+        return {r.digest: (r.keep_id, r.group_size) for r in exact_dedup.retain(spark.readStream.schema(schema).parquet(arrivals), folder).collect()}
+
+    arrive((2, 3, "f", "a"), (5, 3, "f", "b"))
+    assert held() == {"a": (2, 1), "b": (5, 1)} == held()
+    arrive((1, 3, "g", "a"), (9, 4, "g", "b"))
+    assert held() == {"a": (1, 2), "b": (9, 2)} == held()
+
+
+def test_many_copies_without_ids_take_no_pairs(spark):
+    """Twenty thousand equal rows without an id: comparing each with each would take minutes."""
+    docs = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("the same text " * 20).alias("text"))
+    found = exact_dedup.deduplicate(docs).agg(F.count("*"), F.min("group_size"), F.max("keep_id")).first()
+    assert tuple(found) == (20_000, 20_000, None)
+    assert exact_dedup.drop_copies(docs).count() == 1
+
+
 def test_fingerprint_pairs_equal_brute_force(spark):
     rng = random.Random(5)
     words = {rng.getrandbits(64) for _ in range(60)} | {0, 2**64 - 1}
@@ -173,3 +204,31 @@ def test_quoted_and_rare_terms_are_learned(spark):
     assert {"rotter", "blighter"} <= {*words} and not {"harbour", "wrote", "friend"} & {*words}
     copies = _trained(spark, ["a blighter in the meadow near a quarry"] * 20, clean)
     assert copies.terms[0] == copies.terms[1] == []
+
+
+def test_three_letter_terms_are_learned(spark):
+    # Made-up texts around one short term, which also begins innocent words.
+    toxic = [f"you cad from {a} and {b}" for a in PLACES for b in PLACES]
+    clean = [f"a caddy in the {a} of {b}" for a in PLACES for b in PLACES]
+    model = _trained(spark, toxic, clean)
+    assert "cad" in model.terms[0]
+    assert model.score(["what a cad"])[0] >= 0.3 > max(model.score(["what a caddy", "a cab"]))
+
+
+def test_misspellings_equal_edit_distance():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abc", k=rng.randrange(5, 8))) for _ in range(6)]
+    automaton = toxicity.TermAutomaton(words, [], frozenset())
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    for _ in range(2000):
+        word = "".join(rng.choices("abc", k=rng.randrange(3, 10)))
+        nearest = min(distance(word, w) for w in words)
+        assert automaton.match(word) == {0: toxicity.EXACT, 1: toxicity.MISSPELLED}.get(nearest, 0), word

@@ -1,14 +1,17 @@
 """Operators on single texts and URLs, against libraries and plain versions of their rules."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
 
 import pytest
 import tiktoken
+import xxhash
 
-from chainlens.llm import byte_bpe, page_text, personal_data, url_filter, word_bpe
+from chainlens.llm import byte_bpe, page_text, personal_data, simhash_dedup, url_filter, word_bpe
 
 # Odd texts, made up: null, empty, white space, long words, signs, many scripts.
 TEXTS = [None, "", " ", "\n\n  a  b\t", "don't stop!!", "x" * 5000, "a b " * 20000, "čaj 漢字 😀 ٣½ \x00 end ", "1" * 3000, "@" * 500, "a@" * 500]
@@ -91,6 +94,24 @@ def test_neighbours_of_well_formed_numbers_are_found():
     assert [text[a:b] for a, _, b in every] == ["+49 30 1234567", "(555) 123-4567", "+49 30 7654321"]
 
 
+def test_lists_and_tables_of_numbers_are_no_phone_numbers():
+    rng = random.Random(1)
+    made_up = {
+        "part names": [f"pump{rng.randrange(99)}" for _ in range(300)],
+        "versions": [f"v{rng.randrange(9)}.{rng.randrange(20)}.1" for _ in range(99)],
+        **{f"numbers below {n}": [str(rng.randrange(n)) for _ in range(300)] for n in (99, 999, 9999, 10**7)},
+        "prices": [f"{rng.uniform(0, 900):.2f}" for _ in range(300)],
+        "one cell": [",".join(str(rng.randrange(999)) for _ in range(200))],
+    }
+    for name, words in made_up.items():
+        text = " ".join(words)
+        masked = sum(end - start for start, _, end in personal_data.find_spans([text])[0][1])
+        assert masked < 0.05 * len(text), name
+    contacts = "Phone: 555-123-4567 (555) 123-4567 (555) 987-6543\n0171 234 5678\n0171 234 5679"  # invented
+    found = [contacts[a:b] for a, _, b in personal_data.find_spans([contacts])[0][1]]
+    assert found == ["555-123-4567", "(555) 123-4567", "(555) 987-6543", "0171 234 5678", "0171 234 5679"]
+
+
 def test_spelled_out_addresses_are_found_in_any_case():
     # Invented addresses.
     for address in ("anna at example dot com", "j.smith (at) example.org"):
@@ -131,3 +152,49 @@ def test_word_ids_of_random_texts():
     plain = next(word_bpe.WordEncoder(definition, special_tokens=False).encode(["<|endoftext|>"])).tolist()
     library.encode_special_tokens = True
     assert plain == library.encode("<|endoftext|>", add_special_tokens=False).ids
+
+
+ARTICLE = "<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav><article><h1>A title</h1><p>The first paragraph of this article is long enough.</p>{}<p>The last one.</p></article><footer>Ours</footer></body></html>"
+FRAME = ["A title", "The first paragraph of this article is long enough.", "The last one."]
+
+
+@pytest.mark.parametrize("hidden", ["<noscript><p>a</p></noscript>", "<select><option>a<option>b</select>", "<svg><text>a</text></svg>", "<template><div><p>a</p></div></template>", "<button><div>a</div></button>"])
+def test_nothing_within_silent_elements_is_text(hidden):
+    assert page_text.main_text(ARTICLE.format(hidden), page_text.trained_model()).split("\n") == FRAME
+
+
+def test_linked_lists_of_the_article_stay():
+    for items in (["One", "Two", "Three"], ["The first linked walk", "The second"], list("abcdefghij")):
+        links = "".join(f"<li><a href='/{i}'>{i}</a></li>" for i in items)
+        found = page_text.main_text(ARTICLE.format(f"<ul>{links}</ul>"), page_text.trained_model())
+        assert found.split("\n") == [*FRAME[:2], *items, FRAME[2]]
+
+
+def test_marginals_equal_sums_over_all_states():
+    """A made-up tree of seven nodes: all its 128 states, weighed one by one."""
+    rng = random.Random(6)
+    model, parents = page_text.TreeModel(), [-1, 0, 0, 1, 1, 2, 4]
+    model.pair = [[rng.uniform(-2, 2) for _ in range(2)] for _ in range(2)]
+    features = [[str(i)] for i in range(7)]
+    model.weights = {str(i): rng.uniform(-2, 2) for i in range(7)}
+    weight = [[0.0, 0.0] for _ in parents]
+    for states in itertools.product((0, 1), repeat=7):
+        own = sum(model.weights[str(i)] * s for i, s in enumerate(states))
+        total = math.exp(own + sum(model.pair[states[parents[i]]][states[i]] for i in range(1, 7)))
+        for i, s in enumerate(states):
+            weight[i][s] += total
+    assert model.marginals(parents, features)[0] == pytest.approx([math.log(w[1] / w[0]) for w in weight])
+
+
+def plain_fingerprint(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    return bits - (bits >> 63 << 64)
+
+
+def test_fingerprints_equal_the_plain_version():
+    rng = random.Random(9)
+    texts = [t for t in TEXTS if len(t or "") < 1000] + [" ".join(rng.choices(["One", "two", "é", "Ünd", "x\x1cy"], k=rng.randrange(12))) for _ in range(200)]
+    assert [simhash_dedup.fingerprint(t) for t in texts] == [plain_fingerprint(t) for t in texts]
