@@ -37,6 +37,7 @@ HABIT_USES, HABIT_WORDS = 2, 100  # habitual stems count from two uses on, if at
 REPORTING = re.compile(r"\b(said|says|wrote|writes|quoted?|called|the word|the term|dijo|llamó|a dit|le mot|sagte|schrieb|das Wort)\b", re.I)
 QUOTES = "\"'“”„«»‘’"
 WINDOW = 40  # characters on each side of a hit
+WORDS_KEPT = 300_000  # whose kind a worker remembers
 NEAR_BITS = 6  # texts whose fingerprints differ in no more bits say the same
 
 
@@ -188,8 +189,12 @@ def learn_terms(labelled: DataFrame, least: int = 5, precision: float = 0.9) ->
         return [*words, *stems, *(stem + "*" for stem, uses in stems.items() if is_habit(uses, len(places)))]
 
     def terms(ids, texts, labels):
-        rows = [(term, doc_id if label else None) for doc_id, text, label in zip(ids, texts, labels) for term in terms_of(text)]
-        return list(zip(*rows)) or [[], []]
+        found, toxic_ids = [], []
+        for doc_id, text, label in zip(ids, texts, labels):
+            new = terms_of(text)
+            found += new
+            toxic_ids += [doc_id if label else None] * len(new)
+        return found, toxic_ids
 
     counted = map_columns(labelled, terms, "term string, toxic_id long").groupBy("term").agg(F.collect_list("toxic_id").alias("toxic"), F.count("*").alias("documents"))
     frequent = counted.where((F.size("toxic") >= least) & (F.size("toxic") >= precision * F.col("documents"))).select("term", "toxic")
@@ -230,7 +235,7 @@ class ToxicityModel:
         self._prepare()
 
     def _prepare(self) -> None:
-        self.known = Memo(TermAutomaton(*self.terms).match)
+        self.known = Memo(TermAutomaton(*self.terms).match, entries=WORDS_KEPT)
 
     def __getstate__(self):
         return {"terms": self.terms, "weights": self.weights}
