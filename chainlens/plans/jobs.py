@@ -20,6 +20,7 @@ from chainlens.plans import graph_reports as gr
 from chainlens.plans import quality as qa
 from chainlens.plans import block_reports as br
 from chainlens.plans import ledger_reports as lr
+from chainlens.plans import token_prices as tp
 from chainlens.plans import token_reports as tr
 from chainlens.plans import chain_health as ch
 from chainlens.plans import incremental as inc
@@ -608,3 +609,25 @@ def activity_shifts(spark, folder):
 
 def address_rank(spark, folder):
     return gr.address_rank(sc.token_payments(raw_tables(spark, folder).all_logs))
+
+
+def flow_cores(spark, folder):
+    return gr.flow_cores(sc.token_payments(raw_tables(spark, folder).all_logs))
+
+
+def wallet_origins(spark, folder):
+    raw = raw_tables(spark, folder)
+    return gr.wallet_origins(sc.ether_moves(raw.blocks, raw.receipts))
+
+
+# Token prices ---------------------------------------------------------------------------------
+
+
+def token_price_candles(spark, folder):
+    raw = raw_tables(spark, folder)
+    return tp.token_price_candles(tp.trades(tp.placed_transfers(raw.logs, raw.blocks)))
+
+
+def token_value_per_day(spark, folder):
+    raw = raw_tables(spark, folder)
+    return tp.token_value_per_day(tp.placed_transfers(raw.logs, raw.blocks))
