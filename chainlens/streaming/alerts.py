@@ -9,6 +9,7 @@ from chainlens.config import LOCAL_TIMEZONE, SLOW_BLOCK_SECONDS
 from chainlens.functions.addresses import clean_watchlist
 from chainlens.functions.hexcodec import digits_to_eth, hex_digits, hex_to_long, strip_hash
 from chainlens.functions.timecols import epoch_to_local
+from chainlens.operators.parties import by_party
 from chainlens.sources.bucket_store import DEFAULT_BUCKET_WIDTH, read_or_none
 from chainlens.sources.schemas import RAW_BLOCKS_SCHEMA
 from chainlens.streaming.sources import landed_stream, run_until_caught_up
@@ -31,13 +32,8 @@ def watchlist_alerts(blocks: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.lower("t.to").alias("receiver"),
         hex_digits("t.value").alias("_value_digits"),
     ).select("transaction_hash", "block_number", "sender", "receiver", digits_to_eth(F.col("_value_digits")).alias("value_eth"))
-    as_sender = tx.join(listed, F.col("sender") == F.col("address")).select(
-        "transaction_hash", F.lit("sender").alias("role"), "address", "block_number", "value_eth"
-    )
-    as_receiver = tx.join(listed, F.col("receiver") == F.col("address")).select(
-        "transaction_hash", F.lit("receiver").alias("role"), "address", "block_number", "value_eth"
-    )
-    return as_sender.unionByName(as_receiver)
+    role = F.when(F.col("is_sender"), "sender").otherwise("receiver").alias("role")
+    return by_party(tx, "sender", "receiver").join(listed, "address").select("transaction_hash", role, "address", "block_number", "value_eth")
 
 
 def stream_watchlist_alerts(spark: SparkSession, folder: str, watchlist: DataFrame, output: str, checkpoint: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from chainlens.plans import jobs
+from chainlens.plans.models import address_features
 
 UDF_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 TOP_K = ["top_by_value", "top_by_gas_fee", "duplicated_hashes", "activity_peaks", "frequent_senders", "frequent_receivers",
@@ -39,3 +40,11 @@ def test_top_k_is_bounded(spark, folder, name):
 def test_per_group_top_k_limits_before_the_shuffle(spark, folder, name):
     plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_both_parties_come_from_one_scan(spark, folder):
+    """Blocks and receipts, and the watchlist or the logs with their block times."""
+    counterparties = jobs.watchlist_counterparties(spark, folder)
+    features = address_features(jobs.transactions(spark, folder), jobs.token_transfers(spark, folder))
+    for df, scans in (counterparties, 3), (features, 4):
+        assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == scans
