@@ -124,7 +124,8 @@ def close_pairs(fingerprints: DataFrame, threshold: int = 2) -> DataFrame:
     placed = map_columns(fingerprints.select("node", "fingerprint"), place, "node long, fingerprint long, anchor int, home boolean")
     at_home = placed.where("home").select("anchor", F.col("node").alias("src"), F.col("fingerprint").alias("own"))
     near = F.bit_count(F.col("own").bitwiseXOR(F.col("fingerprint"))) <= threshold
-    return at_home.join(placed, "anchor").where(near & (F.col("own") < F.col("fingerprint"))).select("src", F.col("node").alias("dst"))
+    # Spark takes the copies to be as small as the fingerprints and would broadcast them all through the driver.
+    return at_home.join(placed.hint("merge"), "anchor").where(near & (F.col("own") < F.col("fingerprint"))).select("src", F.col("node").alias("dst"))
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -49,6 +49,14 @@ def test_near_copies_without_ids_go_too(spark):
     assert sorted((r.doc_id or 0, (r.text or "").lower()[:3]) for r in left) == [(0, "one"), (3, "w0 "), (5, ""), (7, "two")]
 
 
+def test_copies_at_anchors_are_never_broadcast(spark, tmp_path):
+    path = str(tmp_path / "nodes")
+    spark.createDataFrame([(1, 0), (2, 1), (3, 7), (4, -1)], "node long, fingerprint long").write.parquet(path)
+    pairs = simhash_dedup.close_pairs(spark.read.parquet(path))
+    assert {(r.src, r.dst) for r in pairs.collect()} == {(1, 2), (2, 3)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_state_resumes_with_and_without_new_rows(spark, tmp_path):
     folder, arrivals = str(tmp_path), str(tmp_path / "arrivals")
     schema = "id long, length int, locator string, digest string"
