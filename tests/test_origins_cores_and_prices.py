@@ -65,7 +65,9 @@ def test_groups_of_small_graphs(spark):
     dense = [(a, b) for a in range(6) for b in range(a)] + [(a, b) for a in range(20, 25) for b in range(20, a)]
     chained = dense + [(i, i + 1) for i in range(5, 20)] + [(3, 3), (30, 31)]
     for pairs in chained, [(rng.randrange(40), int(rng.random() ** 3 * 60)) for _ in range(160)]:
-        found = core_groups(spark.createDataFrame(pairs, "src long, dst long")).collect()
+        groups = core_groups(spark.createDataFrame(pairs, "src long, dst long"))
+        assert "Join" not in groups._jdf.queryExecution().executedPlan().toString()  # nothing of any level is left to compute
+        found = groups.collect()
         want = peeled(pairs)
         assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert core_groups(spark.createDataFrame([], "src long, dst long")).count() == 0
