@@ -3,12 +3,14 @@
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chainlens.llm import embedding_dedup, exact_dedup, packing, quality, simhash_dedup, toxicity
+from chainlens.llm.arrow import map_columns
 from chainlens.llm.labelled import fold
 
 
@@ -126,6 +128,19 @@ def test_pairs_at_the_radius_are_linked_by_one_block():
         assert sum(len(i) for block in (0, 1) for i, _ in embedding_dedup._links(first, second, False, block, [0, 8, 16], radii, -9)) == 1
 
 
+def test_memory_stays_bounded_where_all_vectors_are_near(spark):
+    n = 2048
+    x = np.full((n, 64), 0.125)
+    tile = np.arange(n), x, x.astype(np.float32)
+    tracemalloc.start()
+    found = sum(len(i) for i, _ in embedding_dedup._links(tile, tile, False, 0, [0, 16, 32, 48, 64], np.full(4, 0.05), 0.9))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == n * n and peak < 300e6
+    parts = map_columns(spark.range(100), lambda ids: ([len(ids)] * len(ids),), "n long", at_once=7).collect()
+    assert len(parts) == 100 and max(r.n for r in parts) <= 7
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(2)
