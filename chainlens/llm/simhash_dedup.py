@@ -152,8 +152,9 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: int, id_column: str
     nodes = rows.groupBy("fingerprint").agg(F.coalesce(F.min("id"), nameless).alias("node"))
     pairs = close_pairs(nodes, threshold)
     components = connected_components(pairs, nodes.select("node"))
-    labels = nodes.join(components, "node", "left").select("fingerprint", F.col("component").alias("component_id"))
-    return rows.join(labels, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
+    # Either join would otherwise broadcast a row per document or fingerprint through the driver.
+    labels = nodes.join(components.hint("merge"), "node", "left").select("fingerprint", F.col("component").alias("component_id"))
+    return rows.hint("merge").join(labels, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, threshold: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -59,6 +59,14 @@ def test_copies_at_anchors_are_never_broadcast(spark, tmp_path):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_and_their_groups_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one two"), (2, "One two"), (3, "three"), (4, None)], "doc_id long, text string")
+    groups = simhash_dedup.group_near_duplicates(docs)
+    assert sorted((r.doc_id, r.component_id) for r in groups.collect()) == [(1, 1), (2, 1), (3, 3), (4, 4)]
+    joins = [line for line in groups._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines() if "Join" in line]
+    assert "SortMergeJoin [fingerprint" in joins[0] and "SortMergeJoin" in joins[1]
+
+
 def test_state_resumes_with_and_without_new_rows(spark, tmp_path):
     folder, arrivals = str(tmp_path), str(tmp_path / "arrivals")
     schema = "id long, length int, locator string, digest string"
